@@ -153,3 +153,62 @@ def price_history(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
         "array<struct<timestamp:timestamp,price:double,pct_change:double>>")))
     return out.select("call_id", "symbol", ok.alias("found"), history.alias("history"),
                       F.when(ok, F.size(history)).cast("int").alias("count"))
+
+
+def _json(struct) -> F.Column:
+    return F.to_json(struct, {"ignoreNullFields": "false"})
+
+
+def serve_tool_calls(tool_calls: DataFrame, stored: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The JSON reply to every logged tool request, as the serving tools answer.
+
+    * ``get_live_price``: the newest tick, or an error naming the symbol;
+    * ``get_price_history``: the symbol's newest ticks, oldest first, and their count;
+    * ``get_technical_analysis``: the symbol's analysis, or NO DATA;
+    * ``compare_all_stocks``: the watchlist analyses ranked for the requested
+      timeframe.  The three possible rankings are one row each (bounded by the
+      watchlist), attached to the comparison requests by a broadcast join.
+    """
+    calls = tool_calls.select("call_id", "tool", F.upper(F.col("symbol")).alias("_sym"), "timeframe")
+
+    live = latest_price(tool_calls, stored)
+    live_reply = live.select("call_id", F.when(
+        F.col("found"), _json(F.struct("symbol", "price", "price_change", "pct_change",
+                                       F.col("timestamp").cast("string").alias("timestamp"))))
+        .otherwise(_json(F.struct(F.concat(F.lit("No data found for "), F.coalesce(F.col("symbol"), F.lit("None")))
+                                  .alias("error")))).alias("reply"))
+
+    hist = price_history(tool_calls, stored)
+    hist_reply = hist.select("call_id", F.when(
+        F.col("found"), _json(F.struct("symbol", "history", "count")))
+        .otherwise(_json(F.struct(F.lit("invalid symbol or limit").alias("error")))).alias("reply"))
+
+    wanted = (tool_calls.where(F.col("tool") == "get_technical_analysis")
+              .select(F.upper(F.col("symbol")).alias("symbol")).where(F.col("symbol").isNotNull()).distinct())
+    per_symbol = analysis.analyse_symbols(stored.join(wanted, "symbol", "left_semi"))
+    tech_calls = calls.where(F.col("tool") == "get_technical_analysis")
+    tech = tech_calls.join(per_symbol, tech_calls["_sym"] == per_symbol["symbol"], "left")
+    tech_reply = tech.select("call_id", F.when(
+        F.col("status").isNotNull(),
+        _json(F.struct(F.col("_sym").alias("symbol"), *[F.col(c) for c in ANALYSIS_COLUMNS if c != "symbol"])))
+        .otherwise(_json(F.struct(F.col("_sym").alias("symbol"), F.lit(NO_HISTORY).alias("error"),
+                                  F.lit(signals.NO_DATA).alias("short_term"),
+                                  F.lit(signals.NO_DATA).alias("long_term")))).alias("reply"))
+
+    universe = analyse_universe(stored, watchlist)
+    entry = F.struct(F.col("rank"), *[F.col(c) for c in ANALYSIS_COLUMNS])
+    rankings = None
+    for label, frame in (("short_term", "short_term"), ("long_term", "long_term"), ("other", None)):
+        ranked = rank_by_timeframe(universe, frame)
+        one = ranked.agg(F.sort_array(F.collect_list(entry)).alias("stocks")).select(
+            F.lit(label).alias("_frame"), "stocks")
+        rankings = one if rankings is None else rankings.unionByName(one)
+    cmp_calls = calls.where(F.col("tool") == "compare_all_stocks").withColumn(
+        "_frame", F.when(F.col("timeframe").isin(*TIMEFRAMES), F.col("timeframe")).otherwise(F.lit("other")))
+    cmp = cmp_calls.join(F.broadcast(rankings), "_frame")
+    cmp_reply = cmp.select("call_id", _json(F.struct("stocks", "timeframe")).alias("reply"))
+
+    replies = live_reply.unionByName(hist_reply).unionByName(tech_reply).unionByName(cmp_reply)
+    known = calls.join(replies, "call_id", "left")
+    unknown = _json(F.struct(F.concat(F.lit("Unknown tool: "), F.col("tool")).alias("error")))
+    return known.select("call_id", "tool", F.coalesce(F.col("reply"), unknown).alias("reply"))

@@ -61,3 +61,10 @@ def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to every price-history request."""
     use_utc(spark)
     return serving.price_history(tables.tool_calls(spark, base_dir), tables.stored_ticks(spark, base_dir))
+
+
+def serve_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The JSON reply to every logged tool request."""
+    use_utc(spark)
+    return serving.serve_tool_calls(tables.tool_calls(spark, base_dir), tables.stored_ticks(spark, base_dir),
+                                    tables.watchlist(spark, base_dir))
