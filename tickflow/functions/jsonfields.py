@@ -44,21 +44,23 @@ class Field:
     def present(self) -> Column:
         return self.value.isNotNull()
 
+    # Type tests are false (never NULL) for an absent key.
     @property
     def is_null(self) -> Column:
-        return self.kind == "VOID"
+        return F.coalesce(self.kind == "VOID", F.lit(False))
 
     @property
     def is_number(self) -> Column:
-        return self.kind.isin(*NUMBER_TYPES) | self.kind.startswith("DECIMAL")
+        return F.coalesce(self.kind.isin(*NUMBER_TYPES) | self.kind.startswith("DECIMAL"), F.lit(False))
 
     @property
     def is_integer(self) -> Column:
-        return self.kind.isin(*INTEGER_TYPES) | self.kind.startswith("DECIMAL(") & self.kind.endswith(",0)")
+        whole_decimal = self.kind.startswith("DECIMAL(") & self.kind.endswith(",0)")
+        return F.coalesce(self.kind.isin(*INTEGER_TYPES) | whole_decimal, F.lit(False))
 
     @property
     def is_string(self) -> Column:
-        return self.kind == "STRING"
+        return F.coalesce(self.kind == "STRING", F.lit(False))
 
     def text(self) -> Column:
         """The value as text (strings as they are, other values as JSON text)."""
