@@ -8,7 +8,7 @@ consumer depend on which.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Options for parsing message text.  NaN, Infinity and -Infinity are numbers
@@ -34,11 +34,17 @@ def is_object(v: Column) -> Column:
 
 
 class Field:
-    """One top-level key of a parsed JSON object."""
+    """One top-level key of a parsed JSON object, read from materialised columns.
 
-    def __init__(self, obj: Column, key: str):
-        self.value = F.variant_get(obj, f"$.{key}", "variant")
-        self.kind = value_type(self.value)
+    Use :func:`with_fields` to add the columns; every test on a field then
+    reads a plain column instead of re-extracting the value from the object.
+    """
+
+    def __init__(self, key: str):
+        self.key = key
+        self.value = F.col(f"_v_{key}")
+        self.kind = F.col(f"_k_{key}")
+        self._text = F.col(f"_t_{key}")
 
     @property
     def present(self) -> Column:
@@ -64,7 +70,7 @@ class Field:
 
     def text(self) -> Column:
         """The value as text (strings as they are, other values as JSON text)."""
-        return F.try_variant_get(self.value, "$", "string")
+        return self._text
 
     def double(self) -> Column:
         """The value as a double when it is a JSON number, else NULL."""
@@ -74,5 +80,23 @@ class Field:
         """The value as an exact decimal, from a JSON number or from a string
         holding a finite number; NULL otherwise."""
         from_number = F.try_variant_get(self.value, "$", dtype)
-        from_text = self.text().try_cast(dtype)
+        from_text = self._text.try_cast(dtype)
         return F.when(self.is_number, from_number).when(self.is_string, from_text)
+
+
+def with_fields(df: DataFrame, obj: str, keys) -> tuple[DataFrame, dict[str, Field]]:
+    """Extract top-level keys of the object column ``obj`` once: for each key its
+    value (``_v_<key>``), type name (``_k_<key>``) and text (``_t_<key>``).
+
+    Extraction and typing are separate projections, so the optimizer keeps each
+    value computed once per row instead of inlining it into every rule that
+    reads it.
+    """
+    values = df.select("*", *[F.variant_get(F.col(obj), f"$.{k}", "variant").alias(f"_v_{k}") for k in keys])
+    typed = values.select("*", *[value_type(F.col(f"_v_{k}")).alias(f"_k_{k}") for k in keys],
+                          *[F.try_variant_get(F.col(f"_v_{k}"), "$", "string").alias(f"_t_{k}") for k in keys])
+    return typed, {k: Field(k) for k in keys}
+
+
+def field_columns(keys) -> list[str]:
+    return [f"_{p}_{k}" for k in keys for p in ("v", "k", "t")]

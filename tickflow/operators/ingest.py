@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.jsonfields import Field, is_object, parse_json
+from tickflow.functions.jsonfields import Field, field_columns, is_object, parse_json, with_fields
 from tickflow.functions.numeric import fixed_text
 from tickflow.functions.timefmt import iso_text, seconds_between
 from tickflow.schemas import TICK_COLUMNS
@@ -31,6 +31,8 @@ ONE_VALUE_PATTERN = r'(?s)^[ \t\n\r]*(\{.*\}|\[.*\]|".*"|[^ \t\n\r]+)[ \t\n\r]*$
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
+MESSAGE_KEYS = ("symbol", "timestamp", "name", "price", "price_change", "pct_change",
+                "volume", "date", "hour", "source")
 DEFAULT_THRESHOLD = 1.0
 UNKNOWN_SYMBOL = "UNKNOWN"
 
@@ -67,8 +69,7 @@ def classify(decoded: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     ``sym_present`` and ``ts_text``.
     """
     msg = F.col("msg")
-    f = {k: Field(msg, k) for k in ("symbol", "timestamp", "name", "price", "price_change",
-                                    "pct_change", "volume", "date", "hour", "source")}
+    decoded, f = with_fields(decoded, "msg", MESSAGE_KEYS)
     is_obj = msg.isNotNull()
     ts_ok = f["timestamp"].is_string & f["timestamp"].text().rlike(ISO_INSTANT_PATTERN)
     volume = (F.when(f["volume"].is_null, F.lit(None).cast("bigint"))
@@ -114,12 +115,25 @@ def classify(decoded: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     anomaly = c("pct_number") & ~F.isnan(c("pct_d")) & (F.abs(c("pct_d")) > F.lit(threshold))
     bad_pct = c("pct_present") & ~c("pct_number")
     check_error = c("is_obj") & (bad_pct | (anomaly & ~c("price_number")))
-    return out.withColumns({
+    out = out.withColumns({
         "storable": c("is_obj") & F.coalesce(storable, F.lit(False)),
         "pct": pct,
         "anomaly": c("is_obj") & F.coalesce(anomaly, F.lit(False)),
         "check_error": F.coalesce(check_error, F.lit(False)),
-    }).drop("_volume_ok")
+    }).drop("_volume_ok", *field_columns(MESSAGE_KEYS))
+    return computed_once(out)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-element generator.
+
+    A filter on a derived column is normally pushed down with the column's
+    definition substituted, so a filter on ``storable`` would re-parse each
+    message once per field it reads.  Columns that come out of a generator
+    are values, not definitions: later filters and projections read them as
+    computed here, once per record.
+    """
+    return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def classified(delivery: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
