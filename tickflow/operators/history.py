@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numeric import rnd, units
 from tickflow.operators import indicators, series, signals
 from tickflow.operators.store import current_ticks
+from tickflow.session import materialized
 
 # Lead-in rows per chunk: the 49 ticks before a row for the 50-tick mean, and
 # one more so the first real row of a chunk sees its predecessor.
@@ -24,10 +25,12 @@ def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     """Current ticks numbered per symbol and cut into chunks with lead-in."""
     cur = current_ticks(stored, ["price"])
     indexed = series.sequence_index(cur, "symbol", "timestamp")
-    return series.chunked(indexed, chunk_rows, LEAD).withColumns({
+    chunks = series.chunked(indexed, chunk_rows, LEAD).withColumns({
         "units": units(F.col("price")),
         "price_d": F.col("price").cast("double"),
     })
+    # Every indicator pass reads the chunked series; build it once.
+    return materialized(chunks)
 
 
 def with_rolling(chunks: DataFrame) -> DataFrame:
@@ -40,8 +43,8 @@ def with_macd(chunks: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """EMA 12/26, MACD, signal line, histogram and the previous tick's MACD
     and signal, exact over each symbol's whole history."""
     emas = series.with_exact_ema(chunks, "symbol", "price_d", {"ema12": 12, "ema26": 26}, chunk_rows)
-    with_line = emas.withColumn("macd", F.when(F.col("ema12").isNotNull(),
-                                               rnd(F.col("ema12") - F.col("ema26"), 4)))
+    with_line = materialized(emas.withColumn("macd", F.when(F.col("ema12").isNotNull(),
+                                                            rnd(F.col("ema12") - F.col("ema26"), 4))))
     sig = series.with_exact_ema(with_line, "symbol", "macd", {"_sig_state": 9}, chunk_rows)
     return sig.withColumns({
         "signal": rnd(F.col("_sig_state"), 4),

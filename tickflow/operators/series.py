@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import floor_div
+from tickflow.session import materialized
 
 BUCKET_MICROS = 1_000_000
 CHUNK_ROWS = 2048
@@ -51,7 +52,8 @@ def sequence_index(df: DataFrame, key: str, order: str, bucket_micros: int = BUC
     """
     bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_micros)).cast("bigint")
     in_bucket = Window.partitionBy(key, "_b").orderBy(order)
-    rows = df.withColumn("_b", bucket).withColumn("_rn", F.row_number().over(in_bucket) - 1)
+    # Numbered rows feed both the bucket counts and the final join.
+    rows = materialized(df.withColumn("_b", bucket).withColumn("_rn", F.row_number().over(in_bucket) - 1))
     counts = rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.operators import analysis, signals
+from tickflow.operators import analysis, series, signals
 from tickflow.operators.store import current_ticks
 from tickflow.schemas import ANALYSIS_COLUMNS
 
@@ -126,21 +126,21 @@ def latest_price(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
 def price_history(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
     """Answer every history request with its symbol's newest ``limit`` ticks, oldest first.
 
-    Each symbol's current ticks are ranked newest first once; a request keeps
-    the ranks up to its own limit (an equi-join on the symbol plus a range
-    condition), then its rows are gathered and sorted.
+    The requested symbols' current ticks are numbered with the skew-safe
+    sequence index (no task holds a whole symbol), so a tick's recency is
+    ``count - idx``.  A request keeps the ticks with recency up to its own
+    limit (equi-join on the symbol plus a range condition); its rows are then
+    gathered and sorted into the reply.
     """
     requests = (tool_calls.where(F.col("tool") == "get_price_history")
                 .select("call_id", F.upper(F.col("symbol")).alias("symbol"),
                         F.coalesce(F.col("history_limit"), F.lit(DEFAULT_HISTORY_LIMIT)).alias("limit")))
     valid = requests.where(F.col("symbol").isNotNull() & (F.col("limit") >= 1))
-    deepest = valid.groupBy("symbol").agg(F.max("limit").alias("_deepest"))
-    ticks = current_ticks(stored.join(deepest.select("symbol"), "symbol", "left_semi"),
-                          ["price", "pct_change"])
-    by_recency = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
-    ranked = (ticks.join(deepest, "symbol")
-              .withColumn("_recency", F.row_number().over(by_recency))
-              .where(F.col("_recency") <= F.col("_deepest")))
+    wanted = valid.select("symbol").distinct()
+    ticks = current_ticks(stored.join(wanted, "symbol", "left_semi"), ["price", "pct_change"])
+    indexed = series.sequence_index(ticks, "symbol", "timestamp")
+    sizes = indexed.groupBy("symbol").agg((F.max("idx") + 1).alias("_n"))
+    ranked = indexed.join(sizes, "symbol").withColumn("_recency", F.col("_n") - F.col("idx"))
     item = F.struct(F.col("timestamp"), F.col("price").cast("double").alias("price"),
                     F.col("pct_change").cast("double").alias("pct_change"))
     hits = (valid.alias("r").join(ranked.alias("t"),

@@ -70,3 +70,16 @@ def job_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialized(df, name: str = "stage"):
+    """Cut the lineage of a DataFrame that several later branches read.
+
+    The rows are written once as a Parquet table in a new folder below the
+    checkpoint root (shared, reliable storage: a lost executor does not force
+    recomputing the upstream shuffles) and every branch reads that table.
+    """
+    spark = df.sparkSession
+    path = f"{job_folder(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
