@@ -14,10 +14,13 @@ def test_frame_limit_runs_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_analysis_has_no_python_and_one_tick_exchange(spark, sf001):
+def test_analysis_has_no_python_and_two_bounded_exchanges(spark, sf001):
     p = plan(analysis.analyse_symbols(tables.stored_ticks(spark, sf001)))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
-    assert p.count("Exchange hashpartitioning") == 1
+    # Writes are combined per key before the first exchange and limited per
+    # symbol before the second; the frame steps reuse the symbol partitioning.
+    assert p.count("Exchange hashpartitioning") == 2
+    assert "partial_max" in p and "WindowGroupLimit" in p
 
 
 def test_as_of_filter_reaches_the_scan(spark, sf001):

@@ -50,22 +50,18 @@ def compact_store(stored: DataFrame) -> DataFrame:
 def newest_current(stored: DataFrame, n: int = 100, columns: Sequence[str] = ("price",)) -> DataFrame:
     """The n newest current ticks of every symbol, with ``recency`` 1 = newest.
 
-    Ranking distinct timestamps with ``dense_rank`` keeps every write of a kept
-    instant, so the current write can be chosen after the ranking.  Spark runs
-    the rank limit once per map partition before the shuffle (a partial
-    ``WindowGroupLimit``), so at most n instants per symbol and partition are
-    shuffled, however large a symbol is.
+    Writes are first reduced to current ticks by an aggregation whose partial
+    step runs map-side, so repeated writes and copies of one key collapse
+    before any shuffle.  The per-symbol limit then runs once per map
+    partition before the second shuffle (a partial ``WindowGroupLimit``), so
+    at most n ticks per symbol and partition move there, however large a
+    symbol is.
     """
     values = [c for c in columns if c not in KEY and c not in WRITE_ORDER]
+    cur = current_ticks(stored, values)
     by_time = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
-    ranked = (stored.select(*KEY, *WRITE_ORDER, *values)
-              .withColumn("recency", F.dense_rank().over(by_time))
-              .filter(F.col("recency") <= n))
-    by_write = Window.partitionBy("symbol").orderBy(
-        F.col("timestamp").desc(), F.col("batch_id").desc(), F.col("position").desc())
-    first_of_key = F.lag("timestamp").over(by_write)
-    return (ranked.withColumn("_prev", first_of_key)
-            .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("timestamp")))
+    return (cur.withColumn("recency", F.row_number().over(by_time))
+            .where(F.col("recency") <= n)
             .select(*KEY, *values, F.col("recency").cast("int").alias("recency")))
 
 
