@@ -1,8 +1,11 @@
 """Streaming jobs end where the batch jobs over the whole table end."""
 
+import json
+
 from tickflow.operators import ingest, quotes, serving
 from tickflow.plans import streams
 from tickflow.sources import tables
+from tickflow.streaming import ingest_job
 
 
 def same_rows(a, b):
@@ -21,6 +24,19 @@ def test_restart_mid_batch_loses_and_repeats_nothing(spark, odd):
     assert same_rows(store, ingest.upsert_ticks(tables.delivery_records(spark, odd)))
 
 
+def test_every_sink_after_a_restart_equals_the_batch_jobs(spark, odd):
+    records = tables.delivery_records(spark, odd)
+    sinks = streams.run_consumer(spark, records, files=4, stop_in_epoch=2)
+    assert same_rows(ingest_job.read_summaries(spark, sinks), ingest.ingest_summary(records))
+    assert same_rows(ingest_job.read_store(spark, sinks), ingest.upsert_ticks(records))
+    assert same_rows(ingest_job.read_alerts(spark, sinks), ingest.anomaly_alerts(records))
+    assert same_rows(ingest_job.read_dead_letters(spark, sinks), ingest.rejected_records(records))
+    got = {r.archive_key: r for r in ingest_job.read_archive(spark, sinks).collect()}
+    want = {r.archive_key: r for r in ingest.archive_raw(records).collect()}
+    assert got.keys() == want.keys()
+    assert all(json.loads(got[k].payload) == json.loads(want[k].payload) for k in want)
+
+
 def test_stream_alerts_equal_batch_alerts(spark, odd):
     assert same_rows(streams.stream_anomaly_alerts(spark, odd, files=3),
                      ingest.anomaly_alerts(tables.delivery_records(spark, odd)))

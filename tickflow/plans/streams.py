@@ -30,46 +30,54 @@ def _replayed(spark: SparkSession, df: DataFrame, order, job: str, files: int) -
     return folder, replay.feed_stream(spark, folder, df.schema)
 
 
-def stream_ingest(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
-    """Run the consumer stream over the delivered records in arrival order and
-    return its per-batch summary (archive, store, alerts and dead letters are
-    written beside it)."""
-    use_utc(spark)
-    records = tables.delivery_records(spark, base_dir)
+def run_consumer(spark: SparkSession, records: DataFrame, files: int = REPLAY_FILES,
+                 stop_in_epoch: int | None = None) -> ingest_job.IngestSinks:
+    """Replay ``records`` in arrival order through the consumer stream and
+    return its sinks.
+
+    With ``stop_in_epoch`` the consumer is stopped in the middle of that
+    micro-batch (after it has written its archive and store output, before
+    the rest), then restarted from its checkpoint and run to the end.
+    """
     folder, stream = _replayed(spark, records, ARRIVAL_ORDER, "stream-ingest", files)
     sinks = ingest_job.IngestSinks(f"{folder}/out")
+    if stop_in_epoch is not None:
+        def interrupted(batch: DataFrame, epoch: int) -> None:
+            if epoch < stop_in_epoch:
+                ingest_job.write_batch(batch, epoch, sinks)
+                return
+            ingest_job.write_batch(batch, epoch, sinks, only=("archive", "store"))
+            raise _Interrupted(f"stopped inside micro-batch {epoch}")
+
+        try:
+            ingest_job.start(stream, sinks, batch_writer=interrupted).awaitTermination()
+        except StreamingQueryException:
+            pass
+        stream = replay.feed_stream(spark, folder, records.schema)
     ingest_job.start(stream, sinks).awaitTermination()
-    return ingest_job.read_summaries(spark, sinks)
+    return sinks
 
 
 class _Interrupted(RuntimeError):
     """Raised inside a micro-batch to stop the consumer part-way through it."""
 
 
-def ingest_restart_recovery(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES,
-                            stop_in_epoch: int = 2) -> DataFrame:
-    """Recovery drill: the consumer is stopped in the middle of micro-batch
-    ``stop_in_epoch`` (after it has written its archive and store output),
-    restarted from its checkpoint and run to the end.  Returns the final store."""
+def stream_ingest(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+    """Run the consumer stream over the delivered records in arrival order and
+    return its per-batch summary (archive, store, alerts and dead letters are
+    written beside it)."""
     use_utc(spark)
-    records = tables.delivery_records(spark, base_dir)
-    folder, stream = _replayed(spark, records, ARRIVAL_ORDER, "ingest-recovery", files)
-    sinks = ingest_job.IngestSinks(f"{folder}/out")
+    sinks = run_consumer(spark, tables.delivery_records(spark, base_dir), files)
+    return ingest_job.read_summaries(spark, sinks)
 
-    def interrupted(batch: DataFrame, epoch: int) -> None:
-        if epoch < stop_in_epoch:
-            ingest_job.write_batch(batch, epoch, sinks)
-            return
-        ingest_job.write_batch(batch, epoch, sinks, only=("archive", "store"))
-        raise _Interrupted(f"stopped inside micro-batch {epoch}")
 
-    try:
-        ingest_job.start(stream, sinks, batch_writer=interrupted).awaitTermination()
-    except StreamingQueryException:
-        pass
-    ingest_job.start(replay.feed_stream(spark, folder, records.schema), sinks).awaitTermination()
-    store = ingest_job.read_store(spark, sinks)
-    return store.select(*schemas.TICK_COLUMNS)
+def ingest_restart_recovery(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES,
+                            stop_in_epoch: int = 2) -> DataFrame:
+    """Recovery drill: stop the consumer inside a micro-batch, restart it from
+    its checkpoint, finish, and return the final tick store."""
+    use_utc(spark)
+    sinks = run_consumer(spark, tables.delivery_records(spark, base_dir), files, stop_in_epoch)
+    return ingest_job.read_store(spark, sinks).select(*schemas.TICK_COLUMNS)
 
 
 def stream_anomaly_alerts(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
