@@ -13,7 +13,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from tickflow import schemas
 from tickflow.operators import quotes
-from tickflow.session import job_folder, use_utc
+from tickflow.session import job_folder, materialized, use_utc
 from tickflow.sources import replay, tables
 from tickflow.streaming import feed as feed_streams
 from tickflow.streaming import ingest_job, latest
@@ -96,8 +96,10 @@ def stream_feed_totals(spark: SparkSession, base_dir: str, files: int = 3,
     use_utc(spark)
     wire, inst = tables.wire_quotes(spark, base_dir), tables.instruments(spark, base_dir)
     folder, stream = _replayed(spark, wire, ATTEMPT_ORDER, "stream-feed-totals", files)
-    changes = quotes.tick_changes(wire, inst)
-    q = feed_streams.start_totals(stream, changes, f"{folder}/totals", f"{folder}/_checkpoint",
+    # Written once and read by every micro-batch, instead of re-deriving the
+    # change table per batch.
+    moved = materialized(feed_streams.anomalous_quotes(quotes.tick_changes(wire, inst)), "moved-quotes")
+    q = feed_streams.start_totals(stream, moved, f"{folder}/totals", f"{folder}/_checkpoint",
                                   {"processingTime": every})
     try:
         q.processAllAvailable()

@@ -17,30 +17,37 @@ REPORT_EVERY = "10 seconds"
 
 # Running totals --------------------------------------------------------------
 
-def totals_stream(attempts: DataFrame, changes: DataFrame) -> DataFrame:
+def anomalous_quotes(changes: DataFrame) -> DataFrame:
+    """The quotes whose change exceeds 1 percent: the only part of the change
+    table the running totals need."""
+    return (changes.where(F.abs(F.col("pct_change")) > F.lit(1.0))
+            .select("symbol", "quote_time", F.lit(True).alias("moved")))
+
+
+def totals_stream(attempts: DataFrame, moved_quotes: DataFrame) -> DataFrame:
     """Delivered, failed and anomalous totals over all attempts seen so far.
 
-    ``changes`` is the static per-quote change table (the producer's changes
-    are defined over the whole quote history), joined to each arriving
-    attempt; the aggregate has no key, so its state is one row.
+    ``moved_quotes`` is the static set of anomalous quotes (the producer's
+    changes are defined over the whole quote history; see
+    :func:`anomalous_quotes`), joined to each arriving attempt.  The aggregate
+    has no key, so its state is one row.
     """
-    moves = changes.select("symbol", "quote_time", "pct_change")
     delivered = F.coalesce(F.col("send_status") == quotes.DELIVERED, F.lit(False))
-    moved = F.coalesce(F.abs(F.col("pct_change")) > F.lit(1.0), F.lit(False))
-    flags = (attempts.join(moves, ["symbol", "quote_time"], "left")
+    moved = F.coalesce(F.col("moved"), F.lit(False))
+    flags = (attempts.join(moved_quotes, ["symbol", "quote_time"], "left")
              .select(delivered.alias("delivered"), (~delivered).alias("failed"),
                      (delivered & moved).alias("anomalous")))
     return quotes.totals(flags)
 
 
-def start_totals(attempts: DataFrame, changes: DataFrame, table: str, checkpoint: str,
+def start_totals(attempts: DataFrame, moved_quotes: DataFrame, table: str, checkpoint: str,
                  trigger: dict | None = None):
     """Re-emit the complete totals on every trigger into ``table`` (overwritten,
     so it always holds the latest report)."""
     def report(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    return (totals_stream(attempts, changes).writeStream.outputMode("complete")
+    return (totals_stream(attempts, moved_quotes).writeStream.outputMode("complete")
             .foreachBatch(report).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": REPORT_EVERY})).start())
 
