@@ -144,3 +144,79 @@ def test_alerts_match_model_on_odd_feed(spark, odd, odd_records):
     got = {(r.shard_id, r.sequence_number): r.message
            for r in ingest.anomaly_alerts(tables.delivery_records(spark, odd)).collect()}
     assert got == want
+
+
+def test_dead_letters_match_model_on_odd_feed(spark, odd, odd_records):
+    want = set()
+    for r in odd_records:
+        _, err, obj = model.decode(r["data"])
+        key = (r["shard_id"], r["sequence_number"])
+        if obj is None:
+            want.add(key + ("decode",))
+            continue
+        if not model.storable(obj):
+            want.add(key + ("store",))
+        if model.check(obj)[1]:
+            want.add(key + ("check",))
+    got = {(r.shard_id, r.sequence_number, r.stage)
+           for r in ingest.rejected_records(tables.delivery_records(spark, odd)).collect()}
+    assert got == want
+
+
+def test_anomaly_flags_match_model_on_odd_feed(spark, odd, odd_records):
+    import math
+    want = {}
+    for r in odd_records:
+        _, _, obj = model.decode(r["data"])
+        if obj is None:
+            continue
+        pct = obj.get("pct_change", 0)
+        if not model.is_number(pct):
+            want[(r["shard_id"], r["sequence_number"])] = None
+        else:
+            want[(r["shard_id"], r["sequence_number"])] = (not math.isnan(pct)) and abs(pct) > 1.0
+    got = {(r.shard_id, r.sequence_number): r.is_anomaly
+           for r in ingest.flag_anomalies(tables.delivery_records(spark, odd)).collect()}
+    assert got == want
+
+
+def lags_model(odd_records):
+    out = []
+    for r in odd_records:
+        _, _, obj = model.decode(r["data"])
+        if obj is not None and model.storable(obj):
+            ts = datetime.fromisoformat(obj["timestamp"].replace("Z", "+00:00"))
+            arrival = r["arrival_time"].to_pydatetime()
+            out.append((obj["symbol"], arrival, (arrival - ts).total_seconds()))
+    return out
+
+
+def test_late_arrivals_match_model(spark, odd, odd_records):
+    want = {}
+    for sym, _, lag in lags_model(odd_records):
+        if lag > 3600:
+            n, worst = want.get(sym, (0, -1e18))
+            want[sym] = (n + 1, max(worst, lag))
+    got = {r.symbol: (r.late, r.max_lag_seconds)
+           for r in ingest.late_arrivals(tables.delivery_records(spark, odd)).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], abs=1e-6)
+
+
+def test_lag_quantiles_within_rank_error(spark, odd, odd_records):
+    import numpy as np
+    by_hour = {}
+    for _, arrival, lag in lags_model(odd_records):
+        by_hour.setdefault(arrival.replace(minute=0, second=0, microsecond=0), []).append(lag)
+    got = {r.arrival_hour.replace(tzinfo=timezone.utc) if r.arrival_hour.tzinfo is None else r.arrival_hour: r
+           for r in ingest.ingest_lag_quantiles(tables.delivery_records(spark, odd)).collect()}
+    assert set(got) == set(by_hour)
+    for hour, lags in by_hour.items():
+        lags = np.sort(np.array(lags))
+        g = got[hour]
+        assert g.records == len(lags)
+        for q, v in ((0.5, g.p50), (0.99, g.p99)):
+            lo, hi = np.searchsorted(lags, v - 1e-6, "left"), np.searchsorted(lags, v + 1e-6, "right")
+            target = q * len(lags)
+            assert lo - 0.01 * len(lags) - 1 <= target <= hi + 0.01 * len(lags) + 1

@@ -68,3 +68,17 @@ def test_totals_add_up(spark, odd, wire_pd):
     assert t.delivered + t.failed == len(wire_pd)
     per = quotes.feed_totals(tables.wire_quotes(spark, odd), tables.instruments(spark, odd)).collect()
     assert sum(r.anomalies for r in per) == t.anomalies
+
+
+def test_feed_totals_per_symbol_match_python(spark, odd, wire_pd):
+    inst_pd = pd.read_parquet(f"{odd}/instruments.parquet")
+    changes = expected_changes(wire_pd, inst_pd)
+    want = {}
+    for sym, qt, status in zip(wire_pd.symbol, wire_pd.quote_time, wire_pd.send_status):
+        d, f, a = want.get(sym, (0, 0, 0))
+        delivered = status == 200
+        pct = changes[(sym, qt.to_pydatetime())][2]
+        want[sym] = (d + delivered, f + (not delivered), a + (delivered and pct is not None and abs(pct) > 1.0))
+    got = {r.symbol: (r.delivered, r.failed, r.anomalies)
+           for r in quotes.feed_totals(tables.wire_quotes(spark, odd), tables.instruments(spark, odd)).collect()}
+    assert got == want

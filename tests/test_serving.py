@@ -82,3 +82,32 @@ def test_price_history_matches_pandas(spark, odd):
             continue
         ticks = cur[cur.symbol == c.symbol.upper()].sort_values("timestamp").tail(limit)
         assert r["count"] == len(ticks) and [h.price for h in r.history] == [float(p) for p in ticks.price]
+
+
+def test_volume_quantiles_within_rank_error(spark, odd):
+    import numpy as np
+    from tickflow.operators import store
+    cur = current(odd)
+    got = {r.symbol: r for r in store.volume_quantiles(tables.stored_ticks(spark, odd)).collect()}
+    for sym, g in cur[cur.volume.notna()].groupby("symbol"):
+        v = np.sort(g.volume.to_numpy())
+        r = got[sym]
+        assert r.n == len(v)
+        for q, x in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = np.searchsorted(v, x, "left"), np.searchsorted(v, x, "right")
+            assert lo - 0.01 * len(v) - 1 <= q * len(v) <= hi + 0.01 * len(v) + 1
+
+
+def test_every_tool_call_gets_a_json_reply(spark, odd):
+    calls = pd.read_parquet(f"{odd}/tool_calls.parquet")
+    replies = {r.call_id: r for r in serving.serve_tool_calls(
+        tables.tool_calls(spark, odd), tables.stored_ticks(spark, odd), tables.watchlist(spark, odd)).collect()}
+    assert set(replies) == set(calls.call_id)
+    live = {r.call_id: r for r in serving.latest_price(tables.tool_calls(spark, odd), tables.stored_ticks(spark, odd)).collect()}
+    for cid, r in replies.items():
+        body = json.loads(r.reply)
+        if r.tool == "get_live_price":
+            assert (body.get("price") == live[cid].price) if live[cid].found else ("error" in body)
+        if r.tool == "compare_all_stocks":
+            ranks = [s["rank"] for s in body["stocks"]]
+            assert ranks == sorted(ranks) and len(ranks) == spark.read.parquet(f"{odd}/watchlist.parquet").count()

@@ -89,7 +89,7 @@ def stream_anomaly_alerts(spark: SparkSession, base_dir: str, files: int = REPLA
     return spark.read.parquet(f"{folder}/alerts")
 
 
-def stream_feed_totals(spark: SparkSession, base_dir: str, files: int = 3,
+def stream_feed_totals(spark: SparkSession, base_dir: str, files: int = 2,
                        every: str = feed_streams.REPORT_EVERY) -> DataFrame:
     """Running send totals over the quote stream in attempt order, reported on
     a processing-time trigger; returns the last report."""
