@@ -32,3 +32,14 @@ def test_store_reduction_reads_only_needed_columns(spark, sf001):
     p = plan(store.hourly_bars(tables.stored_ticks(spark, sf001)))
     assert "ReadSchema: struct<symbol:string,timestamp:timestamp,price:decimal(38,18),volume:bigint," in p
     assert "name:string" not in p
+
+
+def test_compacted_store_reads_back_as_the_current_store(spark, odd, tmp_path):
+    from tickflow.schemas import STORED_TICKS
+    stored = tables.stored_ticks(spark, odd)
+    target = str(tmp_path / "compacted")
+    store.write_compacted(stored, target, 4)
+    back = spark.read.schema(STORED_TICKS).parquet(target)
+    cur = store.compact_store(stored)
+    assert back.exceptAll(cur).count() == 0 and cur.exceptAll(back).count() == 0
+    assert store.compact_store(back).exceptAll(cur).count() == 0

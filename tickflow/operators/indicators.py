@@ -136,21 +136,6 @@ def _dbl(v: float) -> str:
     return f"CAST({v!r} AS DOUBLE)"
 
 
-def ema_array_sql(values: str, span: int) -> str:
-    """SQL for the recursive EMA of an array<double>, seeded with its first value.
-
-    e[1] = x[1]; e[t] = (1 - a) * e[t-1] + a * x[t] with a = 2 / (span + 1).
-    A value equal to the running mean leaves it unchanged, so a flat series
-    stays exactly flat.
-    """
-    a = 2.0 / (span + 1)
-    keep = 1.0 - a
-    prev = "element_at(acc, -1)"
-    step = (f"CASE WHEN size(acc) = 0 THEN x WHEN x = {prev} THEN {prev} "
-            f"ELSE {_dbl(keep)} * {prev} + {_dbl(a)} * x END")
-    return f"aggregate({values}, CAST(array() AS ARRAY<DOUBLE>), (acc, x) -> concat(acc, array({step})))"
-
-
 def _rnd_sql(expr: str, digits: int) -> str:
     scale = float(10 ** digits)
     return f"(rint(({expr}) * {_dbl(scale)}) / {_dbl(scale)} + CAST(0.0 AS DOUBLE))"

@@ -90,7 +90,7 @@ def keyed_in_time_order(msgs: DataFrame, partitions: int | None = None) -> DataF
 
 def publish(msgs: DataFrame, path: str, fmt: str = "json", partitions: int | None = None) -> None:
     """Write messages keyed by symbol, in quote_time order within each key."""
-    keyed_in_time_order(msgs, partitions).write.mode("overwrite").format(fmt).save(path)
+    keyed_in_time_order(msgs, partitions).write.mode("errorifexists").format(fmt).save(path)
 
 
 def send_flags(wire: DataFrame, instruments: DataFrame) -> DataFrame:

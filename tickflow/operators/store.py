@@ -47,6 +47,17 @@ def compact_store(stored: DataFrame) -> DataFrame:
     return current_ticks(stored).select(*TICK_COLUMNS, *WRITE_ORDER)
 
 
+def write_compacted(stored: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write the compacted store to ``path`` (a new folder), clustered by symbol
+    and sorted by time within each file, so later reads of a symbol's history
+    touch few files and arrive in order.  Readers of the compacted form get
+    the same current ticks as from the full log."""
+    compact = compact_store(stored)
+    parted = compact.repartitionByRange(partitions, "symbol", "timestamp") if partitions \
+        else compact.repartitionByRange("symbol", "timestamp")
+    parted.sortWithinPartitions("symbol", "timestamp").write.mode("errorifexists").parquet(path)
+
+
 def newest_current(stored: DataFrame, n: int = 100, columns: Sequence[str] = ("price",)) -> DataFrame:
     """The n newest current ticks of every symbol, with ``recency`` 1 = newest.
 

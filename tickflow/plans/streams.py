@@ -17,6 +17,7 @@ from tickflow.session import job_folder, materialized, use_utc
 from tickflow.sources import replay, tables
 from tickflow.streaming import feed as feed_streams
 from tickflow.streaming import ingest_job, latest
+from tickflow.streaming.reports import latest_snapshot
 
 ARRIVAL_ORDER = ["arrival_time", "shard_id", "sequence_number"]
 ATTEMPT_ORDER = ["attempt_id"]
@@ -42,11 +43,11 @@ def run_consumer(spark: SparkSession, records: DataFrame, files: int = REPLAY_FI
     folder, stream = _replayed(spark, records, ARRIVAL_ORDER, "stream-ingest", files)
     sinks = ingest_job.IngestSinks(f"{folder}/out")
     if stop_in_epoch is not None:
-        def interrupted(batch: DataFrame, epoch: int) -> None:
+        def interrupted(batch: DataFrame, epoch: int, run_id: str) -> None:
             if epoch < stop_in_epoch:
-                ingest_job.write_batch(batch, epoch, sinks)
+                ingest_job.write_batch(batch, epoch, sinks, run_id)
                 return
-            ingest_job.write_batch(batch, epoch, sinks, only=("archive", "store"))
+            ingest_job.write_batch(batch, epoch, sinks, run_id, only=("archive", "store"))
             raise _Interrupted(f"stopped inside micro-batch {epoch}")
 
         try:
@@ -105,7 +106,7 @@ def stream_feed_totals(spark: SparkSession, base_dir: str, files: int = 2,
         q.processAllAvailable()
     finally:
         q.stop()
-    return spark.read.parquet(f"{folder}/totals")
+    return latest_snapshot(spark, f"{folder}/totals")
 
 
 def stream_tick_changes(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
@@ -123,4 +124,4 @@ def stream_latest_price(spark: SparkSession, base_dir: str, files: int = REPLAY_
     stored = tables.stored_ticks(spark, base_dir)
     folder, stream = _replayed(spark, stored, WRITE_ORDER, "stream-latest-price", files)
     latest.start_latest_price(stream, f"{folder}/latest", f"{folder}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/latest")
+    return latest_snapshot(spark, f"{folder}/latest")

@@ -81,5 +81,5 @@ def materialized(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = f"{job_folder(spark, name)}/data"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -27,7 +27,7 @@ def stage_in_order(df: DataFrame, order: Sequence[str], parts: int, folder: str)
               .withColumn("_part", F.spark_partition_id())
               .sortWithinPartitions(*order))
     staging = f"{folder}/_ranges"
-    ranged.write.mode("overwrite").partitionBy("_part").parquet(staging)
+    ranged.write.mode("errorifexists").partitionBy("_part").parquet(staging)
     spark = df.sparkSession
     staged = spark.read.schema(StructType(df.schema.fields + [StructField("_part", IntegerType())])).parquet(staging)
     written = 0

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.operators import quotes
+from tickflow.streaming.reports import snapshot_writer
 
 REPORT_EVERY = "10 seconds"
 
@@ -42,13 +43,10 @@ def totals_stream(attempts: DataFrame, moved_quotes: DataFrame) -> DataFrame:
 
 def start_totals(attempts: DataFrame, moved_quotes: DataFrame, table: str, checkpoint: str,
                  trigger: dict | None = None):
-    """Re-emit the complete totals on every trigger into ``table`` (overwritten,
-    so it always holds the latest report)."""
-    def report(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
+    """Re-emit the complete totals on every trigger as a new snapshot in
+    ``table`` (see :mod:`tickflow.streaming.reports`)."""
     return (totals_stream(attempts, moved_quotes).writeStream.outputMode("complete")
-            .foreachBatch(report).option("checkpointLocation", checkpoint)
+            .foreachBatch(snapshot_writer(table)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": REPORT_EVERY})).start())
 
 

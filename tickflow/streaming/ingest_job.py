@@ -3,11 +3,13 @@
 Per micro-batch the delivered records are decoded once (persisted for the
 batch) and written to five sinks: the raw archive (JSON partitioned by
 arrival hour), the tick store (a log of writes), the alerts table, the
-dead-letter table and per-batch counters.  Every sink is written with
-dynamic partition overwrite into the micro-batch's own ``epoch=N``
-partition, so a batch that is replayed after a failure, at any point inside
-it, overwrites its own output instead of adding a second copy.  Readers
-reduce the logs to their final form (last write per key, summed counters).
+dead-letter table and per-batch counters.  Every sink is appended under the
+micro-batch's ``epoch=N`` and the writing run's ``run=<id>`` (run ids sort by
+start time).  A batch replayed after a failure, at any point inside it, is
+written again completely by the newer run, and readers keep, per epoch, only
+the newest run's rows: no record is lost or counted twice, and nothing that
+was written is ever deleted.  Readers then reduce the logs to their final
+form (last write per key, summed counters).
 
 Records re-delivered after a producer restart are identical rows; they are
 dropped by ``dropDuplicatesWithinWatermark`` on (shard_id, sequence_number).
@@ -19,13 +21,14 @@ every tick under its own timestamp.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow import schemas
 from tickflow.operators import ingest
 
 DEDUP_DELAY = "6 hours"
@@ -41,6 +44,7 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()),
     T.StructField("hour", T.StringType()),
     T.StructField("epoch", T.LongType()),
+    T.StructField("run", T.StringType()),
 ])
 
 
@@ -75,29 +79,39 @@ class IngestSinks:
         return f"{self.root}/_checkpoint"
 
 
-def _overwrite_epoch(df: DataFrame, path: str, fmt: str, extra_partitions=()) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*extra_partitions, "epoch").format(fmt).save(path))
+def new_run_id() -> str:
+    """An id that sorts after every earlier run's id."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _append_epoch(df: DataFrame, path: str, fmt: str, extra_partitions=()) -> None:
+    df.write.mode("append").partitionBy(*extra_partitions, "epoch", "run").format(fmt).save(path)
+
+
+def newest_run(df: DataFrame) -> DataFrame:
+    """Rows of the newest run per epoch (a replayed epoch supersedes earlier attempts)."""
+    newest = df.groupBy("epoch").agg(F.max("run").alias("run"))
+    return df.join(newest, ["epoch", "run"], "left_semi").drop("epoch", "run")
 
 
 SINK_ORDER = ("archive", "store", "alerts", "dead_letters", "summaries")
 
 
-def write_batch(records: DataFrame, epoch_id: int, sinks: IngestSinks,
+def write_batch(records: DataFrame, epoch_id: int, sinks: IngestSinks, run_id: str,
                 threshold: float = ingest.DEFAULT_THRESHOLD, only=SINK_ORDER) -> None:
-    """Decode one micro-batch and write its sinks (all five by default, in
-    ``SINK_ORDER``); each write is idempotent for the epoch."""
+    """Decode one micro-batch and append its sinks (all five by default, in
+    ``SINK_ORDER``) under this epoch and run."""
     cl = ingest.classify(ingest.decode(records), threshold).persist()
-    tag = F.lit(epoch_id).cast("bigint").alias("epoch")
+    tags = [F.lit(epoch_id).cast("bigint").alias("epoch"), F.lit(run_id).alias("run")]
     outputs = {
-        "archive": lambda: _overwrite_epoch(ingest.archive_entries(cl).select("*", tag), sinks.archive,
-                                            "json", ("year", "month", "day", "hour")),
-        "store": lambda: _overwrite_epoch(ingest.store_writes(cl).select("*", tag), sinks.store, "parquet"),
-        "alerts": lambda: _overwrite_epoch(ingest.alerts(cl).select("*", tag), sinks.alerts, "parquet"),
-        "dead_letters": lambda: _overwrite_epoch(ingest.rejections(cl).select("*", tag),
-                                                 sinks.dead_letters, "parquet"),
-        "summaries": lambda: _overwrite_epoch(ingest.batch_counters(cl).select("*", tag),
-                                              sinks.summaries, "parquet"),
+        "archive": lambda: _append_epoch(ingest.archive_entries(cl).select("*", *tags), sinks.archive,
+                                         "json", ("year", "month", "day", "hour")),
+        "store": lambda: _append_epoch(ingest.store_writes(cl).select("*", *tags), sinks.store, "parquet"),
+        "alerts": lambda: _append_epoch(ingest.alerts(cl).select("*", *tags), sinks.alerts, "parquet"),
+        "dead_letters": lambda: _append_epoch(ingest.rejections(cl).select("*", *tags),
+                                              sinks.dead_letters, "parquet"),
+        "summaries": lambda: _append_epoch(ingest.batch_counters(cl).select("*", *tags),
+                                           sinks.summaries, "parquet"),
     }
     try:
         for name in SINK_ORDER:
@@ -116,8 +130,16 @@ def deduplicated(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 def start(records: DataFrame, sinks: IngestSinks, trigger: dict | None = None,
           batch_writer=None, query_name: str | None = None):
-    """Start the consumer over a stream of delivery records."""
-    writer = batch_writer or (lambda df, epoch: write_batch(df, epoch, sinks))
+    """Start the consumer over a stream of delivery records.
+
+    ``batch_writer(df, epoch, run_id)`` replaces the default writer."""
+    run_id = new_run_id()
+    if batch_writer is None:
+        def writer(df, epoch):
+            write_batch(df, epoch, sinks, run_id)
+    else:
+        def writer(df, epoch):
+            batch_writer(df, epoch, run_id)
     q = (deduplicated(records).writeStream
          .foreachBatch(writer)
          .option("checkpointLocation", sinks.checkpoint))
@@ -131,7 +153,7 @@ def start(records: DataFrame, sinks: IngestSinks, trigger: dict | None = None,
 def read_summaries(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
     """Per (shard_id, batch_id) counters; a delivery batch split over several
     micro-batches is summed."""
-    parts = spark.read.parquet(sinks.summaries)
+    parts = newest_run(spark.read.parquet(sinks.summaries))
     counters = ["processed", "archived", "stored", "anomalies", "errors"]
     return parts.groupBy("shard_id", "batch_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counters])
@@ -139,21 +161,19 @@ def read_summaries(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
 
 def read_store(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
     """The tick store: last write per (symbol, timestamp)."""
-    return ingest.last_writes(spark.read.parquet(sinks.store))
+    return ingest.last_writes(newest_run(spark.read.parquet(sinks.store)))
 
 
 def read_archive(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
     """The archive's final content: one object per archive name."""
-    entries = spark.read.schema(ARCHIVE_SCHEMA).json(sinks.archive)
+    entries = newest_run(spark.read.schema(ARCHIVE_SCHEMA).json(sinks.archive))
     return ingest.latest_archive(entries)
 
 
 def read_alerts(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
-    return spark.read.parquet(sinks.alerts).drop("epoch")
+    return newest_run(spark.read.parquet(sinks.alerts))
 
 
 def read_dead_letters(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
-    return spark.read.parquet(sinks.dead_letters).drop("epoch")
-
+    return newest_run(spark.read.parquet(sinks.dead_letters))
 
-RECORD_SCHEMA = schemas.DELIVERY_RECORDS

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import ingest
 from tickflow.streaming.ingest_job import deduplicated
+from tickflow.streaming.reports import snapshot_writer
 
 
 def latest_price_stream(writes: DataFrame) -> DataFrame:
@@ -25,12 +26,10 @@ def latest_price_stream(writes: DataFrame) -> DataFrame:
 
 
 def start_latest_price(writes: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Rewrite the latest-price table after every micro-batch."""
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
+    """Publish the complete latest-price table after every micro-batch as a
+    new snapshot (see :mod:`tickflow.streaming.reports`)."""
     return (latest_price_stream(writes).writeStream.outputMode("complete")
-            .foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .foreachBatch(snapshot_writer(table)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
