@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.jsonfields import Field, field_columns, is_object, parse_json, with_fields
 from tickflow.functions.numeric import fixed_text
 from tickflow.functions.timefmt import iso_text, seconds_between
+from tickflow.operators.common import computed_once
 from tickflow.schemas import TICK_COLUMNS
 
 RECORD_COLUMNS = ["shard_id", "sequence_number", "batch_id", "position", "arrival_time", "data"]
@@ -124,18 +125,6 @@ def classify(decoded: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     return computed_once(out)
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """Pass every row through a one-element generator.
-
-    A filter on a derived column is normally pushed down with the column's
-    definition substituted, so a filter on ``storable`` would re-parse each
-    message once per field it reads.  Columns that come out of a generator
-    are values, not definitions: later filters and projections read them as
-    computed here, once per record.
-    """
-    return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def classified(delivery: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Distinct records, decoded and classified."""
     return classify(decode(distinct_records(delivery)), threshold)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numeric import round_like_python
 from tickflow.functions.timefmt import calendar_parts, iso_text
 from tickflow.operators import series
+from tickflow.operators.common import computed_once
 
 DELIVERED = 200
 SOURCE = "simulator"
@@ -55,7 +56,8 @@ def tick_changes(wire: DataFrame, instruments: DataFrame) -> DataFrame:
               .join(opening, "symbol", "left"))
     prev_price = F.when(F.col("idx") == 0, F.col("open_price")).otherwise(F.col("_prev"))
     out = with_changes(joined.withColumn("prev_price", prev_price))
-    return out.select("symbol", "quote_time", "price", "volume", "prev_price", "price_change", "pct_change")
+    return computed_once(out.select("symbol", "quote_time", "price", "volume", "prev_price",
+                                    "price_change", "pct_change"))
 
 
 def calendar_fields(wire: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tickflow.streaming.reports import latest_snapshot
 ARRIVAL_ORDER = ["arrival_time", "shard_id", "sequence_number"]
 ATTEMPT_ORDER = ["attempt_id"]
 WRITE_ORDER = ["batch_id", "position"]
-REPLAY_FILES = 6
+REPLAY_FILES = 4
 
 
 def _replayed(spark: SparkSession, df: DataFrame, order, job: str, files: int) -> tuple[str, DataFrame]:

@@ -13,6 +13,7 @@ oldest first.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def stage_in_order(df: DataFrame, order: Sequence[str], parts: int, folder: str) -> int:
-    """Write ``df`` into ``folder`` as ``parts`` files, each a contiguous range
-    of ``order``, appended in that order.  Returns the number of files written."""
+    """Append ``df`` to the feed in ``folder`` as ``parts`` files, each a
+    contiguous range of ``order``, in that order.  Calling it again appends
+    later data after the files already there.  Returns the number of files
+    written."""
     ranged = (df.repartitionByRange(parts, *[F.col(c) for c in order])
               .withColumn("_part", F.spark_partition_id())
               .sortWithinPartitions(*order))
-    staging = f"{folder}/_ranges"
+    staging = f"{folder}/_ranges-{uuid.uuid4().hex[:12]}"
     ranged.write.mode("errorifexists").partitionBy("_part").parquet(staging)
     spark = df.sparkSession
     staged = spark.read.schema(StructType(df.schema.fields + [StructField("_part", IntegerType())])).parquet(staging)
