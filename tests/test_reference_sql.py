@@ -15,7 +15,8 @@ JOBS = {
     "upsert_conflicts": store.upsert_conflicts, "hourly_bars": store.hourly_bars,
     "anomaly_counts_by_hour": store.anomaly_counts_by_hour, "moving_averages": analysis.moving_averages,
     "latest_price": serving.latest_price, "duplicate_deliveries": ingest.duplicate_deliveries,
-    "calendar_fields": feed.calendar_fields,
+    "calendar_fields": feed.calendar_fields, "rsi": analysis.rsi,
+    "bollinger_bands": analysis.bollinger_bands,
 }
 TABLES = ["stored_ticks", "watchlist", "tool_calls", "delivery_records", "wire_quotes", "instruments"]
 
