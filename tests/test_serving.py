@@ -108,6 +108,9 @@ def test_every_tool_call_gets_a_json_reply(spark, odd):
         body = json.loads(r.reply)
         if r.tool == "get_live_price":
             assert (body.get("price") == live[cid].price) if live[cid].found else ("error" in body)
+        if r.tool == "get_price_history" and body.get("history"):
+            stamps = [h["timestamp"] for h in body["history"]]
+            assert all(len(t) == len("2026-03-02T13:30:58.232918+00:00") for t in stamps) and stamps == sorted(stamps)
         if r.tool == "compare_all_stocks":
             ranks = [s["rank"] for s in body["stocks"]]
             assert ranks == sorted(ranks) and len(ranks) == spark.read.parquet(f"{odd}/watchlist.parquet").count()

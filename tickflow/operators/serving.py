@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators import analysis, series, signals
+from tickflow.functions.timefmt import iso_text
 from tickflow.operators.store import current_ticks
 from tickflow.schemas import ANALYSIS_COLUMNS
 
@@ -155,8 +156,12 @@ def price_history(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
                       F.when(ok, F.size(history)).cast("int").alias("count"))
 
 
+# JSON replies keep nulls and write instants as ISO text with microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
+
 def _json(struct) -> F.Column:
-    return F.to_json(struct, {"ignoreNullFields": "false"})
+    return F.to_json(struct, JSON_OPTIONS)
 
 
 def serve_tool_calls(tool_calls: DataFrame, stored: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -174,7 +179,7 @@ def serve_tool_calls(tool_calls: DataFrame, stored: DataFrame, watchlist: DataFr
     live = latest_price(tool_calls, stored)
     live_reply = live.select("call_id", F.when(
         F.col("found"), _json(F.struct("symbol", "price", "price_change", "pct_change",
-                                       F.col("timestamp").cast("string").alias("timestamp"))))
+                                       iso_text(F.col("timestamp")).alias("timestamp"))))
         .otherwise(_json(F.struct(F.concat(F.lit("No data found for "), F.coalesce(F.col("symbol"), F.lit("None")))
                                   .alias("error")))).alias("reply"))
 
