@@ -75,8 +75,9 @@ def signal_timeline(stored: DataFrame, mode: str = "reference", chunk_rows: int
 def signal_changes(stored: DataFrame, mode: str = "reference", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Ticks (after each symbol's first two) whose short-term label differs from
     the previous tick's; the predecessor is matched on (symbol, idx - 1)."""
-    tl = signal_timeline(stored, mode, chunk_rows).select("symbol", "idx", "timestamp", "price_d",
-                                                           "score", "short_term")
+    # The timeline is read twice (each tick and its predecessor): written once.
+    tl = materialized(signal_timeline(stored, mode, chunk_rows).select(
+        "symbol", "idx", "timestamp", "price_d", "score", "short_term"), "signal-timeline")
     prev = tl.select("symbol", (F.col("idx") + 1).alias("idx"), F.col("short_term").alias("from_label"))
     return (tl.where(F.col("idx") >= 2).join(prev, ["symbol", "idx"])
             .where(F.col("from_label") != F.col("short_term"))

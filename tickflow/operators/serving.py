@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import analysis, series, signals
 from tickflow.functions.timefmt import iso_text
 from tickflow.operators.store import current_ticks
+from tickflow.session import materialized
 from tickflow.schemas import ANALYSIS_COLUMNS
 
 NO_HISTORY = "No price history found"
@@ -200,7 +201,8 @@ def serve_tool_calls(tool_calls: DataFrame, stored: DataFrame, watchlist: DataFr
                                   F.lit(signals.NO_DATA).alias("short_term"),
                                   F.lit(signals.NO_DATA).alias("long_term")))).alias("reply"))
 
-    universe = analyse_universe(stored, watchlist)
+    # One row per watchlist symbol, read by all three rankings: computed once.
+    universe = materialized(analyse_universe(stored, watchlist), "watchlist-analysis")
     entry = F.struct(F.col("rank"), *[F.col(c) for c in ANALYSIS_COLUMNS])
     rankings = None
     for label, frame in (("short_term", "short_term"), ("long_term", "long_term"), ("other", None)):
