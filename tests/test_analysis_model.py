@@ -68,3 +68,20 @@ def test_timeline_scores_over_whole_history(spark, odd, series):
         rows = model.indicators(cents)
         for i, r in enumerate(rows):
             assert got[(sym, i)] == (model.score(r) if i else None), (sym, i)
+
+
+def test_as_of_analysis_uses_only_earlier_ticks(spark, odd):
+    from tickflow.plans import analysis as jobs
+    as_of = pd.Timestamp("2026-03-04T17:00:00Z")
+    st = pd.read_parquet(f"{odd}/stored_ticks.parquet")
+    cur = st.sort_values(["batch_id", "position"]).drop_duplicates(["symbol", "timestamp"], keep="last")
+    cur = cur[cur.timestamp <= as_of]
+    got = {r.symbol: r for r in jobs.analyse_symbols_asof(spark, odd).collect()}
+    assert set(got) == set(cur.symbol)
+    for sym, g in cur.sort_values("timestamp").groupby("symbol"):
+        frame = [int(round(p * 100)) for p in g.price][-100:]
+        r = got[sym]
+        assert r.data_points == len(frame) and r.latest_price == frame[-1] / 100
+        if len(frame) >= 2:
+            s = model.score(model.indicators(frame)[-1])
+            assert (r.score, (r.short_term, r.long_term, r.confidence)) == (s, model.labels(s))

@@ -82,3 +82,22 @@ def test_feed_totals_per_symbol_match_python(spark, odd, wire_pd):
     got = {r.symbol: (r.delivered, r.failed, r.anomalies)
            for r in quotes.feed_totals(tables.wire_quotes(spark, odd), tables.instruments(spark, odd)).collect()}
     assert got == want
+
+
+def test_message_bodies_match_python(spark, odd, wire_pd):
+    inst_pd = pd.read_parquet(f"{odd}/instruments.parquet")
+    names = {s: n for s, n in zip(inst_pd.symbol, inst_pd.name)}
+    changes = expected_changes(wire_pd, inst_pd)
+    first = wire_pd.sort_values("attempt_id").drop_duplicates(["symbol", "quote_time"])
+    got = {(r.key, r.quote_time.replace(tzinfo=timezone.utc)): json.loads(r.value)
+           for r in quotes.messages(tables.wire_quotes(spark, odd), tables.instruments(spark, odd)).collect()}
+    assert len(got) == len(first)
+    for sym, qt, price, vol in zip(first.symbol, first.quote_time, first.price, first.volume):
+        t = qt.to_pydatetime().astimezone(timezone.utc)
+        prev, change, pct = changes[(sym, t)]
+        name = names.get(sym)
+        want = {"symbol": sym, "name": "" if name is None or pd.isna(name) else name, "price": price,
+                "price_change": change, "pct_change": pct, "volume": int(vol), "timestamp": t.isoformat(),
+                "date": t.strftime("%Y-%m-%d"), "hour": t.strftime("%H"), "minute": t.strftime("%M"),
+                "source": "simulator"}
+        assert got[(sym, t)] == want
