@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickflow.operators import history, series
@@ -70,3 +71,13 @@ def test_signal_changes_match_timeline(spark, odd):
     got = ch.join(history.signal_timeline(st, chunk_rows=64).select("symbol", "timestamp", "idx"),
                   ["symbol", "timestamp"]).select("symbol", "idx").collect()
     assert {(r.symbol, r.idx) for r in got} == want
+
+
+def test_two_level_offsets_with_tiny_groups(spark, odd):
+    # Buckets of one second grouped in threes force many group boundaries.
+    from tickflow.operators.store import current_ticks
+    cur = current_ticks(tables.stored_ticks(spark, odd), ["price"])
+    a = series.sequence_index(cur, "symbol", "timestamp", buckets_per_group=3).select("symbol", "timestamp", "idx")
+    w = Window.partitionBy("symbol").orderBy("timestamp")
+    b = cur.select("symbol", "timestamp", (F.row_number().over(w) - 1).cast("bigint").alias("idx"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
