@@ -21,16 +21,18 @@ LEAD = max(indicators.MA_PERIODS + (indicators.RSI_PERIOD + 1, indicators.BOLLIN
 CHUNK_ROWS = series.CHUNK_ROWS
 
 
-def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Current ticks numbered per symbol and cut into chunks with lead-in."""
+def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS, shared: bool = True) -> DataFrame:
+    """Current ticks numbered per symbol and cut into chunks with lead-in.
+
+    ``shared`` writes the chunks once for plans that read them in several
+    branches (the EMA passes); a plan reading them once streams them."""
     cur = current_ticks(stored, ["price"])
     indexed = series.sequence_index(cur, "symbol", "timestamp")
     chunks = series.chunked(indexed, chunk_rows, LEAD).withColumns({
         "units": units(F.col("price")),
         "price_d": F.col("price").cast("double"),
     })
-    # Every indicator pass reads the chunked series; build it once.
-    return materialized(chunks)
+    return materialized(chunks) if shared else chunks
 
 
 def with_rolling(chunks: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def real_rows(chunks: DataFrame) -> DataFrame:
 
 
 def rolling_history(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    return real_rows(with_rolling(history_series(stored, chunk_rows)))
+    return real_rows(with_rolling(history_series(stored, chunk_rows, shared=False)))
 
 
 def macd_history(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
