@@ -114,3 +114,19 @@ def test_every_tool_call_gets_a_json_reply(spark, odd):
         if r.tool == "compare_all_stocks":
             ranks = [s["rank"] for s in body["stocks"]]
             assert ranks == sorted(ranks) and len(ranks) == spark.read.parquet(f"{odd}/watchlist.parquet").count()
+
+
+def test_universe_and_ranking_on_the_odd_watchlist(spark, odd):
+    from tickflow.plans import serving as jobs
+    wl = pd.read_parquet(f"{odd}/watchlist.parquet")
+    cur = current(odd)
+    counts = cur.groupby("symbol").size()
+    u = {r.symbol: r for r in jobs.analyse_universe(spark, odd).collect()}
+    assert set(u) == set(wl.symbol)
+    for sym in wl.symbol:
+        n = int(counts.get(sym, 0))
+        expected = "NO DATA" if n == 0 else "INSUFFICIENT DATA" if n == 1 else "OK"
+        assert u[sym].status == expected
+    ranked = sorted(jobs.rank_by_confidence(spark, odd).collect(), key=lambda r: r["rank"])
+    keys = [(-(r.confidence or 0), r.position) for r in ranked]
+    assert keys == sorted(keys) and [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
