@@ -76,6 +76,12 @@ def test_undecodable_records_fail_alone(spark):
     assert errs == {"base64", "utf8"}
 
 
+def test_a_second_value_after_the_object_is_not_json(spark):
+    texts = ['{"a": 1}{"b": 2}', '{"a": 1} trailing', '{"a": {"b": "}{"}}', ' {"a": [1, {"b": 2}]} ']
+    errs = [r.decode_error for r in ingest.decode_ticks(batch(spark, texts)).orderBy("position").collect()]
+    assert errs == ["json", "json", None, None]
+
+
 def test_nan_is_a_number_but_never_an_anomaly(spark):
     text = json.dumps(with_(pct_change=float("nan")))
     assert "NaN" in text

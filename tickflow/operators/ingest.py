@@ -28,6 +28,11 @@ RECORD_KEY = ["shard_id", "sequence_number"]
 BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 # One JSON value and nothing but JSON whitespace around it.
 ONE_VALUE_PATTERN = r'(?s)^[ \t\n\r]*(\{.*\}|\[.*\]|".*"|[^ \t\n\r]+)[ \t\n\r]*$'
+# A JSON string literal, and text that may follow a closing brace or bracket
+# outside strings (a comma, another closer, whitespace or the end).  Anything
+# else after a closer is a second value or trailing text.
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+AFTER_CLOSER = r'[}\]][ \t\n\r]*[^ \t\n\r,}\]]'
 # ISO-8601 instant with a UTC offset or Z.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 DIGITS_PATTERN = r"^[0-9]+$"
@@ -52,7 +57,8 @@ def decode(records: DataFrame) -> DataFrame:
     utf8_ok = F.is_valid_utf8(text)
     staged = records.withColumns({"_b64": b64_ok, "payload": F.when(b64_ok & utf8_ok, text), "_utf8": utf8_ok})
     staged = staged.withColumn("_v", parse_json(F.col("payload")))
-    whole = F.col("payload").rlike(ONE_VALUE_PATTERN)
+    outside_strings = F.regexp_replace(F.col("payload"), STRING_LITERAL, '""')
+    whole = F.col("payload").rlike(ONE_VALUE_PATTERN) & ~outside_strings.rlike(AFTER_CLOSER)
     error = (F.when(~F.col("_b64"), "base64")
               .when(~F.col("_utf8"), "utf8")
               .when(F.col("_v").isNull() | ~whole, "json")
