@@ -101,3 +101,20 @@ def test_message_bodies_match_python(spark, odd, wire_pd):
                 "date": t.strftime("%Y-%m-%d"), "hour": t.strftime("%H"), "minute": t.strftime("%M"),
                 "source": "simulator"}
         assert got[(sym, t)] == want
+
+
+def test_published_files_keep_each_key_together_and_in_order(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    target = str(tmp_path / "messages")
+    msgs = quotes.messages(tables.wire_quotes(spark, odd), tables.instruments(spark, odd))
+    quotes.publish(msgs, target, "json", partitions=4)
+    back = (spark.read.schema("key string, quote_time timestamp, value string").json(target)
+            .withColumn("file", F.input_file_name()))
+    assert back.count() == msgs.count()
+    files_per_key = back.groupBy("key").agg(F.countDistinct("file").alias("n")).where("n > 1").count()
+    assert files_per_key == 0
+    seen = {}
+    for r in back.collect():  # rows of a JSON file are read back in file order
+        prev = seen.get((r.file, r.key))
+        assert prev is None or prev <= r.quote_time
+        seen[(r.file, r.key)] = r.quote_time
