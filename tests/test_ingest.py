@@ -226,3 +226,17 @@ def test_lag_quantiles_within_rank_error(spark, odd, odd_records):
             lo, hi = np.searchsorted(lags, v - 1e-6, "left"), np.searchsorted(lags, v + 1e-6, "right")
             target = q * len(lags)
             assert lo - 0.01 * len(lags) - 1 <= target <= hi + 0.01 * len(lags) + 1
+
+
+def test_alert_with_nan_price_prints_nan(spark):
+    text = json.dumps(with_(pct_change=-2.25, price=float("nan")))
+    r = ingest.anomaly_alerts(batch(spark, [text])).first()
+    assert r.message == "ANOMALY DETECTED: AAPL moved -2.25% to $nan"
+
+
+def test_iso_text_leaves_out_a_zero_fraction(spark):
+    from tickflow.functions.timefmt import iso_text
+    stamps = [datetime(2026, 3, 2, 9, 30, tzinfo=timezone.utc),
+              datetime(2026, 3, 2, 9, 30, 1, 5, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in stamps], "t timestamp")
+    assert [r.s for r in df.select(iso_text(F.col("t")).alias("s")).collect()] == [t.isoformat() for t in stamps]
