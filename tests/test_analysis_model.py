@@ -85,3 +85,22 @@ def test_as_of_analysis_uses_only_earlier_ticks(spark, odd):
         if len(frame) >= 2:
             s = model.score(model.indicators(frame)[-1])
             assert (r.score, (r.short_term, r.long_term, r.confidence)) == (s, model.labels(s))
+
+
+def test_crossover_labels_both_modes(spark, odd, series):
+    from tickflow.plans import analysis as jobs
+    for job, corrected in ((jobs.macd_crossovers, False), (jobs.macd_crossovers_corrected, True)):
+        got = {}
+        for r in job(spark, odd).collect():
+            ts = pd.Timestamp(r.timestamp)
+            got[(r.symbol, ts.tz_localize("UTC") if ts.tzinfo is None else ts)] = r.crossover
+        for sym, (cents, stamps) in series.items():
+            for i, (r, ts) in enumerate(zip(model.indicators(cents[-100:]), stamps[-100:])):
+                if i == 0:
+                    want = None
+                else:
+                    m, s, pm = r["macd"], r["signal"], r["prev_macd"]
+                    ps = r["prev_signal"] if corrected else 0
+                    want = ("BULLISH_CROSS" if m > s and pm <= ps else "BEARISH_CROSS" if m < s and pm >= ps
+                            else "ABOVE" if m > s else "BELOW")
+                assert got[(sym, pd.Timestamp(ts))] == want, (sym, i)
