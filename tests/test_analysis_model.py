@@ -104,3 +104,39 @@ def test_crossover_labels_both_modes(spark, odd, series):
                     want = ("BULLISH_CROSS" if m > s and pm <= ps else "BEARISH_CROSS" if m < s and pm >= ps
                             else "ABOVE" if m > s else "BELOW")
                 assert got[(sym, pd.Timestamp(ts))] == want, (sym, i)
+
+
+def reasons(r):
+    p, out = r["price"], []
+    out.append("RSI_OVERSOLD" if r["rsi"] < 30 else "RSI_OVERBOUGHT" if r["rsi"] > 70 else "RSI_NEUTRAL")
+    if p > r["ma7"] > r["ma20"]:
+        out.append("SHORT_TREND_UP")
+    elif p < r["ma7"] < r["ma20"]:
+        out.append("SHORT_TREND_DOWN")
+    if r["ma7"] > r["ma50"]:
+        out.append("LONG_TREND_UP")
+    elif r["ma7"] < r["ma50"]:
+        out.append("LONG_TREND_DOWN")
+    m, s, pm = r["macd"], r["signal"], r["prev_macd"]
+    out.append("MACD_CROSS_UP" if m > s and pm <= 0 else "MACD_CROSS_DOWN" if m < s and pm >= 0
+               else "MACD_ABOVE" if m > s else "MACD_BELOW")
+    if p <= r["bb_lower"]:
+        out.append("AT_LOWER_BAND")
+    elif p >= r["bb_upper"]:
+        out.append("AT_UPPER_BAND")
+    return out
+
+
+def test_reason_codes_in_rule_order(spark, odd, series):
+    from tickflow.plans import analysis as jobs
+    got = {}
+    for r in jobs.signal_reasons(spark, odd).collect():
+        ts = pd.Timestamp(r.timestamp)
+        got[(r.symbol, ts.tz_localize("UTC") if ts.tzinfo is None else ts)] = list(r.reasons)
+    expected = 0
+    for sym, (cents, stamps) in series.items():
+        for i, (r, ts) in enumerate(zip(model.indicators(cents[-100:]), stamps[-100:])):
+            if i:
+                assert got[(sym, pd.Timestamp(ts))] == reasons(r), (sym, i)
+                expected += 1
+    assert expected == len(got)
