@@ -140,3 +140,18 @@ def test_reason_codes_in_rule_order(spark, odd, series):
                 assert got[(sym, pd.Timestamp(ts))] == reasons(r), (sym, i)
                 expected += 1
     assert expected == len(got)
+
+
+def test_corrected_scores_on_every_frame_tick(spark, odd, series):
+    from tickflow.plans import analysis as jobs
+    got = {}
+    for r in jobs.signal_score_corrected(spark, odd).collect():
+        ts = pd.Timestamp(r.timestamp)
+        got[(r.symbol, ts.tz_localize("UTC") if ts.tzinfo is None else ts)] = r.score
+    n = 0
+    for sym, (cents, stamps) in series.items():
+        for i, (r, ts) in enumerate(zip(model.indicators(cents[-100:]), stamps[-100:])):
+            if i:
+                assert got[(sym, pd.Timestamp(ts))] == model.score(r, corrected=True), (sym, i)
+                n += 1
+    assert n == len(got)
