@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,32 +45,52 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (it must
     be on storage every executor can reach). Only a local-mode session without
     that setting gets a fresh folder of its own under the system temp folder.
+    The folder is set once per session: Spark adds a new subfolder each time it
+    is set, so setting it again would make the path grow.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(for example on HDFS or an object store) before running tickflow jobs")
-        root = tempfile.mkdtemp(prefix="tickflow-checkpoints-")
-    sc.setCheckpointDir(root)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder "
+                    "(for example on HDFS or an object store) before running tickflow jobs")
+            root = tempfile.mkdtemp(prefix="tickflow-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+_folders: dict[str, list[str]] = {}
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of a job, below the checkpoint root."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    """A new, unique path for one run of a job, below the checkpoint root.
+
+    Writers create the folder. ``remove_job_folders`` deletes it.
+    """
+    path = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    _folders.setdefault(spark.sparkContext.applicationId, []).append(path)
     return path
 
 
+def remove_job_folders(spark: SparkSession) -> int:
+    """Delete every folder that ``job_folder`` named in this application.
+
+    Results are lazy and read their intermediate tables, so call this once the
+    results have been written or collected. Returns the number of folders.
+    """
+    paths = _folders.pop(spark.sparkContext.applicationId, [])
+    conf = spark._jsc.hadoopConfiguration()
+    removed = 0
+    for name in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
+
+
 def materialized(df, name: str = "stage"):
     """Cut the lineage of a DataFrame that several later branches read.
 
@@ -79,7 +98,6 @@ def materialized(df, name: str = "stage"):
     checkpoint root (shared, reliable storage: a lost executor does not force
     recomputing the upstream shuffles) and every branch reads that table.
     """
-    spark = df.sparkSession
-    path = f"{job_folder(spark, name)}/data"
+    path = f"{job_folder(df.sparkSession, name)}/data"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
