@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from tickflow.llm.common import texts
 from tickflow.session import job_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk. Each partition has a store of its own, so none reserves space it doesn't use,
+# and a micro-batch uploads its changes only.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normalised(text):
@@ -42,15 +48,17 @@ def start_state(stream: DataFrame, sink: str, checkpoint: str, trigger: dict):
     same states again, which readers reduce away.
     """
     spark = stream.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         state = stream.groupBy("text_sha256", "second").agg(
             F.min(F.struct("doc_id", "locator")).alias("first"), F.count(F.lit(1)).alias("copies"))
         return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(sink)).trigger(**trigger).start())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def latest_state(spark: SparkSession, sink: str) -> DataFrame:
