@@ -25,7 +25,7 @@ from tickflow.llm.common import texts
 from tickflow.llm.vocabulary import special_strings
 from tickflow.session import job_folder
 
-BLOCK_SCHEMA = "block long, docs array<long>, sizes array<int>, places binary, slots binary, words array<array<string>>"
+BLOCK_SCHEMA = "block long, docs array<long>, sizes array<int>, places binary, slots binary, words array<binary>"
 RESULT_SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
 # Characters of text in a block, at least, unless its partition ends.
 BLOCK_CHARS = 16_000_000
@@ -53,6 +53,14 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
+class Numbers(dict):
+    """Numbers new keys from 0 on."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Whole numbers under 2**32, compressed by byte plane: small ones leave the high planes empty."""
     return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
@@ -65,10 +73,14 @@ def unpacked(data: bytes) -> np.ndarray:
 
 def split_blocks(slots: int, block_chars: int):
     """Documents to blocks. ``places`` number a block's distinct words by first
-    appearance; ``words`` lists them by slot, the word's CRC modulo ``slots``."""
+    appearance; ``words`` lists them by slot, the word's CRC modulo ``slots``, a line
+    each, compressed."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        pack = zstandard.ZstdCompressor(level=3).compress
         made = TaskContext.get().partitionId() << 32
-        seen: dict[str, int] = {}
+        seen = Numbers()
         docs, sizes, places, chars = [], [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -79,14 +91,14 @@ def split_blocks(slots: int, block_chars: int):
             columns = {"block": pa.array([made]), "docs": pa.array([docs], pa.list_(pa.int64())),
                        "sizes": pa.array([sizes], pa.list_(pa.int32())),
                        "places": pa.array([packed(np.concatenate(places))]), "slots": pa.array([packed(slot)]),
-                       "words": pa.array([listed], pa.list_(pa.list_(pa.string())))}
+                       "words": pa.array([[pack("\n".join(some).encode()) if some else b"" for some in listed]], pa.list_(pa.binary()))}
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 words = words_of(text)
-                places.append(np.array([seen.setdefault(w, len(seen)) for w in words], np.uint32))
+                places.append(np.array(list(map(seen.__getitem__, words)), np.uint32))
                 docs.append(doc)
                 sizes.append(len(words))
                 chars += len(text)
@@ -107,10 +119,14 @@ def encode_words(tokenizer: str):
     A word is encoded when its slot first shows it, and remembered till the slot ends.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
         model, known, current = loaded(tokenizer), {}, None
         for batch in batches:
             ids, counts = [], []
             for slot, words in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                words = unpack(words).decode().split("\n") if words else []
                 if slot != current:
                     known, current = {}, slot
                 new = [w for w in words if w not in known]
@@ -146,8 +162,8 @@ def join_back(tokenizer: str):
             own = own[tokens[own] > 0]
             start += size
             words = own.tolist()
-            rows.append((doc, int(tokens[own].sum()), " ".join([numbers[w] for w in words]),
-                         " ".join([decoded[w] for w in words])))
+            rows.append((doc, int(tokens[own].sum()), " ".join(map(numbers.__getitem__, words)),
+                         " ".join(map(decoded.__getitem__, words))))
         columns = zip(("doc_id", "n_tokens", "ids", "decoded"), zip(*rows),
                       (pa.int64(), pa.int64(), pa.string(), pa.string()))
         return pa.table({name: pa.array(values, kind) for name, values, kind in columns})
@@ -164,10 +180,14 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, slots: int = 256, block_c
     decoded. Null and empty texts have no ids and decode to ''; repeated rows give
     a row each; an empty table gives no rows.
     """
-    path = f"{job_folder(docs.sparkSession, 'word-table')}/blocks"
-    texts(docs).mapInArrow(split_blocks(slots, block_chars), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
-    blocks = docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(path)
-    words = (blocks.select("block", F.posexplode("words").alias("slot", "words")).where(F.size("words") > 0)
+    spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "word-table")
+    # Stored by block, so that the places, the bulk of the data, aren't shuffled for the last join.
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    (texts(docs).mapInArrow(split_blocks(slots, block_chars), BLOCK_SCHEMA).write.option("compression", "zstd")
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", f"{folder}/blocks")
+     .saveAsTable(name))
+    blocks = spark.table(name)
+    words = (blocks.select("block", F.posexplode("words").alias("slot", "words"))
              .select("slot", "block", "words").repartition("slot").sortWithinPartitions("slot"))
     encoded = words.mapInArrow(encode_words(tokenizer), "block long, slot int, counts binary, ids binary")
     return (blocks.select("block", "docs", "sizes", "places", "slots").groupBy("block")
