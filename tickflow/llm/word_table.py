@@ -156,7 +156,13 @@ def join_back(tokenizer: str):
         for word, start, end in zip(order.tolist(), (ends - counts).tolist(), ends.tolist()):
             numbers[word] = " ".join([str(i) for i in ids[start:end]])
             decoded[word] = " ".join([piece[i] for i in ids[start:end]])
-        places, start, rows = unpacked(block["places"]), 0, []
+        places, start, rows, done = unpacked(block["places"]), 0, [], []
+
+        def finished() -> pa.Table:
+            columns = zip(("doc_id", "n_tokens", "ids", "decoded"), zip(*rows),
+                          (pa.int64(), pa.int64(), pa.string(), pa.string()))
+            return pa.table({name: pa.array(values, kind) for name, values, kind in columns})
+
         for doc, size in zip(block["docs"], block["sizes"]):
             own = places[start:start + size]
             own = own[tokens[own] > 0]
@@ -164,9 +170,10 @@ def join_back(tokenizer: str):
             words = own.tolist()
             rows.append((doc, int(tokens[own].sum()), " ".join(map(numbers.__getitem__, words)),
                          " ".join(map(decoded.__getitem__, words))))
-        columns = zip(("doc_id", "n_tokens", "ids", "decoded"), zip(*rows),
-                      (pa.int64(), pa.int64(), pa.string(), pa.string()))
-        return pa.table({name: pa.array(values, kind) for name, values, kind in columns})
+            if len(rows) == 500:
+                done.append(finished())
+                rows.clear()
+        return pa.concat_tables(done + [finished()] if rows else done)
 
     return join
 
