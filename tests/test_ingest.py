@@ -16,8 +16,8 @@ from tickflow.sources import tables
 ARRIVAL = datetime(2026, 7, 28, 11, 5, tzinfo=timezone.utc)
 
 # A made-up tick message in the producer's shape, for the tests only.
-BASE = {"symbol": "AAPL", "name": "Apple Inc", "price": 227.50, "price_change": 227.50 * 0.05 / 100,
-        "pct_change": 0.05, "volume": 10000, "timestamp": "2026-07-28T10:00:00+00:00",
+BASE = {"symbol": "ZORB", "name": "Zorb Works", "price": 48.25, "price_change": 0.12,
+        "pct_change": 0.25, "volume": 7300, "timestamp": "2026-07-28T10:40:12+00:00",
         "date": "2026-07-28", "hour": "10", "source": "simulator"}
 
 
@@ -50,10 +50,9 @@ def with_(**kw):
 
 @pytest.mark.parametrize("payloads,expected", [
     ([BASE], (1, 1, 1, 0, 0)),
-    ([with_(symbol="TSLA", price=352.00, pct_change=1.5)], (1, 1, 1, 1, 0)),
-    ([with_(symbol="MSFT", price=415.80, pct_change=0.3)], (1, 1, 1, 0, 0)),
-    ([with_(symbol=s, pct_change=p) for s, p in
-      zip(["AAPL", "GOOGL", "MSFT", "AMZN", "TSLA"], [0.03, 0.05, 0.1, 0.15, 0.2])], (5, 5, 5, 0, 0)),
+    ([with_(symbol="QUILL", price=9.75, pct_change=2.75)], (1, 1, 1, 1, 0)),
+    ([with_(symbol="MOSS", pct_change=0.9999)], (1, 1, 1, 0, 0)),
+    ([with_(symbol=s, pct_change=p) for s, p in zip(["ZORB", "QUILL", "MOSS"], [-0.4, 3.5, 0.0])], (3, 3, 3, 1, 0)),
     ([with_(pct_change=1.0)], (1, 1, 1, 0, 0)),
     ([with_(pct_change=-1.5)], (1, 1, 1, 1, 0)),
     ([BASE, BASE], (2, 2, 2, 0, 0)),
@@ -90,12 +89,12 @@ def test_nan_is_a_number_but_never_an_anomaly(spark):
 
 def test_archive_key_uses_arrival_hour(spark):
     r = ingest.archive_raw(batch(spark, [BASE])).first()
-    assert r.archive_key == "year=2026/month=07/day=28/hour=11/AAPL_2026-07-28T10-00-00-00-00.json"
+    assert r.archive_key == "year=2026/month=07/day=28/hour=11/ZORB_2026-07-28T10-40-12-00-00.json"
     assert json.loads(r.payload) == BASE
 
 
 def test_two_spellings_of_one_instant_are_one_key(spark):
-    later = with_(timestamp="2026-07-28T11:00:00+01:00", price=228.0)
+    later = with_(timestamp="2026-07-28T11:40:12+01:00", price=228.0)
     store = ingest.upsert_ticks(batch(spark, [BASE, later])).collect()
     assert len(store) == 1 and float(store[0].price) == 228.0
 
@@ -231,7 +230,7 @@ def test_lag_quantiles_within_rank_error(spark, odd, odd_records):
 def test_alert_with_nan_price_prints_nan(spark):
     text = json.dumps(with_(pct_change=-2.25, price=float("nan")))
     r = ingest.anomaly_alerts(batch(spark, [text])).first()
-    assert r.message == "ANOMALY DETECTED: AAPL moved -2.25% to $nan"
+    assert r.message == "ANOMALY DETECTED: ZORB moved -2.25% to $nan"
 
 
 def test_iso_text_leaves_out_a_zero_fraction(spark):
@@ -240,3 +239,27 @@ def test_iso_text_leaves_out_a_zero_fraction(spark):
               datetime(2026, 3, 2, 9, 30, 1, 5, tzinfo=timezone.utc)]
     df = spark.createDataFrame([(t,) for t in stamps], "t timestamp")
     assert [r.s for r in df.select(iso_text(F.col("t")).alias("s")).collect()] == [t.isoformat() for t in stamps]
+
+
+# Deliberately damaged messages, made up for the test.
+DAMAGED = ['{"a":1}}', '{"a":1}]', '{"a":1},', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x', '{"a":1', '{"a":1,}',
+           '1,"value":2', '1],[2', '1},{"value":2', '{"a":[1,2]]}', '[1]]', '"a""b"', '', ' ', '{}}', '{"a":"}"}', '{"a":1,"a":2}',
+           ' {"a":{"b":[]}}\n', '[1,2]', '42', 'null', '"text"', 'NaN', "{'a':1}", '{"a":01}', '{"a":1}\n\t ', '{"a":"\\""}']
+
+
+def test_only_whole_json_values_are_accepted(spark):
+    got = {r.position: (r.payload, r.decode_error) for r in ingest.decode_ticks(batch(spark, DAMAGED)).collect()}
+    for i, text in enumerate(DAMAGED):
+        assert got[i] == model.decode(b64(text))[:2], text
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    text = json.dumps(BASE)[:-1] + ', "volume": 11, "volume": 12}'
+    assert ingest.normalize_ticks(batch(spark, [text])).first().volume == 12
+
+
+def test_text_that_only_nearly_has_the_right_form_is_refused(spark):
+    assert ingest.decode_ticks(batch(spark, [b64("{}") + "\n"], raw=True)).first().decode_error == "base64"
+    nearly = [with_(timestamp=BASE["timestamp"] + "\n"), with_(price="+1.5 "), with_(price="1.5\n"), with_(volume="12\n")]
+    assert ingest.normalize_ticks(batch(spark, nearly)).count() == 0
+    assert ingest.normalize_ticks(batch(spark, [with_(price="1.5e1")])).first().price == 15

@@ -42,3 +42,15 @@ def test_numpy_style_rnd(spark):
     xs = [0.00005, 0.00015, 1.23455, -0.00004, 3.14159265]
     got = spark.createDataFrame([(x,) for x in xs], "x double").select(rnd("x", 4).alias("r")).collect()
     assert [r.r for r in got] == [float(np.round(x, 4)) + 0.0 for x in xs]
+
+
+def test_large_values_round_like_python(spark):
+    import random
+
+    from tickflow.functions.numeric import fixed_text, round_like_python
+    random.seed(5)
+    values = [1000000000000.126, 1000000000000.125, -1000000000000.375, 9.5e12 + 0.625, 4503599627370495.5, 1e15 + 0.125,
+              1e16, *(random.choice([-1, 1]) * random.uniform(1e12, 1e15) for _ in range(300))]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", round_like_python("x", 2).alias("r"), fixed_text("x", 2, signed=True).alias("t")).collect():
+        assert r.r == round(r.x, 2) and r.t == format(r.x, "+.2f"), r.x

@@ -103,18 +103,14 @@ def test_message_bodies_match_python(spark, odd, wire_pd):
         assert got[(sym, t)] == want
 
 
-def test_published_files_keep_each_key_together_and_in_order(spark, odd, tmp_path):
-    from pyspark.sql import functions as F
+def test_published_files_keep_each_key_in_time_order(spark, odd, tmp_path):
     target = str(tmp_path / "messages")
     msgs = quotes.messages(tables.wire_quotes(spark, odd), tables.instruments(spark, odd))
     quotes.publish(msgs, target, "json", partitions=4)
-    back = (spark.read.schema("key string, quote_time timestamp, value string").json(target)
-            .withColumn("file", F.input_file_name()))
-    assert back.count() == msgs.count()
-    files_per_key = back.groupBy("key").agg(F.countDistinct("file").alias("n")).where("n > 1").count()
-    assert files_per_key == 0
+    files = sorted((tmp_path / "messages").glob("part-*"))
+    rows = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert len(files) > 1 and len(rows) == msgs.count()
     seen = {}
-    for r in back.collect():  # rows of a JSON file are read back in file order
-        prev = seen.get((r.file, r.key))
-        assert prev is None or prev <= r.quote_time
-        seen[(r.file, r.key)] = r.quote_time
+    for r in rows:  # file after file, as a reader follows a key
+        assert seen.get(r["key"], r["quote_time"]) <= r["quote_time"]
+        seen[r["key"]] = r["quote_time"]

@@ -9,15 +9,15 @@ from tickflow.sources import replay, tables
 from tickflow.streaming import feed, latest, reports
 
 
-def two_runs(spark, df, order, start, files=2):
+def two_runs(spark, df, order, start, files=2, files_per_batch=None):
     """Land the first half of the feed, run, stop; land the rest, restart from
     the checkpoint and run to the end."""
     folder = job_folder(spark, "restart-test")
     cut = df.approxQuantile(order[0], [0.5], 0.0)[0]
     halves = [df.where(df[order[0]] <= cut), df.where(df[order[0]] > cut)]
     for half in halves:
-        replay.stage_in_order(half, order, files, folder)
-        q = start(replay.feed_stream(spark, folder, df.schema), folder, {"availableNow": True})
+        replay.land(half, folder, files)
+        q = start(replay.feed_stream(spark, folder, df.schema, files_per_batch), folder, {"availableNow": True})
         q.awaitTermination()
     return folder
 
@@ -26,7 +26,8 @@ def test_totals_continue_after_restart(spark, odd):
     wire, inst = tables.wire_quotes(spark, odd), tables.instruments(spark, odd)
     moved = feed.anomalous_quotes(quotes.tick_changes(wire, inst))
     folder = two_runs(spark, wire, ["attempt_id"],
-                      lambda s, f, t: feed.start_totals(s, moved, f"{f}/totals", f"{f}/_cp", t))
+                      lambda s, f, t: feed.start_totals(s, moved, f"{f}/totals", f"{f}/_cp", t),
+                      files_per_batch=1)
     history = spark.read.parquet(f"{folder}/totals").select("epoch", "run").distinct().collect()
     assert len({r.run for r in history}) == 2 and len(history) >= 4
     got = reports.latest_snapshot(spark, f"{folder}/totals").first()
@@ -40,7 +41,7 @@ def test_tick_change_state_survives_restart(spark, odd):
                       lambda s, f, t: feed.start_changes(s, inst, f"{f}/changes", f"{f}/_cp", t))
     got = spark.read.parquet(f"{folder}/changes")
     one_run_folder = job_folder(spark, "restart-test-single")
-    replay.stage_in_order(wire, ["attempt_id"], 3, one_run_folder)
+    replay.land(wire, one_run_folder, 3)
     feed.start_changes(replay.feed_stream(spark, one_run_folder, wire.schema), inst,
                        f"{one_run_folder}/changes", f"{one_run_folder}/_cp").awaitTermination()
     want = spark.read.parquet(f"{one_run_folder}/changes")

@@ -15,18 +15,18 @@ def same_rows(a, b):
 
 
 def test_stream_ingest_equals_batch_summary(spark, odd):
-    assert same_rows(streams.stream_ingest(spark, odd, files=3),
+    assert same_rows(streams.stream_ingest(spark, odd, batches=3),
                      ingest.ingest_summary(tables.delivery_records(spark, odd)))
 
 
 def test_restart_mid_batch_loses_and_repeats_nothing(spark, odd):
-    store = streams.ingest_restart_recovery(spark, odd, files=4, stop_in_epoch=1)
+    store = streams.ingest_restart_recovery(spark, odd, batches=4, stop_in_epoch=1)
     assert same_rows(store, ingest.upsert_ticks(tables.delivery_records(spark, odd)))
 
 
 def test_every_sink_after_a_restart_equals_the_batch_jobs(spark, odd):
     records = tables.delivery_records(spark, odd)
-    sinks = streams.run_consumer(spark, records, files=4, stop_in_epoch=2)
+    sinks = streams.run_consumer(spark, records, batches=4, stop_in_epoch=2)
     assert same_rows(ingest_job.read_summaries(spark, sinks), ingest.ingest_summary(records))
     assert same_rows(ingest_job.read_store(spark, sinks), ingest.upsert_ticks(records))
     assert same_rows(ingest_job.read_alerts(spark, sinks), ingest.anomaly_alerts(records))
@@ -38,17 +38,17 @@ def test_every_sink_after_a_restart_equals_the_batch_jobs(spark, odd):
 
 
 def test_stream_alerts_equal_batch_alerts(spark, odd):
-    assert same_rows(streams.stream_anomaly_alerts(spark, odd, files=3),
+    assert same_rows(streams.stream_anomaly_alerts(spark, odd, batches=3),
                      ingest.anomaly_alerts(tables.delivery_records(spark, odd)))
 
 
 def test_stream_latest_price(spark, odd):
-    assert same_rows(streams.stream_latest_price(spark, odd, files=3),
+    assert same_rows(streams.stream_latest_price(spark, odd, batches=3),
                      serving.latest_ticks(tables.stored_ticks(spark, odd)))
 
 
 def test_stream_totals_reach_producer_totals(spark, odd):
-    got = streams.stream_feed_totals(spark, odd, files=2, every="1 second")
+    got = streams.stream_feed_totals(spark, odd, batches=2, every="1 second")
     want = quotes.producer_totals(tables.wire_quotes(spark, odd), tables.instruments(spark, odd))
     assert same_rows(got, want)
 
@@ -69,5 +69,36 @@ def test_stream_tick_changes_follow_attempt_order(spark, odd):
         else:
             want[aid] = (None, None, None)
     got = {r.attempt_id: (r.prev_price, r.price_change, r.pct_change)
-           for r in streams.stream_tick_changes(spark, odd, files=3).collect()}
+           for r in streams.stream_tick_changes(spark, odd, batches=3).collect()}
     assert got == want
+
+
+def test_lagging_shards_and_late_copies_lose_nothing(spark, odd):
+    """Half of the shards arrive 12 hours behind, and records come again a day later."""
+    from pyspark.sql import functions as F
+
+    from tickflow.session import job_folder
+    from tickflow.sources import replay
+
+    records = tables.delivery_records(spark, odd)
+    behind = F.crc32("shard_id") % 2 == 0
+    moved = records.withColumn("arrival_time", F.when(behind, F.col("arrival_time") - F.expr("interval 12 hours"))
+                               .otherwise(F.col("arrival_time")))
+    folder = job_folder(spark, "lagging")
+    sinks = ingest_job.IngestSinks(f"{folder}/out")
+    for part in (moved.where(~behind), moved.where(behind), moved.where(F.crc32("sequence_number") % 10 == 0)):
+        replay.land(part, folder)
+        ingest_job.start(replay.feed_stream(spark, folder, moved.schema), sinks).awaitTermination()
+    assert same_rows(ingest_job.read_summaries(spark, sinks), ingest.ingest_summary(moved))
+    assert same_rows(ingest_job.read_store(spark, sinks), ingest.upsert_ticks(moved))
+    assert same_rows(ingest_job.read_alerts(spark, sinks), ingest.anomaly_alerts(moved))
+    assert same_rows(ingest_job.read_dead_letters(spark, sinks), ingest.rejected_records(moved))
+    assert ingest_job.read_archive(spark, sinks).count() == ingest.archive_raw(moved).count()
+
+
+def test_a_feed_without_alerts_or_ticks_gives_empty_tables(spark, odd):
+    records = tables.delivery_records(spark, odd).limit(3).selectExpr("* EXCEPT (data)", "'e30=' AS data")  # {}
+    sinks = streams.run_consumer(spark, records.select(tables.delivery_records(spark, odd).columns), batches=1)
+    assert ingest_job.read_alerts(spark, sinks).count() == 0
+    assert ingest_job.read_store(spark, sinks).columns == ingest.upsert_ticks(records).columns
+    assert ingest_job.read_store(spark, sinks).count() == 0

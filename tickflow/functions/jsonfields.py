@@ -19,10 +19,29 @@ NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# The text of one JSON number.
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
 def parse_json(text: Column) -> Column:
     return F.from_json(text, "variant", JSON_OPTIONS)
 
 
+def parse_one_value(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value, else NULL.
+
+    Spark's parser stops after the first complete value and ignores what follows.
+    Inside brackets only a comma or a closing bracket may follow a value, inside
+    braces only a comma or a closing brace, and what comes after a comma differs
+    too; so text that parses in both holds nothing after its first value.  An
+    object's repeated key keeps its last value where the session allows repeated
+    keys (see ``tickflow.session``).
+    """
+    in_array = parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant"))
+
+
 def value_type(v: Column) -> Column:
     """Type name of a VARIANT value: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
     BOOLEAN, VOID (JSON null), OBJECT<...>, ARRAY<...>."""
@@ -78,9 +97,9 @@ class Field:
 
     def decimal(self, dtype: str = "decimal(38,18)") -> Column:
         """The value as an exact decimal, from a JSON number or from a string
-        holding a finite number; NULL otherwise."""
+        holding one; NULL otherwise."""
         from_number = F.try_variant_get(self.value, "$", dtype)
-        from_text = self._text.try_cast(dtype)
+        from_text = F.when(self._text.rlike(NUMBER_PATTERN), self._text.try_cast(dtype))
         return F.when(self.is_number, from_number).when(self.is_string, from_text)
 
 

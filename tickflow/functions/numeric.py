@@ -88,18 +88,36 @@ def _correctly_rounded(x: Column, digits: int) -> Column:
     return F.bround(rounded, digits).cast(f"decimal({28 + digits},{digits})")
 
 
+def _large_rounded(x: Column, digits: int) -> Column:
+    """Decimal holding x correctly rounded (ties to even), for 1e12 <= |x| < 2**52.
+
+    The whole part and the fraction of such a double are exact on their own, and
+    the fraction has at most 13 binary and so 13 decimal places.
+    """
+    size = F.abs(x)
+    whole = F.floor(size)
+    fraction = (size - whole.cast("double")).cast("decimal(14,13)")
+    value = whole.cast("decimal(17,0)") + F.bround(fraction, digits)
+    return F.when(x < 0, -value).otherwise(value).cast(f"decimal({20 + digits},{digits})")
+
+
+LARGE, WHOLE = 1e12, float(1 << 52)
+
+
 def round_like_python(x, digits: int) -> Column:
     """Python's round(x, digits) for a double column (correctly rounded, ties to even).
 
     The shortest decimal text of a double rounds the same way as its exact
     binary value unless that text is itself a tie (``...5`` one place past the
     kept digits).  Only then is the exact value compared with the tie.
-    Magnitudes of 1e12 and more are returned unchanged (their cents are exact).
+    Magnitudes of 2**52 and more have no fraction and stay as they are.
     """
     x = _col(x)
     result = _correctly_rounded(x, digits).cast("double") + F.lit(0.0)
-    special = F.isnan(x) | (F.abs(x) >= F.lit(1e12))
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(special, x).otherwise(result)
+    return (F.when(x.isNull(), F.lit(None).cast("double"))
+             .when(F.isnan(x) | (F.abs(x) >= F.lit(WHOLE)), x)
+             .when(F.abs(x) >= F.lit(LARGE), _large_rounded(x, digits).cast("double"))
+             .otherwise(result))
 
 
 def fixed_text(x, digits: int = 2, signed: bool = False) -> Column:
@@ -112,11 +130,15 @@ def fixed_text(x, digits: int = 2, signed: bool = False) -> Column:
     body = F.when(negative & ~body.startswith("-"), F.concat(F.lit("-"), body)).otherwise(body)
     if signed:
         body = F.when(negative, body).otherwise(F.concat(F.lit("+"), body))
-    big_text = F.format_string(("%+." if signed else "%.") + f"{digits}f", x)
+    huge_text = F.format_string(("%+." if signed else "%.") + f"{digits}f", x)
+    large_text = _large_rounded(x, digits).cast("string")
+    if signed:
+        large_text = F.when(x < 0, large_text).otherwise(F.concat(F.lit("+"), large_text))
     inf_text = F.when(x > 0, F.lit("+inf" if signed else "inf")).otherwise(F.lit("-inf"))
     nan_text = F.lit("+nan" if signed else "nan")
     return (F.when(x.isNull(), F.lit(None).cast("string"))
              .when(F.isnan(x), nan_text)
              .when(F.abs(x) == F.lit(float("inf")), inf_text)
-             .when(F.abs(x) >= F.lit(1e12), big_text)
+             .when(F.abs(x) >= F.lit(WHOLE), huge_text)
+             .when(F.abs(x) >= F.lit(LARGE), large_text)
              .otherwise(body))

@@ -17,3 +17,10 @@ def computed_once(df: DataFrame) -> DataFrame:
     read them as computed here, once per row.
     """
     return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key, the smallest in its other columns; copies collapse before the shuffle."""
+    others = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
+            .select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.jsonfields import Field, field_columns, is_object, parse_json, with_fields
+from tickflow.functions.jsonfields import Field, field_columns, is_object, parse_one_value, with_fields
 from tickflow.functions.numeric import fixed_text
 from tickflow.functions.timefmt import iso_text, seconds_between
 from tickflow.operators.common import computed_once
@@ -25,17 +25,10 @@ RECORD_COLUMNS = ["shard_id", "sequence_number", "batch_id", "position", "arriva
 RECORD_KEY = ["shard_id", "sequence_number"]
 
 # Standard base64: alphabet A-Z a-z 0-9 + /, length a multiple of 4, '=' only as final padding.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-# One JSON value and nothing but JSON whitespace around it.
-ONE_VALUE_PATTERN = r'(?s)^[ \t\n\r]*(\{.*\}|\[.*\]|".*"|[^ \t\n\r]+)[ \t\n\r]*$'
-# A JSON string literal, and text that may follow a closing brace or bracket
-# outside strings (a comma, another closer, whitespace or the end).  Anything
-# else after a closer is a second value or trailing text.
-STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-AFTER_CLOSER = r'[}\]][ \t\n\r]*[^ \t\n\r,}\]]'
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 # ISO-8601 instant with a UTC offset or Z.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-DIGITS_PATTERN = r"^[0-9]+$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 MESSAGE_KEYS = ("symbol", "timestamp", "name", "price", "price_change", "pct_change",
                 "volume", "date", "hour", "source")
@@ -56,12 +49,10 @@ def decode(records: DataFrame) -> DataFrame:
     text = F.when(b64_ok, F.try_to_binary(data, F.lit("base64"))).cast("string")
     utf8_ok = F.is_valid_utf8(text)
     staged = records.withColumns({"_b64": b64_ok, "payload": F.when(b64_ok & utf8_ok, text), "_utf8": utf8_ok})
-    staged = staged.withColumn("_v", parse_json(F.col("payload")))
-    outside_strings = F.regexp_replace(F.col("payload"), STRING_LITERAL, '""')
-    whole = F.col("payload").rlike(ONE_VALUE_PATTERN) & ~outside_strings.rlike(AFTER_CLOSER)
+    staged = staged.withColumn("_v", parse_one_value(F.col("payload")))
     error = (F.when(~F.col("_b64"), "base64")
               .when(~F.col("_utf8"), "utf8")
-              .when(F.col("_v").isNull() | ~whole, "json")
+              .when(F.col("_v").isNull(), "json")
               .when(~is_object(F.col("_v")), "not_object"))
     staged = staged.withColumn("decode_error", error)
     return staged.withColumn("msg", F.when(F.col("decode_error").isNull(), F.col("_v"))).drop("_b64", "_utf8", "_v")
@@ -205,8 +196,17 @@ def reject_reasons_by_hour(delivery: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("records")))
 
 
+OUTCOME_COLUMNS = ["shard_id", "sequence_number", "batch_id", "decode_error", "is_obj", "storable", "anomaly", "check_error"]
+
+
+def outcomes(cl: DataFrame) -> DataFrame:
+    """What became of each record (classified input): all that the counters need."""
+    return cl.select(*OUTCOME_COLUMNS)
+
+
 def batch_counters(cl: DataFrame) -> DataFrame:
-    """Per (shard_id, batch_id): processed, archived, stored, anomalies, errors."""
+    """Per (shard_id, batch_id): processed, archived, stored, anomalies, errors
+    (classified input, or :func:`outcomes`)."""
     c = F.col
     errors = c("decode_error").isNotNull() | c("check_error")
     return (cl.groupBy("shard_id", "batch_id").agg(
@@ -262,14 +262,22 @@ def store_writes(cl: DataFrame) -> DataFrame:
         "arrival_time", "batch_id", "position", "shard_id")
 
 
-def last_writes(writes: DataFrame) -> DataFrame:
+WRITE_ORDER = ["arrival_time", "batch_id", "position", "shard_id"]
+
+
+def merged_writes(writes: DataFrame) -> DataFrame:
     """One row per (symbol, timestamp instant): the last write by
-    (arrival_time, batch_id, position, shard_id)."""
-    order = ["arrival_time", "batch_id", "position", "shard_id"]
+    (arrival_time, batch_id, position, shard_id), with these columns, so that
+    later writes can be merged in the same way."""
     values = [c for c in TICK_COLUMNS if c not in ("symbol", "timestamp")]
-    last = F.max(F.struct(*order, *values))
+    last = F.max(F.struct(*WRITE_ORDER, *values))
     return writes.groupBy("symbol", "timestamp").agg(last.alias("_w")).select(
-        "symbol", "timestamp", *[F.col(f"_w.{c}").alias(c) for c in values])
+        "symbol", "timestamp", *[F.col(f"_w.{c}").alias(c) for c in values + WRITE_ORDER])
+
+
+def last_writes(writes: DataFrame) -> DataFrame:
+    """The merged writes in the stored tick shape."""
+    return merged_writes(writes).drop(*WRITE_ORDER)
 
 
 def upsert_ticks(delivery: DataFrame) -> DataFrame:

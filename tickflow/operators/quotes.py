@@ -84,9 +84,10 @@ def messages(wire: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def keyed_in_time_order(msgs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Messages hash-partitioned by key and sorted by time within each key,
-    the layout a keyed log needs (each key's messages in order, in one place)."""
-    parted = msgs.repartition(partitions, "key") if partitions else msgs.repartition("key")
+    """Messages ranged and sorted by key and time, the layout a keyed log needs: each
+    key's messages follow each other in order, a busy key's over several partitions."""
+    order = ("key", "quote_time")
+    parted = msgs.repartitionByRange(partitions, *order) if partitions else msgs.repartitionByRange(*order)
     return parted.sortWithinPartitions("key", "quote_time")
 
 

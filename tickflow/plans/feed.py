@@ -28,9 +28,12 @@ def calendar_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every quote as a JSON tick message keyed by symbol, in time order per key."""
+    """Every quote as a JSON tick message keyed by symbol, written in time order per key."""
     wire, inst = _inputs(spark, base_dir)
-    return quotes.keyed_in_time_order(quotes.messages(wire, inst))
+    messages = quotes.messages(wire, inst)
+    target = f"{job_folder(spark, 'published-ticks')}/messages"
+    quotes.publish(messages, target, "parquet")
+    return spark.read.schema(messages.schema).parquet(target)
 
 
 def feed_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import ingest
-from tickflow.session import use_utc
+from tickflow.session import job_folder, materialized, use_utc
 from tickflow.sources import tables
 
 
@@ -30,13 +30,13 @@ def flag_anomalies(spark: SparkSession, base_dir: str, threshold: float = 1.0) -
 
 
 def anomaly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One alert per anomalous tick."""
-    return ingest.anomaly_alerts(_records(spark, base_dir))
+    """One alert per anomalous tick, written as a table and read back."""
+    return materialized(ingest.anomaly_alerts(_records(spark, base_dir)), "anomaly-alerts")
 
 
 def rejected_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dead letters: records failing decoding, storing or the anomaly check."""
-    return ingest.rejected_records(_records(spark, base_dir))
+    """Dead letters: records failing decoding, storing or the anomaly check, written as a table."""
+    return materialized(ingest.rejected_records(_records(spark, base_dir)), "dead-letters")
 
 
 def reject_reasons_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,13 +50,31 @@ def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final content of the hourly raw archive."""
-    return ingest.archive_raw(_records(spark, base_dir))
+    """The hourly raw archive: JSON lines in a folder per year, month, day and hour.
+
+    Objects are reduced to one per name before they are written, so a batch that
+    was delivered again adds no second copy."""
+    objects = ingest.archive_raw(_records(spark, base_dir))
+    path = f"{job_folder(spark, 'raw-archive')}/archive"
+    objects.write.partitionBy("year", "month", "day", "hour").json(path)
+    return spark.read.schema(objects.schema).json(path).select(objects.columns)
+
+
+def merge_store(spark: SparkSession, records: DataFrame, store: str, previous: str | None = None) -> DataFrame:
+    """Write the tick store's next version to ``store``: the ``previous`` version, if
+    any, with the storable records merged in, last write per key.  Merging the same
+    records again changes nothing."""
+    writes = ingest.store_writes(ingest.classified(records))
+    if previous:
+        writes = writes.unionByName(spark.read.schema(writes.schema).parquet(previous))
+    merged = ingest.merged_writes(writes)
+    merged.write.parquet(store)
+    return spark.read.schema(merged.schema).parquet(store).drop(*ingest.WRITE_ORDER)
 
 
 def upsert_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tick store built from the whole feed, last write per key."""
-    return ingest.upsert_ticks(_records(spark, base_dir))
+    return merge_store(spark, _records(spark, base_dir), f"{job_folder(spark, 'tick-store')}/store")
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:

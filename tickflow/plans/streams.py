@@ -1,8 +1,8 @@
 """Streaming jobs run over a replay of the stored tables.
 
-Each job lays its input table out in stream order (see
-:mod:`tickflow.sources.replay`), runs the streaming job over it with a
-checkpoint, and returns the final state of its output table.  All folders are
+Each job lands its input table as a file stream (see :mod:`tickflow.sources.replay`),
+runs the streaming job over it with a checkpoint, and returns the final state of its
+output table.  All folders are
 new folders below the session's checkpoint root.
 """
 
@@ -19,28 +19,28 @@ from tickflow.streaming import feed as feed_streams
 from tickflow.streaming import ingest_job, latest
 from tickflow.streaming.reports import latest_snapshot
 
-ARRIVAL_ORDER = ["arrival_time", "shard_id", "sequence_number"]
-ATTEMPT_ORDER = ["attempt_id"]
-WRITE_ORDER = ["batch_id", "position"]
-REPLAY_FILES = 4
+# Micro-batches of a replay, at least.
+REPLAY_BATCHES = 4
 
 
-def _replayed(spark: SparkSession, df: DataFrame, order, job: str, files: int) -> tuple[str, DataFrame]:
+def _replayed(spark: SparkSession, df: DataFrame, job: str, batches: int) -> tuple[str, DataFrame]:
+    """A new job folder and the table as a stream of about ``batches`` micro-batches."""
     folder = job_folder(spark, job)
-    replay.stage_in_order(df, order, files, folder)
-    return folder, replay.feed_stream(spark, folder, df.schema)
+    files = batches * max(1, df.rdd.getNumPartitions() // batches)
+    replay.land(df, folder, files)
+    return folder, replay.feed_stream(spark, folder, df.schema, files // batches)
 
 
-def run_consumer(spark: SparkSession, records: DataFrame, files: int = REPLAY_FILES,
+def run_consumer(spark: SparkSession, records: DataFrame, batches: int = REPLAY_BATCHES,
                  stop_in_epoch: int | None = None) -> ingest_job.IngestSinks:
-    """Replay ``records`` in arrival order through the consumer stream and
+    """Replay ``records`` through the consumer stream, in any order, and
     return its sinks.
 
     With ``stop_in_epoch`` the consumer is stopped in the middle of that
     micro-batch (after it has written its archive and store output, before
     the rest), then restarted from its checkpoint and run to the end.
     """
-    folder, stream = _replayed(spark, records, ARRIVAL_ORDER, "stream-ingest", files)
+    folder, stream = _replayed(spark, records, "stream-ingest", batches)
     sinks = ingest_job.IngestSinks(f"{folder}/out")
     if stop_in_epoch is not None:
         def interrupted(batch: DataFrame, epoch: int, run_id: str) -> None:
@@ -54,7 +54,7 @@ def run_consumer(spark: SparkSession, records: DataFrame, files: int = REPLAY_FI
             ingest_job.start(stream, sinks, batch_writer=interrupted).awaitTermination()
         except StreamingQueryException:
             pass
-        stream = replay.feed_stream(spark, folder, records.schema)
+        stream = replay.feed_stream(spark, folder, records.schema, 1)
     ingest_job.start(stream, sinks).awaitTermination()
     return sinks
 
@@ -63,40 +63,40 @@ class _Interrupted(RuntimeError):
     """Raised inside a micro-batch to stop the consumer part-way through it."""
 
 
-def stream_ingest(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
-    """Run the consumer stream over the delivered records in arrival order and
+def stream_ingest(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Run the consumer stream over the delivered records and
     return its per-batch summary (archive, store, alerts and dead letters are
     written beside it)."""
     use_utc(spark)
-    sinks = run_consumer(spark, tables.delivery_records(spark, base_dir), files)
+    sinks = run_consumer(spark, tables.delivery_records(spark, base_dir), batches)
     return ingest_job.read_summaries(spark, sinks)
 
 
-def ingest_restart_recovery(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES,
+def ingest_restart_recovery(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES,
                             stop_in_epoch: int = 2) -> DataFrame:
     """Recovery drill: stop the consumer inside a micro-batch, restart it from
     its checkpoint, finish, and return the final tick store."""
     use_utc(spark)
-    sinks = run_consumer(spark, tables.delivery_records(spark, base_dir), files, stop_in_epoch)
+    sinks = run_consumer(spark, tables.delivery_records(spark, base_dir), batches, stop_in_epoch)
     return ingest_job.read_store(spark, sinks).select(*schemas.TICK_COLUMNS)
 
 
-def stream_anomaly_alerts(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Alerts raised continuously from the delivered record stream."""
     use_utc(spark)
     records = tables.delivery_records(spark, base_dir)
-    folder, stream = _replayed(spark, records, ARRIVAL_ORDER, "stream-alerts", files)
+    folder, stream = _replayed(spark, records, "stream-alerts", batches)
     latest.start_alerts(stream, f"{folder}/alerts", f"{folder}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/alerts")
+    return latest.read_alerts(spark, f"{folder}/alerts")
 
 
-def stream_feed_totals(spark: SparkSession, base_dir: str, files: int = 2,
+def stream_feed_totals(spark: SparkSession, base_dir: str, batches: int = 2,
                        every: str = feed_streams.REPORT_EVERY) -> DataFrame:
-    """Running send totals over the quote stream in attempt order, reported on
+    """Running send totals over the quote stream, reported on
     a processing-time trigger; returns the last report."""
     use_utc(spark)
     wire, inst = tables.wire_quotes(spark, base_dir), tables.instruments(spark, base_dir)
-    folder, stream = _replayed(spark, wire, ATTEMPT_ORDER, "stream-feed-totals", files)
+    folder, stream = _replayed(spark, wire, "stream-feed-totals", batches)
     # Written once and read by every micro-batch, instead of re-deriving the
     # change table per batch.
     moved = materialized(feed_streams.anomalous_quotes(quotes.tick_changes(wire, inst)), "moved-quotes")
@@ -109,19 +109,22 @@ def stream_feed_totals(spark: SparkSession, base_dir: str, files: int = 2,
     return latest_snapshot(spark, f"{folder}/totals")
 
 
-def stream_tick_changes(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_tick_changes(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Live tick changes with each symbol's last quote carried between batches."""
     use_utc(spark)
     wire, inst = tables.wire_quotes(spark, base_dir), tables.instruments(spark, base_dir)
-    folder, stream = _replayed(spark, wire, ATTEMPT_ORDER, "stream-tick-changes", files)
-    feed_streams.start_changes(stream, inst, f"{folder}/changes", f"{folder}/_checkpoint").awaitTermination()
+    folder = job_folder(spark, "stream-tick-changes")
+    for part in replay.ranges(wire, "attempt_id", batches):
+        replay.land(part, folder)
+        stream = replay.feed_stream(spark, folder, wire.schema)
+        feed_streams.start_changes(stream, inst, f"{folder}/changes", f"{folder}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/changes")
 
 
-def stream_latest_price(spark: SparkSession, base_dir: str, files: int = REPLAY_FILES) -> DataFrame:
+def stream_latest_price(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Latest price per symbol maintained from the store's write stream."""
     use_utc(spark)
     stored = tables.stored_ticks(spark, base_dir)
-    folder, stream = _replayed(spark, stored, WRITE_ORDER, "stream-latest-price", files)
+    folder, stream = _replayed(spark, stored, "stream-latest-price", batches)
     latest.start_latest_price(stream, f"{folder}/latest", f"{folder}/_checkpoint").awaitTermination()
     return latest_snapshot(spark, f"{folder}/latest")

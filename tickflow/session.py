@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A JSON object may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -34,9 +36,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All tick times are UTC instants; date parts and ISO text are UTC too."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """All tick times are UTC instants; date parts and ISO text are UTC too.
+
+    Also lets messages repeat a key, for sessions not made by ``build_session``."""
+    for name in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(name) != SESSION_DEFAULTS[name]:
+            spark.conf.set(name, SESSION_DEFAULTS[name])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,48 +1,38 @@
 """Replaying a stored table through a streaming job.
 
-A backfill runs the live job over history: the table is laid out as a
-sequence of Parquet files in a chosen order (arrival order for delivered
-records, attempt order for quotes, write order for the store) and read back
-with a file-stream source, one file per micro-batch.
-
-The table is range-partitioned on the order columns (Spark samples the keys,
-so ranges are balanced even when one key dominates) and each range is
-appended as its own file, in order; the stream source then takes files
-oldest first.
+A backfill runs the live job over history: the table is landed in a feed folder and
+read back with a file-stream source.  Jobs whose result doesn't depend on the order
+of arrival get the whole table at once, in files written side by side.  Jobs that
+follow an order get one range of it after another, each written by many tasks and
+worked off before the next one lands.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-
-def stage_in_order(df: DataFrame, order: Sequence[str], parts: int, folder: str) -> int:
-    """Append ``df`` to the feed in ``folder`` as ``parts`` files, each a
-    contiguous range of ``order``, in that order.  Calling it again appends
-    later data after the files already there.  Returns the number of files
-    written."""
-    ranged = (df.repartitionByRange(parts, *[F.col(c) for c in order])
-              .withColumn("_part", F.spark_partition_id())
-              .sortWithinPartitions(*order))
-    staging = f"{folder}/_ranges-{uuid.uuid4().hex[:12]}"
-    ranged.write.mode("errorifexists").partitionBy("_part").parquet(staging)
-    spark = df.sparkSession
-    staged = spark.read.schema(StructType(df.schema.fields + [StructField("_part", IntegerType())])).parquet(staging)
-    written = 0
-    for part in range(parts):
-        piece = staged.where(F.col("_part") == part).drop("_part").sortWithinPartitions(*order)
-        piece.coalesce(1).write.mode("append").parquet(f"{folder}/feed")
-        written += 1
-    return written
-
-
-def feed_stream(spark, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The staged files of :func:`stage_in_order` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder}/feed"))
+from pyspark.sql.types import StructType
+
+
+def land(df: DataFrame, folder: str, files: int | None = None) -> None:
+    """Append ``df`` to the feed in ``folder``, in ``files`` files or as many as it has partitions."""
+    (df.repartition(files) if files else df).write.mode("append").parquet(f"{folder}/feed")
+
+
+def ranges(df: DataFrame, order: str, parts: int) -> Iterator[DataFrame]:
+    """``df`` cut at quantiles of the column ``order`` into at most ``parts`` ranges, in order."""
+    shares = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(df.approxQuantile(order, shares, 0.01))) if shares else []
+    column = F.col(order)
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        yield df.where((F.lit(True) if low is None else column > low) & (F.lit(True) if high is None else column <= high))
+
+
+def feed_stream(spark, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The landed files as a stream; every new file at once, or so many per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/feed")

@@ -3,7 +3,8 @@
 Per micro-batch the delivered records are decoded once (persisted for the
 batch) and written to five sinks: the raw archive (JSON partitioned by
 arrival hour), the tick store (a log of writes), the alerts table, the
-dead-letter table and per-batch counters.  Every sink is appended under the
+dead-letter table and the outcome of each record, from which the per-batch counters
+come.  Every sink is appended under the
 micro-batch's ``epoch=N`` and the writing run's ``run=<id>`` (run ids sort by
 start time).  A batch replayed after a failure, at any point inside it, is
 written again completely by the newer run, and readers keep, per epoch, only
@@ -11,12 +12,10 @@ the newest run's rows: no record is lost or counted twice, and nothing that
 was written is ever deleted.  Readers then reduce the logs to their final
 form (last write per key, summed counters).
 
-Records re-delivered after a producer restart are identical rows; they are
-dropped by ``dropDuplicatesWithinWatermark`` on (shard_id, sequence_number).
-The watermark runs on *arrival* time, which is the stream's own order, so it
-bounds the de-duplication state without ever discarding a late *tick*: a
-tick's lateness is its own timestamp against its arrival, and the store keeps
-every tick under its own timestamp.
+Records re-delivered after a producer restart are identical rows.  They may come
+any time later and shards may lag any time behind each other, so the stream drops
+nothing and keeps no state: every sink carries the record's key or the store's, and
+readers reduce copies by it.
 """
 
 from __future__ import annotations
@@ -30,8 +29,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.operators import ingest
-
-DEDUP_DELAY = "6 hours"
+from tickflow.operators.common import one_per_key
+
+# Sinks are read with their declared columns: one that got no rows is an empty table.
+RUN_COLUMNS = ", epoch long, run string"
+OUTCOME_SCHEMA = ("shard_id string, sequence_number string, batch_id long, decode_error string, is_obj boolean, "
+                  "storable boolean, anomaly boolean, check_error boolean") + RUN_COLUMNS
+ALERT_COLUMNS = ("shard_id string, sequence_number string, arrival_time timestamp, symbol string, pct_change double, "
+                 "price double, message string")
+ALERT_SCHEMA = ALERT_COLUMNS + RUN_COLUMNS
+DEAD_LETTER_SCHEMA = ("shard_id string, sequence_number string, stage string, batch_id long, arrival_time timestamp, "
+                      "data string") + RUN_COLUMNS
+DECIMAL = "decimal(38,18)"
+STORE_SCHEMA = (f"symbol string, timestamp timestamp, name string, price {DECIMAL}, price_change {DECIMAL}, "
+                f"pct_change {DECIMAL}, volume long, date string, hour string, source string, "
+                "arrival_time timestamp, batch_id long, position int, shard_id string") + RUN_COLUMNS
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("archive_key", T.StringType()),
@@ -71,8 +83,8 @@ class IngestSinks:
         return f"{self.root}/dead_letters"
 
     @property
-    def summaries(self) -> str:
-        return f"{self.root}/summaries"
+    def outcomes(self) -> str:
+        return f"{self.root}/outcomes"
 
     @property
     def checkpoint(self) -> str:
@@ -94,7 +106,7 @@ def newest_run(df: DataFrame) -> DataFrame:
     return df.join(newest, ["epoch", "run"], "left_semi").drop("epoch", "run")
 
 
-SINK_ORDER = ("archive", "store", "alerts", "dead_letters", "summaries")
+SINK_ORDER = ("archive", "store", "alerts", "dead_letters", "outcomes")
 
 
 def write_batch(records: DataFrame, epoch_id: int, sinks: IngestSinks, run_id: str,
@@ -110,8 +122,7 @@ def write_batch(records: DataFrame, epoch_id: int, sinks: IngestSinks, run_id: s
         "alerts": lambda: _append_epoch(ingest.alerts(cl).select("*", *tags), sinks.alerts, "parquet"),
         "dead_letters": lambda: _append_epoch(ingest.rejections(cl).select("*", *tags),
                                               sinks.dead_letters, "parquet"),
-        "summaries": lambda: _append_epoch(ingest.batch_counters(cl).select("*", *tags),
-                                           sinks.summaries, "parquet"),
+        "outcomes": lambda: _append_epoch(ingest.outcomes(cl).select("*", *tags), sinks.outcomes, "parquet"),
     }
     try:
         for name in SINK_ORDER:
@@ -121,13 +132,6 @@ def write_batch(records: DataFrame, epoch_id: int, sinks: IngestSinks, run_id: s
         cl.unpersist()
 
 
-def deduplicated(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered copies of a record within the watermark delay."""
-    return (records.select(*ingest.RECORD_COLUMNS)
-            .withWatermark("arrival_time", delay)
-            .dropDuplicatesWithinWatermark(ingest.RECORD_KEY))
-
-
 def start(records: DataFrame, sinks: IngestSinks, trigger: dict | None = None,
           batch_writer=None, query_name: str | None = None):
     """Start the consumer over a stream of delivery records.
@@ -140,7 +144,7 @@ def start(records: DataFrame, sinks: IngestSinks, trigger: dict | None = None,
     else:
         def writer(df, epoch):
             batch_writer(df, epoch, run_id)
-    q = (deduplicated(records).writeStream
+    q = (records.select(*ingest.RECORD_COLUMNS).writeStream
          .foreachBatch(writer)
          .option("checkpointLocation", sinks.checkpoint))
     if query_name:
@@ -151,17 +155,14 @@ def start(records: DataFrame, sinks: IngestSinks, trigger: dict | None = None,
 # Readers of the sinks' final state -------------------------------------------------
 
 def read_summaries(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
-    """Per (shard_id, batch_id) counters; a delivery batch split over several
-    micro-batches is summed."""
-    parts = newest_run(spark.read.parquet(sinks.summaries))
-    counters = ["processed", "archived", "stored", "anomalies", "errors"]
-    return parts.groupBy("shard_id", "batch_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in counters])
+    """Per (shard_id, batch_id) counters; each record counts once."""
+    seen = newest_run(spark.read.schema(OUTCOME_SCHEMA).parquet(sinks.outcomes))
+    return ingest.batch_counters(one_per_key(seen, ingest.RECORD_KEY))
 
 
 def read_store(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
     """The tick store: last write per (symbol, timestamp)."""
-    return ingest.last_writes(newest_run(spark.read.parquet(sinks.store)))
+    return ingest.last_writes(newest_run(spark.read.schema(STORE_SCHEMA).parquet(sinks.store)))
 
 
 def read_archive(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
@@ -171,9 +172,11 @@ def read_archive(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
-    return newest_run(spark.read.parquet(sinks.alerts))
+    """One alert per anomalous record."""
+    return one_per_key(newest_run(spark.read.schema(ALERT_SCHEMA).parquet(sinks.alerts)), ingest.RECORD_KEY)
 
 
 def read_dead_letters(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
-    return newest_run(spark.read.parquet(sinks.dead_letters))
-
+    """One row per record and failed stage."""
+    letters = newest_run(spark.read.schema(DEAD_LETTER_SCHEMA).parquet(sinks.dead_letters))
+    return one_per_key(letters, [*ingest.RECORD_KEY, "stage"])

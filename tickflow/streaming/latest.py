@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import ingest
-from tickflow.streaming.ingest_job import deduplicated
+from tickflow.operators.common import one_per_key
+from tickflow.streaming.ingest_job import ALERT_COLUMNS
 from tickflow.streaming.reports import snapshot_writer
 
 
@@ -34,8 +35,13 @@ def start_latest_price(writes: DataFrame, table: str, checkpoint: str, trigger:
 
 
 def alerts_stream(records: DataFrame) -> DataFrame:
-    """Anomaly alerts raised as delivery records arrive."""
-    return ingest.alerts(ingest.classify(ingest.decode(deduplicated(records))))
+    """Anomaly alerts raised as delivery records arrive, again for a record delivered again."""
+    return ingest.alerts(ingest.classify(ingest.decode(records.select(*ingest.RECORD_COLUMNS))))
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts raised so far, one per record."""
+    return one_per_key(spark.read.schema(ALERT_COLUMNS).parquet(path), ingest.RECORD_KEY)
 
 
 def start_alerts(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
