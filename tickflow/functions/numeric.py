@@ -30,14 +30,14 @@ def floor_div(num, den) -> Column:
     """Exact floor division of two integer columns (den > 0)."""
     num, den = _col(num), _col(den)
     rem = F.pmod(num, den)
-    return ((num - rem) / den).cast("bigint")
+    return F.call_function("div", num - rem, den)
 
 
 def half_even_div(num, den) -> Column:
     """round(num / den) to an integer, ties to even, computed exactly (den > 0)."""
     num, den = _col(num), _col(den)
     rem = F.pmod(num, den)
-    q = ((num - rem) / den).cast("bigint")
+    q = F.call_function("div", num - rem, den)
     twice = rem * 2
     return (F.when(twice > den, q + 1)
              .when(twice < den, q)
@@ -50,8 +50,12 @@ def rnd(x, digits: int) -> Column:
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
-def units(price, scale: int = 2) -> Column:
-    """A decimal price as an exact integer count of 10^-scale units (cents by default)."""
+# Decimal places of a price that the rolling indicators take into account.
+PRICE_SCALE = 6
+
+
+def units(price, scale: int = PRICE_SCALE) -> Column:
+    """A decimal price as an exact integer count of 10^-scale units (millionths by default)."""
     return F.round(_col(price) * F.lit(10 ** scale), 0).cast("bigint")
 
 

@@ -2,7 +2,7 @@
 
 All frames count rows, not time, and a partial frame near the start of a
 series still yields a value.  Rolling means, RSI and Bollinger bands are
-computed from exact integer price units (cents by default), so their rounded
+computed from exact integer price units (millionths by default), so their rounded
 values never depend on floating summation order:
 
 * ``maN``  -- mean of the last N prices, rounded half-even to a cent;
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import half_even_div, rnd, units
+from tickflow.functions.numeric import PRICE_SCALE, half_even_div, rnd, units
 
 MA_PERIODS = (7, 20, 50)
 RSI_PERIOD = 14
@@ -77,27 +77,30 @@ def rolling_sums(u: Column, w: Window, first: Column | None = None) -> dict[str,
         cols[f"_s{n}"] = F.sum(u).over(frame)
         cols[f"_c{n}"] = F.count(u).over(frame)
     bb = _trailing(w, BOLLINGER_PERIOD)
-    cols["_q"] = F.sum(u * u).over(bb)
+    wide = u.cast("decimal(19,0)")
+    cols["_q"] = F.sum(wide * wide).over(bb)
     rsi_frame = _trailing(w, RSI_PERIOD)
     cols["_gain"] = F.sum(F.greatest(move, F.lit(0))).over(rsi_frame)
     cols["_loss"] = F.sum(F.greatest(-move, F.lit(0))).over(rsi_frame)
     return cols
 
 
-def with_rolling_values(raw: DataFrame, scale: int = 2) -> DataFrame:
+def with_rolling_values(raw: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     """Add ma7, ma20, ma50, rsi (and rsi_h in hundredths) and the Bollinger
     columns from the raw sums of :func:`rolling_sums`."""
-    unit = float(10 ** scale)
+    # Results are in cents, sums in finer units.
+    unit, cent = 100.0, 10 ** (scale - 2)
     n = BOLLINGER_PERIOD
     cnt = F.col(f"_c{n}").cast("decimal(38,0)")
     s = F.col(f"_s{n}").cast("decimal(38,0)")
-    gain, loss = F.col("_gain"), F.col("_loss")
+    gain, loss = F.col("_gain").cast("decimal(24,0)"), F.col("_loss").cast("decimal(24,0)")
+    cent_squared = F.lit(cent * cent).cast("decimal(18,0)")
     staged = raw.withColumns({
-        **{f"_m{k}": half_even_div(F.col(f"_s{k}"), F.col(f"_c{k}")) for k in sorted(set(MA_PERIODS) | {n})},
+        **{f"_m{k}": half_even_div(F.col(f"_s{k}"), F.col(f"_c{k}") * cent) for k in sorted(set(MA_PERIODS) | {n})},
         "rsi_h": F.when(loss == 0, F.lit(5000)).otherwise(half_even_div(gain * 10000, gain + loss)),
         "_vnum": cnt * F.col("_q").cast("decimal(38,0)") - s * s,   # n * sum(x^2) - sum(x)^2
         # sample variance = num / den; one-value windows use den 1 and report 0
-        "_vden": F.when(cnt > 1, cnt * (cnt - 1)).otherwise(F.lit(1).cast("decimal(38,0)")),
+        "_vden": F.when(cnt > 1, cnt * (cnt - 1) * cent_squared).otherwise(F.lit(1).cast("decimal(38,0)")),
     })
     staged = with_rounded_sqrt_ratio(staged, "_vnum", "_vden", "_root")
     std = F.when(F.col(f"_c{n}") <= 1, F.lit(0)).otherwise(F.col("_root")).cast("bigint")
@@ -120,7 +123,7 @@ RAW_COLUMNS = ([f"_s{n}" for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD})]
 
 
 def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str,
-                            price_units: str = "units", scale: int = 2,
+                            price_units: str = "units", scale: int = PRICE_SCALE,
                             first: Column | None = None) -> DataFrame:
     """Add ma7, ma20, ma50, rsi, bb_mid, bb_std, bb_upper, bb_lower (doubles)
     plus ``rsi_h`` (RSI in integer hundredths) to a series DataFrame."""
@@ -208,7 +211,7 @@ def with_frame_macd(frame: DataFrame, value_cols: Sequence[str], price: str = "p
     return flat.withColumn("macd_hist", rnd(F.col("macd") - F.col("signal"), 4))
 
 
-def frame_series(frame: DataFrame, scale: int = 2) -> DataFrame:
+def frame_series(frame: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     """Price columns every frame indicator starts from: exact units and a double."""
     return frame.withColumns({
         "units": units(F.col("price"), scale),

@@ -130,9 +130,9 @@ def price_history(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
 
     The requested symbols' current ticks are numbered with the skew-safe
     sequence index (no task holds a whole symbol), so a tick's recency is
-    ``count - idx``.  A request keeps the ticks with recency up to its own
-    limit (equi-join on the symbol plus a range condition); its rows are then
-    gathered and sorted into the reply.
+    ``count - idx``.  Each symbol's ticks are first cut to the most that any
+    request wants of them.  One reply is then built for each distinct symbol and
+    number of ticks, and requests pick theirs up.
     """
     requests = (tool_calls.where(F.col("tool") == "get_price_history")
                 .select("call_id", F.upper(F.col("symbol")).alias("symbol"),
@@ -145,10 +145,13 @@ def price_history(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
     ranked = indexed.join(sizes, "symbol").withColumn("_recency", F.col("_n") - F.col("idx"))
     item = F.struct(F.col("timestamp"), F.col("price").cast("double").alias("price"),
                     F.col("pct_change").cast("double").alias("pct_change"))
-    hits = (valid.alias("r").join(ranked.alias("t"),
-                                  (F.col("r.symbol") == F.col("t.symbol")) & (F.col("t._recency") <= F.col("r.limit")))
-            .groupBy(F.col("r.call_id").alias("call_id"))
-            .agg(F.sort_array(F.collect_list(item)).alias("history")))
+    asked = valid.join(sizes, "symbol").select("call_id", "symbol", F.least("limit", "_n").alias("_ticks"))
+    replies = asked.select("symbol", "_ticks").distinct()
+    most = replies.groupBy("symbol").agg(F.max("_ticks").alias("_most"))
+    recent = ranked.join(most, "symbol").where(F.col("_recency") <= F.col("_most"))
+    built = (replies.join(recent, "symbol").where(F.col("_recency") <= F.col("_ticks"))
+             .groupBy("symbol", "_ticks").agg(F.sort_array(F.collect_list(item)).alias("history")))
+    hits = asked.join(built, ["symbol", "_ticks"]).select("call_id", "history")
     out = requests.join(hits, "call_id", "left")
     ok = F.col("symbol").isNotNull() & (F.col("limit") >= 1)
     history = F.when(ok, F.coalesce(F.col("history"), F.array().cast(
