@@ -285,6 +285,17 @@ def upsert_ticks(delivery: DataFrame) -> DataFrame:
     return last_writes(store_writes(classified(delivery)))
 
 
+def ticks_of_archive(objects: DataFrame) -> DataFrame:
+    """The tick store that archived objects give: per (symbol, instant) the storable
+    object with the greatest archive name, so a later arrival hour wins."""
+    parsed = objects.select("archive_key", "payload", parse_one_value(F.col("payload")).alias("msg"))
+    values = [c for c in TICK_COLUMNS if c not in ("symbol", "timestamp")]
+    last = F.max(F.struct("archive_key", *[F.col(f"n_{c}").alias(c) for c in values])).alias("_w")
+    return (classify(parsed).where(F.col("storable"))
+            .groupBy(F.col("n_symbol").alias("symbol"), F.col("n_timestamp").alias("timestamp")).agg(last)
+            .select(*[F.col(c) if c in ("symbol", "timestamp") else F.col(f"_w.{c}").alias(c) for c in TICK_COLUMNS]))
+
+
 def duplicate_deliveries(delivery: DataFrame) -> DataFrame:
     """Message texts carried by two or more distinct records."""
     recs = distinct_records(delivery)

@@ -77,6 +77,11 @@ def upsert_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_store(spark, _records(spark, base_dir), f"{job_folder(spark, 'tick-store')}/store")
 
 
+def rebuild_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recover a lost tick store from the raw archive's files alone."""
+    return materialized(ingest.ticks_of_archive(archive_raw(spark, base_dir)), "rebuilt-store")
+
+
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages delivered under more than one sequence number."""
     return ingest.duplicate_deliveries(_records(spark, base_dir))

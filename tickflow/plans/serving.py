@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import serving
+from tickflow.operators import overview, serving
 from tickflow.session import use_utc
 from tickflow.sources import tables
 
@@ -68,3 +68,15 @@ def serve_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return serving.serve_tool_calls(tables.tool_calls(spark, base_dir), tables.stored_ticks(spark, base_dir),
                                     tables.watchlist(spark, base_dir))
+
+
+def rank_by_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The watchlist ranked by recent volatility and drawdown, riskiest first."""
+    use_utc(spark)
+    return overview.rank_by_risk(tables.stored_ticks(spark, base_dir), tables.watchlist(spark, base_dir))
+
+
+def market_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's table: price, day's move, range, volume, anomalies and signal of every watchlist symbol."""
+    return overview.market_overview(tables.stored_ticks(spark, base_dir), _universe(spark, base_dir),
+                                    tables.watchlist(spark, base_dir), tables.instruments(spark, base_dir))
