@@ -7,7 +7,7 @@ so no task ever holds a whole symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import rnd, units
@@ -85,3 +85,23 @@ def signal_changes(stored: DataFrame, mode: str = "reference", chunk_rows: int =
             .where(F.col("from_label") != F.col("short_term"))
             .select("symbol", "timestamp", "from_label", F.col("short_term").alias("to_label"),
                     F.col("price_d").alias("price"), F.col("score").cast("int").alias("score")))
+
+
+VOLUME_PERIOD = 20
+
+
+def volume_signal(stored: DataFrame, period: int = VOLUME_PERIOD) -> DataFrame:
+    """How unusual each tick's volume is: its distance from the mean volume of the up to
+    ``period`` ticks before it, in their sample deviations.
+
+    A tick without volume takes a place among the ``period`` but adds no value.  The score
+    is null without a volume or where the volumes before it don't differ.
+    """
+    chunk_rows = max(CHUNK_ROWS, 2 * period)
+    indexed = series.sequence_index(current_ticks(stored, ["volume"]), "symbol", "timestamp")
+    before = Window.partitionBy("symbol", "chunk").orderBy("idx").rowsBetween(-period, -1)
+    scored = series.chunked(indexed, chunk_rows, period).withColumns({
+        "trailing_mean": F.avg("volume").over(before), "trailing_std": F.stddev_samp("volume").over(before)})
+    spread = F.when(F.col("trailing_std") != 0, F.col("trailing_std"))
+    return real_rows(scored).select("symbol", "timestamp", "volume", "trailing_mean", "trailing_std",
+                                    ((F.col("volume") - F.col("trailing_mean")) / spread).alias("volume_score"))

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import round_like_python
+from tickflow.functions.numeric import floor_div, round_like_python
 from tickflow.functions.timefmt import calendar_parts, iso_text
 from tickflow.operators import series
 from tickflow.operators.common import computed_once
 
 DELIVERED = 200
 SOURCE = "simulator"
+HOUR_MICROS = 3_600_000_000
 
 
 def quotes(wire: DataFrame) -> DataFrame:
@@ -83,6 +84,23 @@ def messages(wire: DataFrame, instruments: DataFrame) -> DataFrame:
                     F.to_json(body, {"ignoreNullFields": "false"}).alias("value")))
 
 
+def delivered_messages(msgs: DataFrame, wire: DataFrame) -> DataFrame:
+    """The messages of quotes that some attempt delivered, however many attempts it took."""
+    sent = wire.where(F.col("send_status") == DELIVERED).select(F.col("symbol").alias("key"), "quote_time")
+    return msgs.join(sent, ["key", "quote_time"], "left_semi")
+
+
+def as_records(msgs: DataFrame) -> DataFrame:
+    """Published messages the way the consumer receives them: one shard per key, numbered by
+    time, in batches of an hour."""
+    at = F.unix_micros("quote_time")
+    data = F.translate(F.base64(F.encode("value", "UTF-8")), "\r\n", "")  # base64() breaks long lines
+    return msgs.select(
+        F.col("key").alias("shard_id"), at.cast("string").alias("sequence_number"),
+        floor_div(at, F.lit(HOUR_MICROS)).cast("long").alias("batch_id"), F.lit(0).alias("position"),
+        F.col("quote_time").alias("arrival_time"), data.alias("data"))
+
+
 def keyed_in_time_order(msgs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Messages ranged and sorted by key and time, the layout a keyed log needs: each
     key's messages follow each other in order, a busy key's over several partitions."""

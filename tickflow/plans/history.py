@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickflow.operators import history
-from tickflow.session import use_utc
+from tickflow.operators import backtest, history
+from tickflow.session import materialized, use_utc
 from tickflow.sources import tables
 
 
@@ -52,3 +53,17 @@ def signal_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 def signal_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks where a symbol's short-term label changes."""
     return history.signal_changes(_stored(spark, base_dir))
+
+
+def volume_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each tick's volume scored against its symbol's trailing volume."""
+    return history.volume_signal(_stored(spark, base_dir))
+
+
+def signal_backtest(spark: SparkSession, base_dir: str, horizon_micros: int = backtest.DAY_MICROS) -> DataFrame:
+    """Per short-term label, how often and how far prices rose or fell over the next day."""
+    timeline = history.signal_timeline(_stored(spark, base_dir))
+    label = F.when(F.col("score").isNotNull(), F.col("short_term")).alias("short_term")
+    # Read twice: by the signals and by the table of the buckets' first ticks.
+    ticks = materialized(timeline.select("symbol", "timestamp", F.col("price_d").alias("price"), label), "signals")
+    return backtest.label_returns(backtest.with_exits(ticks, horizon_micros))

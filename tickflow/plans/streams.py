@@ -9,14 +9,15 @@ new folders below the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from tickflow import schemas
-from tickflow.operators import quotes
+from tickflow.operators import quotes, serving
 from tickflow.session import job_folder, materialized, use_utc
 from tickflow.sources import replay, tables
 from tickflow.streaming import feed as feed_streams
-from tickflow.streaming import ingest_job, latest
+from tickflow.streaming import bars, ingest_job, latest
 from tickflow.streaming.reports import latest_snapshot
 
 # Micro-batches of a replay, at least.
@@ -128,3 +129,28 @@ def stream_latest_price(spark: SparkSession, base_dir: str, batches: int = REPLA
     folder, stream = _replayed(spark, stored, "stream-latest-price", batches)
     latest.start_latest_price(stream, f"{folder}/latest", f"{folder}/_checkpoint").awaitTermination()
     return latest_snapshot(spark, f"{folder}/latest")
+
+
+def stream_hourly_bars(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Hourly bars maintained from the store's write stream; late ticks and corrections amend them."""
+    use_utc(spark)
+    folder, stream = _replayed(spark, tables.stored_ticks(spark, base_dir), "stream-hourly-bars", batches)
+    bars.start_bars(stream, f"{folder}/hours", f"{folder}/_checkpoint").awaitTermination()
+    return bars.read_bars(spark, f"{folder}/hours")
+
+
+def quotes_to_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole chain: publish the quotes' messages, run the consumer stream over what was
+    published into a fresh store, and rank the watchlist from that store."""
+    use_utc(spark)
+    wire = tables.wire_quotes(spark, base_dir)
+    messages = quotes.messages(wire, tables.instruments(spark, base_dir))
+    folder = job_folder(spark, "quotes-to-ranking")
+    quotes.publish(quotes.delivered_messages(messages, wire), f"{folder}/feed", "parquet")
+    published = replay.feed_stream(spark, folder, messages.schema)
+    sinks = ingest_job.IngestSinks(f"{folder}/out")
+    ingest_job.start(quotes.as_records(published), sinks).awaitTermination()
+    # The store has one write per key by now, so that their order no longer matters.
+    store = ingest_job.read_store(spark, sinks).withColumns({"batch_id": F.lit(0), "position": F.lit(0)})
+    ranked = serving.rank_by_confidence(serving.analyse_universe(store, tables.watchlist(spark, base_dir)))
+    return ranked.select("rank", "symbol", "position", "status", "latest_price", "short_term", "long_term", "confidence")
