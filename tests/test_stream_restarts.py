@@ -24,9 +24,8 @@ def two_runs(spark, df, order, start, files=2, files_per_batch=None):
 
 def test_totals_continue_after_restart(spark, odd):
     wire, inst = tables.wire_quotes(spark, odd), tables.instruments(spark, odd)
-    moved = feed.anomalous_quotes(quotes.tick_changes(wire, inst))
     folder = two_runs(spark, wire, ["attempt_id"],
-                      lambda s, f, t: feed.start_totals(s, moved, f"{f}/totals", f"{f}/_cp", t),
+                      lambda s, f, t: feed.start_totals(s, inst, f, f"{f}/_cp", t),
                       files_per_batch=1)
     history = spark.read.parquet(f"{folder}/totals").select("epoch", "run").distinct().collect()
     assert len({r.run for r in history}) == 2 and len(history) >= 4
@@ -35,6 +34,18 @@ def test_totals_continue_after_restart(spark, odd):
     assert (got.delivered, got.failed, got.anomalies) == (want.delivered, want.failed, want.anomalies)
 
 
+def test_every_report_covers_the_quotes_seen_so_far(spark, odd):
+    """Quotes arrive newest first, so that each batch changes what the next quote moved from."""
+    wire, inst = tables.wire_quotes(spark, odd), tables.instruments(spark, odd)
+    cut = wire.approxQuantile("attempt_id", [0.6], 0.0)[0]
+    folder, late, early = job_folder(spark, "totals-test"), wire.where(wire.attempt_id > cut), wire.where(wire.attempt_id <= cut)
+    for part, seen in ((late, late), (early, wire)):
+        replay.land(part, folder, 2)
+        stream = replay.feed_stream(spark, folder, wire.schema)
+        feed.start_totals(stream, inst, folder, f"{folder}/_cp", {"availableNow": True}).awaitTermination()
+        assert reports.latest_snapshot(spark, f"{folder}/totals").collect() == quotes.producer_totals(seen, inst).collect()
+
+
 def test_tick_change_state_survives_restart(spark, odd):
     wire, inst = tables.wire_quotes(spark, odd), tables.instruments(spark, odd)
     folder = two_runs(spark, wire, ["attempt_id"],

@@ -14,7 +14,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from tickflow import schemas
 from tickflow.operators import quotes, serving
-from tickflow.session import job_folder, materialized, use_utc
+from tickflow.session import job_folder, use_utc
 from tickflow.sources import replay, tables
 from tickflow.streaming import feed as feed_streams
 from tickflow.streaming import bars, ingest_job, latest
@@ -98,11 +98,7 @@ def stream_feed_totals(spark: SparkSession, base_dir: str, batches: int = 2,
     use_utc(spark)
     wire, inst = tables.wire_quotes(spark, base_dir), tables.instruments(spark, base_dir)
     folder, stream = _replayed(spark, wire, "stream-feed-totals", batches)
-    # Written once and read by every micro-batch, instead of re-deriving the
-    # change table per batch.
-    moved = materialized(feed_streams.anomalous_quotes(quotes.tick_changes(wire, inst)), "moved-quotes")
-    q = feed_streams.start_totals(stream, moved, f"{folder}/totals", f"{folder}/_checkpoint",
-                                  {"processingTime": every})
+    q = feed_streams.start_totals(stream, inst, folder, f"{folder}/_checkpoint", {"processingTime": every})
     try:
         q.processAllAvailable()
     finally:

@@ -1,10 +1,7 @@
 """Hourly bars kept up to date from the store's write stream.
 
-Every micro-batch first adds its writes to a log partitioned by the ticks' UTC day, then
-rebuilds the bars of just those hours it touched from that log, so late ticks and
-corrections amend hours reported long ago.  Writing the same rows to the log again
-changes nothing, and a newer version of a bar replaces the older one on reading: a
-micro-batch repeated after a failure, at any point inside it, leaves the same table.
+Late ticks and corrections amend hours reported long ago (see
+:mod:`tickflow.streaming.amended`).  A write added to the log twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,32 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators.store import KEY, WRITE_ORDER, hour_start, hourly_bars
-from tickflow.streaming.ingest_job import DECIMAL, new_run_id
+from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_days
+from tickflow.streaming.ingest_job import new_run_id
 
-LOG_SCHEMA = (f"symbol string, timestamp timestamp, price {DECIMAL}, volume long, batch_id long, position int, "
-              "day date")
-BAR_COLUMNS = ("symbol string, hour_start timestamp, open double, high double, low double, close double, "
-               "ticks long, volume long, vwap double")
+BAR_SCHEMA = ("symbol string, hour_start timestamp, open double, high double, low double, close double, "
+              "ticks long, volume long, vwap double, epoch long, run string")
 BAR_KEY = ["symbol", "hour_start"]
 
 
 def log_writes(writes: DataFrame, table: str) -> None:
-    """Add writes to the log, clustered so that a day's files stay few."""
-    day = F.to_date("timestamp").alias("day")
-    (writes.select(*KEY, "price", "volume", *WRITE_ORDER, day).repartitionByRange("day", *KEY)
-     .write.mode("append").partitionBy("day").parquet(f"{table}/writes"))
+    add_to_log(writes, "timestamp", KEY, f"{table}/writes")
 
 
 def report_hours(writes: DataFrame, table: str, epoch: int, run_id: str) -> None:
-    """Rebuild the bars of every hour that ``writes`` touch, from the whole log of these hours."""
-    spark = writes.sparkSession
-    hours = writes.select("symbol", hour_start(F.col("timestamp")).alias("hour_start")).distinct()
-    # One value per calendar day: names the log's partitions to read.
-    days = [r.day for r in writes.select(F.to_date("timestamp").alias("day")).distinct().collect()]
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{table}/writes").where(F.col("day").isin(days))
-    touched = log.withColumn("hour_start", hour_start(F.col("timestamp"))).join(hours, BAR_KEY, "left_semi")
-    (hourly_bars(touched).select("*", F.lit(epoch).cast("long").alias("epoch"), F.lit(run_id).alias("run"))
-     .write.mode("append").partitionBy("epoch", "run").parquet(f"{table}/bars"))
+    """Rebuild the bars of every hour that ``writes`` touch, from all logged writes of these hours."""
+    hour = hour_start(F.col("timestamp")).alias("hour_start")
+    logged = same_days(writes, "timestamp", f"{table}/writes").select("*", hour)
+    touched = logged.join(writes.select("symbol", hour).distinct(), BAR_KEY, "left_semi")
+    add_versions(hourly_bars(touched), epoch, run_id, f"{table}/bars")
 
 
 def start_bars(writes: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -49,13 +38,10 @@ def start_bars(writes: DataFrame, table: str, checkpoint: str, trigger: dict | N
         log_writes(batch, table)
         report_hours(batch, table, epoch, run_id)
 
-    return (writes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return (writes.select(*KEY, "price", "volume", *WRITE_ORDER).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of every bar."""
-    versions = spark.read.schema(f"{BAR_COLUMNS}, epoch long, run string").parquet(f"{table}/bars")
-    values = [c for c in versions.columns if c not in (*BAR_KEY, "epoch", "run")]
-    newest = F.max(F.struct("epoch", "run", *values)).alias("_bar")
-    return versions.groupBy(*BAR_KEY).agg(newest).select(*BAR_KEY, *[f"_bar.{c}" for c in values])
+    return newest_versions(spark.read.schema(BAR_SCHEMA).parquet(f"{table}/bars"), BAR_KEY)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tickflow.functions.numeric import floor_div
 from tickflow.operators import quotes
+from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_days
+from tickflow.streaming.ingest_job import new_run_id
 from tickflow.streaming.reports import snapshot_writer
 
 REPORT_EVERY = "10 seconds"
@@ -18,35 +21,67 @@ REPORT_EVERY = "10 seconds"
 
 # Running totals --------------------------------------------------------------
 
-def anomalous_quotes(changes: DataFrame) -> DataFrame:
-    """The quotes whose change exceeds 1 percent: the only part of the change
-    table the running totals need."""
-    return (changes.where(F.abs(F.col("pct_change")) > F.lit(1.0))
-            .select("symbol", "quote_time", F.lit(True).alias("moved")))
+# A symbol's quotes are summed up per span of this length.
+SPAN_MICROS = 600_000_000
+SPAN_SCHEMA = ("symbol string, span long, delivered long, failed long, anomalies long, first_price double, "
+               "first_delivered long, last_price double, epoch long, run string")
+SPAN_KEY = ["symbol", "span"]
 
 
-def totals_stream(attempts: DataFrame, moved_quotes: DataFrame) -> DataFrame:
-    """Delivered, failed and anomalous totals over all attempts seen so far.
+def _span():
+    return floor_div(F.unix_micros("quote_time"), F.lit(SPAN_MICROS)).cast("long").alias("span")
 
-    ``moved_quotes`` is the static set of anomalous quotes (the producer's
-    changes are defined over the whole quote history; see
-    :func:`anomalous_quotes`), joined to each arriving attempt.  The aggregate
-    has no key, so its state is one row.
-    """
-    delivered = F.coalesce(F.col("send_status") == quotes.DELIVERED, F.lit(False))
-    moved = F.coalesce(F.col("moved"), F.lit(False))
-    flags = (attempts.join(moved_quotes, ["symbol", "quote_time"], "left")
-             .select(delivered.alias("delivered"), (~delivered).alias("failed"),
-                     (delivered & moved).alias("anomalous")))
-    return quotes.totals(flags)
+
+def _moved():
+    return F.coalesce(F.abs("pct_change") > 1.0, F.lit(False))
 
 
-def start_totals(attempts: DataFrame, moved_quotes: DataFrame, table: str, checkpoint: str,
+def span_sums(attempts: DataFrame) -> DataFrame:
+    """What the totals need of each symbol and span: sends, anomalies among all quotes but the
+    first, whose previous price lies in an earlier span, and the first and last price."""
+    delivered = F.coalesce(F.col("send_status") == quotes.DELIVERED, F.lit(False))
+    by_time = Window.partitionBy(*SPAN_KEY).orderBy("quote_time")
+    each = (attempts.groupBy(*SPAN_KEY, "quote_time").agg(
+        F.min_by("price", "attempt_id").alias("price"), F.count_if(delivered).alias("delivered"),
+        F.count_if(~delivered).alias("failed")).withColumn("prev_price", F.lag("price").over(by_time)))
+    return quotes.with_changes(each).groupBy(*SPAN_KEY).agg(
+        F.sum("delivered").alias("delivered"), F.sum("failed").alias("failed"),
+        F.sum(F.when(_moved(), F.col("delivered")).otherwise(0)).alias("anomalies"),
+        F.min_by("price", "quote_time").alias("first_price"), F.min_by("delivered", "quote_time").alias("first_delivered"),
+        F.max_by("price", "quote_time").alias("last_price"))
+
+
+def totals_of_spans(spans: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The totals over all spans (one row); a symbol's very first quote is compared with its opening price."""
+    before = F.lag("last_price").over(Window.partitionBy("symbol").orderBy("span"))
+    firsts = (spans.withColumn("_before", before).join(instruments.select("symbol", "open_price"), "symbol", "left")
+              .withColumn("prev_price", F.coalesce("_before", "open_price")))
+    anomalies = F.col("anomalies") + F.when(_moved(), F.col("first_delivered")).otherwise(0)
+    total = lambda column, name: F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(name)
+    return quotes.with_changes(firsts, "first_price").agg(
+        total("delivered", "delivered"), total("failed", "failed"), total(anomalies, "anomalies"))
+
+
+def start_totals(attempts: DataFrame, instruments: DataFrame, table: str, checkpoint: str,
                  trigger: dict | None = None):
-    """Re-emit the complete totals on every trigger as a new snapshot in
-    ``table`` (see :mod:`tickflow.streaming.reports`)."""
-    return (totals_stream(attempts, moved_quotes).writeStream.outputMode("complete")
-            .foreachBatch(snapshot_writer(table)).option("checkpointLocation", checkpoint)
+    """Report the delivered, failed and anomalous totals over all attempts seen so far on every
+    trigger, as a new snapshot in ``table``/totals (see :mod:`tickflow.streaming.reports`).
+
+    A quote that arrives late changes the move of the one after it, so the spans that a
+    micro-batch touches are summed up anew (see :mod:`tickflow.streaming.amended`).
+    """
+    run_id, report = new_run_id(), snapshot_writer(f"{table}/totals")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        add_to_log(batch, "quote_time", ["symbol", "quote_time"], f"{table}/attempts")
+        logged = same_days(batch, "quote_time", f"{table}/attempts").select("*", _span())
+        touched = logged.join(batch.select("symbol", _span()).distinct(), SPAN_KEY, "left_semi")
+        add_versions(span_sums(touched.distinct()), epoch, run_id, f"{table}/spans")
+        spans = batch.sparkSession.read.schema(SPAN_SCHEMA).parquet(f"{table}/spans")
+        report(totals_of_spans(newest_versions(spans, SPAN_KEY), instruments), epoch)
+
+    return (attempts.select("attempt_id", "symbol", "quote_time", "price", "send_status").writeStream
+            .foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": REPORT_EVERY})).start())
 
 
