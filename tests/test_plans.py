@@ -23,6 +23,19 @@ def test_analysis_has_no_python_and_two_bounded_exchanges(spark, sf001):
     assert "partial_max" in p and "WindowGroupLimit" in p
 
 
+def test_only_recent_hours_are_reduced(spark, odd):
+    """Every symbol keeps at least its newest n instants, and busy ones little more."""
+    stored = tables.stored_ticks(spark, odd)
+    since = {r.symbol: r.since for r in store.newest_since(stored, 20).collect()}
+    instants = {}
+    for r in stored.select("symbol", "timestamp").distinct().collect():
+        instants.setdefault(r.symbol, []).append(r.timestamp)
+    assert since and all(sum(t >= at for t in instants[s]) >= 20 for s, at in since.items())
+    busiest = max(instants, key=lambda s: len(instants[s]))
+    assert sum(t >= since[busiest] for t in instants[busiest]) < len(instants[busiest]) / 4
+    assert "BroadcastHashJoin" in plan(store.recent_ticks(stored))
+
+
 def test_as_of_filter_reaches_the_scan(spark, sf001):
     p = plan(analysis_jobs.analyse_symbols_asof(spark, sf001))
     assert "PushedFilters: [IsNotNull(timestamp), LessThanOrEqual(timestamp" in p

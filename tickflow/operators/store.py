@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.schemas import TICK_COLUMNS
+from tickflow.session import materialized
 
 KEY = ["symbol", "timestamp"]
 WRITE_ORDER = ["batch_id", "position"]
@@ -58,18 +59,37 @@ def write_compacted(stored: DataFrame, path: str, partitions: int | None = None)
     parted.sortWithinPartitions("symbol", "timestamp").write.mode("errorifexists").parquet(path)
 
 
+def newest_since(stored: DataFrame, n: int) -> DataFrame:
+    """Per symbol an instant, ``since``, from which on it has at least n current ticks.
+
+    Minutes with ticks are never more than instants with ticks, and fit one number per
+    symbol and hour, so copies and rewrites don't matter and little is shuffled.  Symbols
+    with fewer such minutes have no row.
+    """
+    hour = hour_start(F.col("timestamp")).alias("since")
+    minutes = F.bit_count(F.bit_or(F.expr("shiftleft(1L, minute(timestamp))"))).alias("_minutes")
+    newest_first = (Window.partitionBy("symbol").orderBy(F.col("since").desc())
+                    .rowsBetween(Window.unboundedPreceding, 0))
+    return (stored.groupBy("symbol", hour).agg(minutes).withColumn("_seen", F.sum("_minutes").over(newest_first))
+            .where(F.col("_seen") >= n).groupBy("symbol").agg(F.max("since").alias("since")))
+
+
 def newest_current(stored: DataFrame, n: int = 100, columns: Sequence[str] = ("price",)) -> DataFrame:
     """The n newest current ticks of every symbol, with ``recency`` 1 = newest.
 
-    Writes are first reduced to current ticks by an aggregation whose partial
-    step runs map-side, so repeated writes and copies of one key collapse
-    before any shuffle.  The per-symbol limit then runs once per map
+    Ticks older than :func:`newest_since` are left out where they are read: that table has
+    one row per symbol and is written first, so that the planner knows its size and
+    broadcasts it where it is small.  The remaining writes are reduced to current ticks by
+    an aggregation whose partial step runs map-side, so repeated writes and copies of one
+    key collapse before any shuffle.  The per-symbol limit then runs once per map
     partition before the second shuffle (a partial ``WindowGroupLimit``), so
     at most n ticks per symbol and partition move there, however large a
     symbol is.
     """
     values = [c for c in columns if c not in KEY and c not in WRITE_ORDER]
-    cur = current_ticks(stored, values)
+    since = materialized(newest_since(stored, n), "newest-since")
+    recent = stored.join(since, "symbol", "left").where("since is null or timestamp >= since")
+    cur = current_ticks(recent, values)
     by_time = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
     return (cur.withColumn("recency", F.row_number().over(by_time))
             .where(F.col("recency") <= n)

@@ -14,7 +14,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from tickflow import schemas
 from tickflow.operators import quotes, serving
-from tickflow.session import job_folder, use_utc
+from tickflow.session import job_folder, materialized, use_utc
 from tickflow.sources import replay, tables
 from tickflow.streaming import feed as feed_streams
 from tickflow.streaming import bars, ingest_job, latest
@@ -146,7 +146,7 @@ def quotes_to_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     published = replay.feed_stream(spark, folder, messages.schema)
     sinks = ingest_job.IngestSinks(f"{folder}/out")
     ingest_job.start(quotes.as_records(published), sinks).awaitTermination()
-    # The store has one write per key by now, so that their order no longer matters.
-    store = ingest_job.read_store(spark, sinks).withColumns({"batch_id": F.lit(0), "position": F.lit(0)})
+    # One write per key is left, so that their order no longer matters.
+    store = materialized(ingest_job.read_store(spark, sinks).withColumns({"batch_id": F.lit(0), "position": F.lit(0)}))
     ranked = serving.rank_by_confidence(serving.analyse_universe(store, tables.watchlist(spark, base_dir)))
     return ranked.select("rank", "symbol", "position", "status", "latest_price", "short_term", "long_term", "confidence")
