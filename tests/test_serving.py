@@ -113,6 +113,8 @@ def test_every_tool_call_gets_a_json_reply(spark, odd):
             assert all(len(t) == len("2026-03-02T13:30:58.232918+00:00") for t in stamps) and stamps == sorted(stamps)
         if r.tool == "compare_all_stocks":
             ranks = [s["rank"] for s in body["stocks"]]
+            asked = calls.timeframe[calls.call_id == cid].iloc[0]
+            assert body["timeframe"] == (asked if isinstance(asked, str) else "both")
             assert ranks == sorted(ranks) and len(ranks) == spark.read.parquet(f"{odd}/watchlist.parquet").count()
 
 

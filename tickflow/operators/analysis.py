@@ -2,15 +2,14 @@
 
 The pipeline for every symbol at once:
 
-1. scan the store and keep each symbol's newest ``n`` instants (a rank limit
-   applied per map partition before the shuffle, then globally);
-2. pick each instant's current write;
-3. rolling windows (averages, RSI, bands) over the frame, ordered by time;
-4. one fold per symbol for the EMAs, MACD and signal line;
-5. rule scores, labels and reasons as plain projections.
-
-Steps 3 to 5 reuse the symbol partitioning of step 1, so the ticks are
-shuffled once, and only the bounded frames are.
+1. leave out the hours before each symbol's newest ``n`` instants;
+2. pick each remaining instant's current write, combined before the first shuffle;
+3. keep the newest ``n`` ticks, limited per map partition before the second shuffle;
+4. rolling windows (averages, RSI, bands) over the frame, ordered by time;
+5. one fold per symbol for the EMAs, MACD and signal line;
+6. rule scores, labels and reasons as plain projections.
+
+Steps 4 to 6 reuse the symbol partitioning of step 3, which holds the bounded frames only.
 """
 
 from __future__ import annotations

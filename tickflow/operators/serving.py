@@ -175,8 +175,9 @@ def serve_tool_calls(tool_calls: DataFrame, stored: DataFrame, watchlist: DataFr
     * ``get_price_history``: the symbol's newest ticks, oldest first, and their count;
     * ``get_technical_analysis``: the symbol's analysis, or NO DATA;
     * ``compare_all_stocks``: the watchlist analyses ranked for the requested
-      timeframe.  The three possible rankings are one row each (bounded by the
-      watchlist), attached to the comparison requests by a broadcast join.
+      timeframe, or for ``both`` where none is named.  The three possible rankings
+      are one row each and written first, so that the planner knows their size and
+      broadcasts them to the requests only where they are small.
     """
     calls = tool_calls.select("call_id", "tool", F.upper(F.col("symbol")).alias("_sym"), "timeframe")
 
@@ -215,8 +216,8 @@ def serve_tool_calls(tool_calls: DataFrame, stored: DataFrame, watchlist: DataFr
         rankings = one if rankings is None else rankings.unionByName(one)
     cmp_calls = calls.where(F.col("tool") == "compare_all_stocks").withColumn(
         "_frame", F.when(F.col("timeframe").isin(*TIMEFRAMES), F.col("timeframe")).otherwise(F.lit("other")))
-    cmp = cmp_calls.join(F.broadcast(rankings), "_frame")
-    cmp_reply = cmp.select("call_id", _json(F.struct("stocks", "timeframe")).alias("reply"))
+    cmp = cmp_calls.join(materialized(rankings, "rankings"), "_frame")
+    cmp_reply = cmp.select("call_id", _json(F.struct("stocks", F.coalesce("timeframe", F.lit("both")).alias("timeframe"))).alias("reply"))
 
     replies = live_reply.unionByName(hist_reply).unionByName(tech_reply).unionByName(cmp_reply)
     known = calls.join(replies, "call_id", "left")
