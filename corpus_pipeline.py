@@ -13,7 +13,7 @@ from tickflow.llm.exact_stream import without_exact_copies
 from tickflow.llm.packing import pack
 from tickflow.llm.queries import TOXIC_FROM, held_out
 from tickflow.llm.simhash import one_of_each_group
-from tickflow.llm.suffix_dedup import readable, without_repeats
+from tickflow.llm.suffix_dedup import readable, text_hash, without_repeats
 from tickflow.llm.toxicity import learn_lexicon, toxicity
 from tickflow.llm.vocabulary import read_tokenizer
 from tickflow.session import job_folder
@@ -34,10 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents stay, with what is left of their text; cut characters go as a whole."""
-    left = without_repeats(docs).select("doc_id", readable("kept").alias("text")).dropDuplicates(["doc_id"])
+    key = ["doc_id", "text_hash"]
+    left = without_repeats(docs).select(*key, readable("kept").alias("text")).dropDuplicates(key)
     new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
                                      if "n_chars" in docs.columns else {})
-    return docs.drop(*new).join(left, "doc_id").withColumns(new).select(docs.columns)
+    rest = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                       F.struct(*[c for c in docs.columns if c not in new]).alias("rest"))
+    return rest.join(left, key).select("rest.*", *[made.alias(name) for name, made in new.items()]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage, over odd rows and made-up toxic texts."""
 
+from collections import Counter
+
 import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,24 @@ def test_empty_tables_pass_every_stage(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, corpus).count() == 0
+
+
+def test_repeated_rows_and_shared_ids_keep_their_texts(spark, byte_tokenizer, tmp_path):
+    """A repeated row, one id with two texts, and one with two near texts; all words are made up."""
+    rng = np.random.default_rng(9)
+    words = lambda n: [f"w{k}x" for k in rng.integers(0, 4000, n)]
+    whole, one, other, near, copy, last = (" ".join(words(120)) for _ in range(6))
+    rows = [(1, whole), (1, whole), (2, one), (2, other), (3, near), (3, near + "s"), (4, copy), (5, copy), (5, last)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = [(1, whole), (2, one), (2, other), (3, near), (4, copy), (5, last)]
+    size, library = Counter(), Tokenizer.from_str(byte_tokenizer)
+    for i, text in left:
+        size[i] += len(library.encode(text, add_special_tokens=False).ids) + 1
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    got = {p.doc_id: p.n for p in pieces}
+    assert set(got) == set(size) and all(got[i] == size[i] for i in (1, 2, 4, 5)) and abs(got[3] - size[3]) <= 2
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text.removesuffix("s")) for r in docs.collect()) == sorted(left)

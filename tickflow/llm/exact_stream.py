@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import texts
+from tickflow.llm.common import one_row_of_each_group, texts
 from tickflow.session import job_folder
 
 # State on disk. Each partition has a store of its own, so none reserves space it doesn't use,
@@ -104,6 +104,6 @@ def exact_duplicates(docs: DataFrame, files_per_batch: int = 1000) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each text, with all its columns, also where rows are repeated or share an id."""
+    found = exact_duplicates(docs).withColumns({"mark": F.col("text_sha256"), "group": F.col("text_sha256")})
+    return one_row_of_each_group(docs, found, F.sha2(normalised(F.coalesce("text", F.lit(""))), 256))

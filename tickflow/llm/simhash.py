@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.buckets import Forest, in_cells, whole_cells
-from tickflow.llm.common import texts
+from tickflow.llm.common import one_row_of_each_group, texts
 from tickflow.llm.components import components
 from tickflow.session import materialized
 
@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4, blocks: in
                     shard_limit: int = SHARD_LIMIT) -> DataFrame:
     """Each document's fingerprint and the smallest id it is linked to, over any number of links.
 
-    Returns doc_id, fingerprint (long) and component_id. Texts without words (null,
+    Returns doc_id, fingerprint (long), component_id and root, a fingerprint that names the
+    group even where one id stands in several. Texts without words (null,
     empty, blank) have fingerprint 0 and are linked like any other; repeated rows give
     a row each; an empty table gives no rows. ``blocks`` must exceed ``radius``; with
     more blocks, shards are smaller and documents lie in more of them.
@@ -144,11 +145,13 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4, blocks: in
     joined = distinct.join(roots, F.col("node") == F.col("fingerprint"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = joined.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = joined.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def one_of_each_group(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """The documents without those near an earlier one, with all their columns."""
-    dropped = near_duplicates(docs, words, radius).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near ones, with all its columns, also where documents share an id."""
+    found = near_duplicates(docs, words, radius).select(
+        "doc_id", F.col("fingerprint").alias("mark"), F.col("root").alias("group"),
+        (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return one_row_of_each_group(docs, found, fingerprint(F.col("text"), words))

@@ -38,6 +38,11 @@ RUN = 255
 PIECES = "a long, b long, at long, anchor long, content long"
 
 
+def text_hash(text: Column) -> Column:
+    """Tells texts of one id apart. A null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Texts, compressed for the shuffle. ``b`` tells texts of repeated ids apart."""
     def compress(column: pa.Array) -> pa.Array:
@@ -46,7 +51,7 @@ def packed(docs: DataFrame) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
         return pa.array([pack(t.as_py().encode()) for t in column], pa.binary())
 
-    return texts(docs).select(F.col("doc_id").alias("a"), F.hash("text").cast("long").alias("b"),
+    return texts(docs).select(F.col("doc_id").alias("a"), text_hash(F.col("text")).alias("b"),
                               F.arrow_udf(compress, "binary")("text").alias("packed"))
 
 
@@ -270,23 +275,23 @@ def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join([text[i:j] for i, j in zip(edges[::2], edges[1::2])]))
             removed.append([{"start": i, "end": j} for i, j in runs])
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch["a"], pa.array(kept, pa.binary()), pa.array(removed, span)],
-                                         ["doc_id", "kept", "removed"])
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(kept, pa.binary()), pa.array(removed, span)],
+                                         ["doc_id", "text_hash", "kept", "removed"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Each document's bytes without those covered by a 200-byte string that starts anywhere else too.
 
-    Returns doc_id, kept (binary, UTF-8 cut at any byte) and removed (the maximal
-    removed runs, start and end). Strings are judged on the input and never cross
+    Returns doc_id, text_hash (of the whole text), kept (binary, UTF-8 cut at any byte) and
+    removed (the maximal removed runs, start and end). Strings are judged on the input and never cross
     documents; both copies of a passage go. Null, empty and short texts stay as they
     are; a repeated row is a copy of the other; an empty table gives no rows.
     """
     source = packed(docs)
     spans = (repeated_spans(source).groupBy("a", "b")
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    return source.join(spans, ["a", "b"], "left").select("a", "packed", "spans").mapInArrow(
-        remove_spans, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+    return source.join(spans, ["a", "b"], "left").select("a", "b", "packed", "spans").mapInArrow(
+        remove_spans, "doc_id long, text_hash long, kept binary, removed array<struct<start: long, end: long>>")
 
 
 def readable(kept) -> Column:
