@@ -37,6 +37,16 @@ def test_counts_and_packed_ids(request, which, byte_tokenizer):
     assert sum(r.length for r in rows) == sum(len(ids) + 1 for _, ids in want)
 
 
+def test_very_long_white_space_is_packed(spark, byte_tokenizer):
+    texts = ["a" + " " * 1_100_000 + "b <|endoftext|>", "\n" * 1_100_000]
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), byte_tokenizer).collect()
+    library = Tokenizer.from_str(byte_tokenizer)
+    for i, text in enumerate(texts):
+        parts = sorted((r.start, r.ids) for r in rows if r.doc_id == i)
+        want = library.encode(text, add_special_tokens=False).ids + [1]
+        assert b"".join(ids for _, ids in parts) == np.array(want, "<u4").tobytes()
+
+
 def test_rests_go_where_squares_grow_least():
     packer, rng = Packer(50), np.random.default_rng(2)
     for doc in range(400):

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickflow.llm.common import texts
-from tickflow.llm.vocabulary import byte_encoding
+from tickflow.llm.vocabulary import byte_encoder
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -107,7 +107,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1) ->
     no rows. Sequence ids are unique, not consecutive.
     """
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(tokenizer)
+        encode = byte_encoder(tokenizer)
         packer = Packer(size, TaskContext.get().partitionId() << 40)
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -118,7 +118,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1) ->
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode(text.as_py(), allowed_special="all")
+                ids = encode(text.as_py())
                 ids.append(end_id)
                 packer.add(doc, np.array(ids, "<u4"))
                 if len(packer.rows) >= 5000:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 
@@ -30,15 +32,31 @@ def special_strings(spec: dict) -> dict[str, int]:
     return {t["content"]: t["id"] for t in spec["added_tokens"]}
 
 
+# White space as long as this goes to the tokenizers library: tiktoken's pattern search keeps
+# a step for each character of such a run and fails at a million.
+LONG_SPACE = 500_000
+LONG_SPACE_RUN = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
+
 @lru_cache(maxsize=2)
-def byte_encoding(tokenizer: str):
-    """A fast encoder with the ids of a byte-level tokenizer file.
+def byte_encoder(tokenizer: str) -> Callable[[str], list[int]]:
+    """A fast function from a text to its ids under a byte-level tokenizer file.
 
     Ids follow merge order in such files, so they serve as merge ranks.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec, byte = json.loads(tokenizer), byte_of_char()
     special = special_strings(spec)
     ranks = {bytes(byte[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    library = lru_cache(Tokenizer.from_str)  # made for the first such text only
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and LONG_SPACE_RUN.search(text):
+            return library(tokenizer).encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
