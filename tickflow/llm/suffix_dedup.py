@@ -81,7 +81,7 @@ def pieces_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchor: in
     """Pieces of texts that lie one after another in ``data``.
 
     Returns each piece's text, its first window and number of windows, the anchor's
-    hash, and whether the anchor stands in one of its windows twice.
+    hash, and whether the anchor stands in the piece twice.
     """
     found = []
     for first in range(0, len(data) - WINDOW + 1, SCANNED):
@@ -109,6 +109,7 @@ def pieces_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchor: in
         if not len(begin):
             continue
         double = np.add.reduceat(np.r_[twice, False].astype(np.int32), np.c_[begin, begin + length].ravel())[::2] > 0
+        double |= length > WINDOW - anchor + 1  # more windows than hold one place of the anchor
         parts = -(-length // RUN)
         turn = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
         begin, length = np.repeat(begin, parts) + turn * RUN, np.repeat(length, parts) - turn * RUN
