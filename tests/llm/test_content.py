@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import re
 
 import numpy as np
 from odd_texts import texts_of
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.embedding_links import linked_vectors
 from tickflow.llm.license_templates import NOTICES, Template, license_matches, words_of
+from tickflow.llm.queries import license_notices
 from tickflow.llm.toxicity import Lexicon, folded, learn_lexicon, toxicity
 from tickflow.llm.warc import derivatives, plain_text, write_warc
 
@@ -30,6 +32,23 @@ def test_licence_names_and_notices(spark, odd_docs, no_docs):
     assert license_matches(odd_docs).count() == len(texts_of(odd_docs)) and license_matches(no_docs).count() == 0
 
 
+def test_licence_texts_need_all_their_conditions(spark, tmp_path):
+    """Whole texts, with names put in, and texts with a condition changed, added or left out."""
+    def filled(label):
+        plain = re.sub(r"<<beginOptional>>.*?<<endOptional>>", "", NOTICES[label])
+        return "Copyright 2020 A. Nobody\n" + re.sub(r"<<var.*?>>", "A. Nobody and friends", plain)
+    mit, two, three, four = map(filled, ("mit-text", "bsd-2-clause-text", "bsd-3-clause-text", "bsd-4-clause-text"))
+    assert "NONINFRINGEMENT" in mit and "Neither the name" in three and "advertising" in four
+    want = [(mit, "mit-text", 1.0), (two, "bsd-2-clause-text", 1.0), (three, "bsd-3-clause-text", 1.0), (four, "bsd-4-clause-text", 1.0),
+            (mit.replace("THE SOFTWARE IS", "The Software shall be used for Good. THE SOFTWARE IS"), "mit-opening", 0.75),
+            (mit.replace("sell", "lend"), "mit-opening", 0.75), (mit[:200], "mit-opening", 0.75),
+            (two.replace("THIS SOFTWARE IS", "3. No use on Sundays. THIS SOFTWARE IS"), "bsd-opening", 0.75),
+            (f"{mit} {two[:200]}", "bsd-opening,mit-text", 1.0), ("the MIT License", "mit", 0.5)]
+    spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(want)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.labels, r.score, r.n_base) for r in license_notices(spark, str(tmp_path)).collect()}
+    assert got == {i: (labels, score, int(score == 0.5)) for i, (_, labels, score) in enumerate(want)}
+
+
 def test_disguises_fold_and_exceptions_count_for_nothing():
     lexicon = Lexicon({"badword ".replace("l", "i"): 5.0, "vexo": 4.0, "trash ": 3.0})
     same = lexicon.evidence("a badword here")

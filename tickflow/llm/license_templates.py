@@ -24,11 +24,54 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Wording of notices, by label.
+# How the texts of licences begin, by label. With other conditions after it, it is another licence.
+OPENINGS = {
+    "mit-opening": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+                   "and associated documentation files <<beginOptional>>(the \"Software\")<<endOptional>>",
+    "bsd-opening": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+}
+
+
+def bsd(*clauses: str) -> str:
+    """A BSD licence's text with these clauses after the two that all of them have."""
+    numbered = "".join(f"<<beginOptional>>{n}<<endOptional>> <<beginOptional>>{'abcd'[n - 1]}<<endOptional>> {clause} " for n, clause in enumerate((
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        *clauses), 1))
+    return (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        f"the following conditions are met: {numbered}"
+        "THIS SOFTWARE IS PROVIDED BY <<var;words=20>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO "
+        "EVENT SHALL <<var;words=20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL "
+        "DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR "
+        "PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+        "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF "
+        "ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+
+ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following "
+               "<<beginOptional>>acknowledgement<<endOptional>> <<beginOptional>>acknowledgment<<endOptional>>: "
+               "This product includes software developed by <<var;words=20>>.")
+NO_ENDORSEMENT = ("Neither the name of <<var;words=20>> nor the names of its contributors may be used to endorse or promote "
+                  "products derived from this software without specific prior written permission.")
+
+# Wording of notices and whole licence texts, by label. The copyright line above a text is no part of it.
 NOTICES = {
     "mit-notice": "<<beginOptional>>released<<endOptional>> <<beginOptional>>licensed<<endOptional>> under the MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                "and associated documentation files <<beginOptional>>(the \"Software\")<<endOptional>>",
+    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+                "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+                "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+                "following conditions: The above copyright notice and this permission notice "
+                "<<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or "
+                "substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, "
+                "EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A "
+                "PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var;words=20>> BE LIABLE FOR ANY CLAIM, DAMAGES "
+                "OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+                "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0 "
                   "<<beginOptional>>(the \"License\"); you may not use this file except in compliance with the License"
                   "<<endOptional>>",
@@ -37,11 +80,13 @@ NOTICES = {
     "gpl-text": "This program is free software: you can redistribute it and/or modify it under the terms of the "
                 "GNU General Public License as published by the Free Software Foundation",
     "cc-by-nc-4.0": "licensed under <<var;words=2>> CC BY-NC 4.0",
-    "bsd-text": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "bsd-2-clause-text": bsd(),
+    "bsd-3-clause-text": bsd(NO_ENDORSEMENT),
+    "bsd-4-clause-text": bsd(ADVERTISING, NO_ENDORSEMENT),
 }
 
 SCHEMA = ("doc_id long, n_words long, "
-          "matches array<struct<label: string, start: long, words: int, notice: boolean>>")
+          "matches array<struct<label: string, start: long, words: int, kind: string>>")
 
 # Letters in lower case, digits and all non-ASCII bytes stay; other ASCII separates words.
 WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20
@@ -111,9 +156,10 @@ class Template:
 
 
 class Scanner:
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        self.templates = [(label, Template(wording), notice) for source, notice in ((phrases, False), (notices, True))
-                          for wording, label in (source.items() if not notice else ((w, k) for k, w in source.items()))]
+    def __init__(self, phrases: dict[str, str], notices: dict[str, str], openings: dict[str, str]):
+        self.templates = [(label, Template(wording), "name") for wording, label in phrases.items()]
+        self.templates += [(label, Template(wording), kind) for kind, source in (("notice", notices), ("opening", openings))
+                           for label, wording in source.items()]
 
     def scan(self, text: str) -> tuple[int, list[dict]]:
         plain = text.encode().translate(WORD_BYTES)
@@ -125,23 +171,27 @@ class Scanner:
             for i, word in enumerate(words):
                 if word in at:
                     at[word].append(i)
-            for label, template, notice in near:
+            whole = set()  # where notices start: what begins there is more than an opening
+            for label, template, kind in near:
                 for start in sorted(i for w in template.first for i in at[w]):
-                    if n := template.accept(words, start):
-                        found.append({"label": label, "start": start, "words": n, "notice": notice})
+                    if (kind != "opening" or start not in whole) and (n := template.accept(words, start)):
+                        found.append({"label": label, "start": start, "words": n, "kind": kind})
+                        if kind == "notice":
+                            whole.add(start)
         return len(words), found
 
 
-def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """Each document's words and every place where a licence's name or notice stands.
+def license_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+                    openings: dict[str, str] = OPENINGS) -> DataFrame:
+    """Each document's words and every place where a licence's name, notice or text stands.
 
     Returns doc_id, n_words and matches (label, start in words, length in words,
-    whether it is a notice). Null and empty texts have no words and no matches;
+    kind: name, notice, or the opening of a text that goes on differently). Null and empty texts have no words and no matches;
     repeated rows give a row each; an empty table gives no rows.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(phrases, notices)
-        match = pa.struct([("label", pa.string()), ("start", pa.int64()), ("words", pa.int32()), ("notice", pa.bool_())])
+        scanner = Scanner(phrases, notices, openings)
+        match = pa.struct([("label", pa.string()), ("start", pa.int64()), ("words", pa.int32()), ("kind", pa.string())])
         for batch in batches:
             rows = [scanner.scan(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(

@@ -55,15 +55,17 @@ def encoded_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Licences that each document names, and how sure that is: 1 for a whole notice, 0.5 for a name."""
+    """Licences that each document names, and how sure that is: 1 for a whole notice or text, 0.75 for
+    the opening of a text that goes on differently, 0.5 for a name."""
     found = license_matches(documents(spark, base_dir))
-    base = F.filter("matches", lambda m: ~m["notice"])
+    base = F.filter("matches", lambda m: m["kind"] == "name")
     labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
     starts = F.transform(base, lambda m: m["start"])
     return found.select(
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"),
-        F.when(F.exists("matches", lambda m: m["notice"]), 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"))
+        F.when(F.exists("matches", lambda m: m["kind"] == "notice"), 1.0)
+        .when(F.exists("matches", lambda m: m["kind"] == "opening"), 0.75).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"))
 
 
 def held_out(doc_id):
