@@ -73,11 +73,18 @@ def test_signal_changes_match_timeline(spark, odd):
     assert {(r.symbol, r.idx) for r in got} == want
 
 
-def test_two_level_offsets_with_tiny_groups(spark, odd):
-    # Buckets of one second grouped in threes force many group boundaries.
+def test_index_over_several_partitions(spark, odd):
+    """A busy symbol fills several partitions, which a small number of rows each makes sure of."""
     from tickflow.operators.store import current_ticks
     cur = current_ticks(tables.stored_ticks(spark, odd), ["price"])
-    a = series.sequence_index(cur, "symbol", "timestamp", buckets_per_group=3).select("symbol", "timestamp", "idx")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        a = series.sequence_index(cur, "symbol", "timestamp").select("symbol", "timestamp", "idx").persist()
+        plan = a._jdf.queryExecution().executedPlan().toString()
+        a.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     w = Window.partitionBy("symbol").orderBy("timestamp")
     b = cur.select("symbol", "timestamp", (F.row_number().over(w) - 1).cast("bigint").alias("idx"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

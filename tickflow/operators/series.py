@@ -5,10 +5,9 @@ One symbol may hold a large share of all ticks, so whole-history indicators
 are computed on fixed-size *chunks* of each symbol's series instead:
 
 1. :func:`sequence_index` numbers each symbol's rows 0, 1, 2, ... in time
-   order.  Rows are first numbered inside (symbol, time bucket) groups whose
-   size is bounded (at most ``bucket_micros`` distinct microsecond instants),
-   and each bucket's offset comes from a two-level running sum over the small
-   table of bucket counts (days per symbol, then seconds within a day).
+   order.  The rows are sorted over all partitions once, so a busy symbol fills
+   several of them; its rows' places follow from one offset per symbol and
+   partition.
 2. :func:`chunked` cuts the series into chunks of ``chunk_rows`` rows.  The
    last ``lead`` rows of each chunk are copied into the next chunk as
    read-only lead-in, so every trailing row window (up to ``lead + 1`` rows)
@@ -38,40 +37,31 @@ from pyspark.sql import functions as F
 from tickflow.functions.numeric import floor_div
 from tickflow.session import materialized
 
-BUCKET_MICROS = 1_000_000
-BUCKETS_PER_GROUP = 86_400      # one day of one-second buckets
 CHUNK_ROWS = 2048
 # Largest exponent of the decay factor whose power still exceeds the smallest
 # positive double; beyond it pow() is exactly 0.0.
 _UNDERFLOW = 745.2
 
 
-def sequence_index(df: DataFrame, key: str, order: str, bucket_micros: int = BUCKET_MICROS,
-                   buckets_per_group: int = BUCKETS_PER_GROUP) -> DataFrame:
-    """Add ``idx``: the 0-based position of each row in its key's order.
+def sequence_index(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """Add ``idx``: the 0-based position of each row among the rows of its key, in ``order``.
 
-    ``order`` must be a timestamp column, unique within a key.  Rows are
-    numbered inside (key, bucket) groups; a bucket's offset is a two-level
-    prefix sum over the bucket counts (over groups of buckets per key, then
-    over buckets within a group), so no window holds more than
-    ``buckets_per_group`` buckets or one key's number of groups.
+    Each row is written with its place in the sorted partitions.  Where a key's rows
+    begin in a partition, and how many it has in earlier ones, fits a table of one row
+    per key and partition; the rows are joined to it where they lie, without another
+    shuffle, as long as Spark finds that table small enough to broadcast.  Rows equal
+    in ``order`` get neighbouring positions.
     """
-    bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_micros)).cast("bigint")
-    in_bucket = Window.partitionBy(key, "_b").orderBy(order)
-    # Numbered rows feed both the bucket counts and the final join.
-    rows = materialized(df.withColumn("_b", bucket).withColumn("_rn", F.row_number().over(in_bucket) - 1))
-    counts = (rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_g", floor_div(F.col("_b"), F.lit(buckets_per_group))))
-    before_group = Window.partitionBy(key).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    groups = (counts.groupBy(key, "_g").agg(F.sum("_n").alias("_gn"))
-              .withColumn("_goff", F.coalesce(F.sum("_gn").over(before_group), F.lit(0))).drop("_gn"))
-    before_bucket = Window.partitionBy(key, "_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_boff", F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)))
-               .join(groups, [key, "_g"])
-               .select(key, "_b", (F.col("_goff") + F.col("_boff")).alias("_off")))
-    return (rows.join(offsets, [key, "_b"])
-            .withColumn("idx", (F.col("_off") + F.col("_rn")).cast("bigint"))
-            .drop("_b", "_rn", "_off"))
+    placed = materialized(df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+                          .withColumn("_place", F.monotonically_increasing_id()))
+    # Spark numbers rows from 0 on in each partition and keeps the partition in the upper bits.
+    part = F.shiftright("_place", 33).alias("_part")
+    runs = placed.groupBy(key, part).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialized(runs.select(key, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first"))
+                                       .alias("_offset")), "offsets")
+    return (placed.withColumn("_part", part).join(offsets, [key, "_part"])
+            .withColumn("idx", F.col("_place") + F.col("_offset")).drop("_part", "_place", "_offset"))
 
 
 def chunked(indexed: DataFrame, chunk_rows: int = CHUNK_ROWS, lead: int = 50) -> DataFrame:
