@@ -10,15 +10,20 @@ from tickflow.llm.embedding_links import linked_vectors
 from tickflow.llm.exact_stream import exact_duplicates
 from tickflow.llm.license_templates import license_matches
 from tickflow.llm.packing import pack
+from tickflow.llm.periodic_runs import repeated_runs
+from tickflow.llm.sharding import balanced_shards
 from tickflow.llm.suffix_dedup import without_repeats
-from tickflow.llm.token_counts import token_count
 from tickflow.llm.simhash import near_duplicates
+from tickflow.llm.token_alignment import aligned_tokens
+from tickflow.llm.token_counts import token_count
 from tickflow.llm.toxicity import learn_lexicon, toxicity
-from tickflow.llm.vocabulary import read_tokenizer
+from tickflow.llm.vocabulary import read_model, read_tokenizer
 from tickflow.llm.word_table import encode_and_decode
 
 # Documents with more tokens than this don't fit a short training context.
 TOKEN_LIMIT = 512
+# Shards of the corpus, and the bytes that a document takes up there beside its text.
+SHARDS, ROW_BYTES = 40, 16
 # Probability from which on a document counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -101,3 +106,33 @@ def unrepeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return left.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: their number, the one with the most copies, and
+    digests of all runs and of the text without their repeats."""
+    found = repeated_runs(docs)
+    more = lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best)
+    best = F.reduce("runs", F.try_element_at("runs", F.lit(1)), more)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of every document and its place there; shards are near equal in bytes, and equal texts meet."""
+    sized = texts(documents(spark, base_dir)).select(
+        "doc_id", (F.octet_length("text") + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("group"))
+    return balanced_shards(sized, SHARDS, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens lie against those of a sentencepiece model, per document."""
+    found = aligned_tokens(documents(spark, base_dir), read_tokenizer("byte_bpe_50k.json"), read_model("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

@@ -15,6 +15,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's binary model file; ``folder`` defaults to TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def byte_of_char() -> dict[str, int]:
     """Byte-level vocabularies print each byte as one visible character: printable
     Latin-1 characters stand for themselves, the others follow from U+0100 on."""
