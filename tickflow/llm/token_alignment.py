@@ -13,6 +13,7 @@ back to the blocks.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -33,11 +34,12 @@ BLOCK_SCHEMA = ("block long, docs array<long>, n_links array<long>, links binary
                 "pairs array<struct<a:int,b:int,n:long>>")
 RESULT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 # Tokens merged at once, and overlaps in a block, at least, unless the input ends.
-MERGE_TOKENS, BLOCK_LINKS = 500_000, 2_000_000
+MERGE_TOKENS, BLOCK_LINKS = 250_000, 1_000_000
 # Flags of an overlap, above its pair's place: a token of this side starts here.
 NEW_A, NEW_B, PLACE = np.uint32(1 << 31), np.uint32(1 << 30), np.uint32((1 << 30) - 1)
+WORD_GAP, OTHER_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s|^\s|\s$")
 # Words whose ids a worker remembers, about, and the longest one.
-REMEMBERED_WORDS, LONGEST_WORD = 500_000, 60
+REMEMBERED_WORDS, LONGEST_WORD = 200_000, 60
 
 
 class Side:
@@ -90,15 +92,7 @@ def words_of(text: str) -> list[str]:
 
     No token of either tokenizer reaches over such a place.
     """
-    words, joined = [], ""
-    for part in text.split(" "):
-        # An empty part means several spaces on end; white space beside a space may join it.
-        if joined and part and not part[0].isspace() and not joined[-1].isspace():
-            words.append(joined)
-            joined = " " + part
-        else:
-            joined += " " + part
-    return words + [joined]
+    return [f" {w}" for w in (WORD_GAP.split(text) if OTHER_SPACE.search(text) else text.split(" "))]
 
 
 def overlaps(parts: list[tuple[np.ndarray, np.ndarray]], a_side: Side, b_side: Side) -> pd.DataFrame:
@@ -164,8 +158,9 @@ def align_blocks(tokenizer: str, model: bytes):
                 a, b = a_side.encode(words), b_side.encode(words)
                 n_links = 0
                 if text and a_side.text(a) == b_side.text(b) == f" {text}".encode():
-                    starts = np.concatenate([np.cumsum(side.sizes[ids]) for side, ids in ((a_side, a), (b_side, b))])
-                    n_links = len(np.unique(starts))  # one overlap for each place where a token ends
+                    # One overlap for each place where a token ends, on either side or on both.
+                    a_ends, b_ends = np.cumsum(a_side.sizes[a]), np.cumsum(b_side.sizes[b])
+                    n_links = len(a) + len(b) - int((b_ends[np.searchsorted(b_ends, a_ends)] == a_ends).sum())
                     for part in cut_where_both_start(a, b, a_side, b_side):
                         parts.append(part)
                         waiting += len(part[0]) + len(part[1])
