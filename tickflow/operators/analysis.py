@@ -24,7 +24,7 @@ FRAME_SIZE = 100
 
 
 def frames(stored: DataFrame, n: int = FRAME_SIZE) -> DataFrame:
-    """Each symbol's newest n current ticks with exact units and a double price."""
+    """Each symbol's newest n current ticks, with the price as a double too."""
     return indicators.frame_series(newest_current(stored, n, ["price"]))
 
 

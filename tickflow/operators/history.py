@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import rnd, units
+from tickflow.functions.numeric import rnd
 from tickflow.operators import indicators, series, signals
 from tickflow.operators.store import current_ticks
 from tickflow.session import materialized
@@ -28,17 +28,13 @@ def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS, shared: bool
     branches (the EMA passes); a plan reading them once streams them."""
     cur = current_ticks(stored, ["price"])
     indexed = series.sequence_index(cur, "symbol", "timestamp")
-    chunks = series.chunked(indexed, chunk_rows, LEAD).withColumns({
-        "units": units(F.col("price")),
-        "price_d": F.col("price").cast("double"),
-    })
+    chunks = series.chunked(indexed, chunk_rows, LEAD).withColumn("price_d", F.col("price").cast("double"))
     return materialized(chunks) if shared else chunks
 
 
 def with_rolling(chunks: DataFrame) -> DataFrame:
     """Moving averages, RSI and Bollinger bands on every row of every chunk."""
-    return indicators.with_rolling_indicators(chunks, ["symbol", "chunk"], "idx",
-                                              first=F.col("idx") == 0)
+    return indicators.with_rolling_indicators(chunks, ["symbol", "chunk"], "idx")
 
 
 def with_macd(chunks: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

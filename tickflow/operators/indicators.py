@@ -2,8 +2,9 @@
 
 All frames count rows, not time, and a partial frame near the start of a
 series still yields a value.  Rolling means, RSI and Bollinger bands are
-computed from exact integer price units (millionths by default), so their rounded
-values never depend on floating summation order:
+computed from exact sums of all digits of the stored prices, so their rounded
+values never depend on floating summation order, and a price far off the others
+changes the frames that hold it only:
 
 * ``maN``  -- mean of the last N prices, rounded half-even to a cent;
 * ``rsi``  -- 100 * G / (G + L) for the summed gains G and losses L of the last
@@ -13,6 +14,9 @@ values never depend on floating summation order:
   square root of an exact rational, rounded half-even), bands at two
   deviations.
 
+For frames with a price of 10^8 or more, or with over five decimals, the RSI and
+the deviation are rounded from a double that is right to its last digits.
+
 The recursive EMA has no window-function form.  For a frame of at most a few
 hundred ticks it is a left fold over the frame's sorted array (``aggregate``),
 run where the frame already sits after its shuffle.  Whole histories use the
@@ -26,7 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import PRICE_SCALE, half_even_div, rnd, units
+from tickflow.functions import parts
+from tickflow.functions.numeric import rnd
 
 MA_PERIODS = (7, 20, 50)
 RSI_PERIOD = 14
@@ -34,10 +39,6 @@ BOLLINGER_PERIOD = 20
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 
-def _trailing(w: Window, n: int) -> Window:
-    return w.rowsBetween(-(n - 1), 0)
-
-
 def with_rounded_sqrt_ratio(df: DataFrame, num: str, den: str, out: str) -> DataFrame:
     """Add ``out`` = round(sqrt(num / den)) half-even, exactly, for integer-valued
     decimal columns num >= 0 and den > 0.
@@ -59,77 +60,55 @@ def with_rounded_sqrt_ratio(df: DataFrame, num: str, den: str, out: str) -> Data
     return df.drop("_q0", "_q1", "_h")
 
 
-def rolling_sums(u: Column, w: Window, first: Column | None = None) -> dict[str, Column]:
-    """The raw window aggregates every rolling indicator is derived from.
+def with_trailing_sums(df: DataFrame, w: Window, sums: dict[str, tuple[Column, Sequence[int]]]) -> DataFrame:
+    """Add ``<name>_<n>``, the sum over the last n rows, for each ``{name: (whole number, ns)}``.
 
-    Each is materialised once as a column; the exact rounding is applied in a
-    later projection, so every window aggregate is computed a single time.
-    ``first`` marks rows whose predecessor is not part of the series (their
-    move counts as 0); by default the row without a predecessor in ``w``.
+    It is the running total less that of n rows before, so its cost doesn't depend on n;
+    whole numbers don't lose digits on the way.
     """
-    move = u - F.lag(u).over(w)
-    if first is not None:
-        move = F.when(first, F.lit(0)).otherwise(move)
-    move = F.coalesce(move, F.lit(0))
-    cols = {}
-    for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD}):
-        frame = _trailing(w, n)
-        cols[f"_s{n}"] = F.sum(u).over(frame)
-        cols[f"_c{n}"] = F.count(u).over(frame)
-    bb = _trailing(w, BOLLINGER_PERIOD)
-    wide = u.cast("decimal(19,0)")
-    cols["_q"] = F.sum(wide * wide).over(bb)
-    rsi_frame = _trailing(w, RSI_PERIOD)
-    cols["_gain"] = F.sum(F.greatest(move, F.lit(0))).over(rsi_frame)
-    cols["_loss"] = F.sum(F.greatest(-move, F.lit(0))).over(rsi_frame)
-    return cols
-
-
-def with_rolling_values(raw: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
-    """Add ma7, ma20, ma50, rsi (and rsi_h in hundredths) and the Bollinger
-    columns from the raw sums of :func:`rolling_sums`."""
-    # Results are in cents, sums in finer units.
-    unit, cent = 100.0, 10 ** (scale - 2)
-    n = BOLLINGER_PERIOD
-    cnt = F.col(f"_c{n}").cast("decimal(38,0)")
-    s = F.col(f"_s{n}").cast("decimal(38,0)")
-    gain, loss = F.col("_gain").cast("decimal(24,0)"), F.col("_loss").cast("decimal(24,0)")
-    cent_squared = F.lit(cent * cent).cast("decimal(18,0)")
-    staged = raw.withColumns({
-        **{f"_m{k}": half_even_div(F.col(f"_s{k}"), F.col(f"_c{k}") * cent) for k in sorted(set(MA_PERIODS) | {n})},
-        "rsi_h": F.when(loss == 0, F.lit(5000)).otherwise(half_even_div(gain * 10000, gain + loss)),
-        "_vnum": cnt * F.col("_q").cast("decimal(38,0)") - s * s,   # n * sum(x^2) - sum(x)^2
-        # sample variance = num / den; one-value windows use den 1 and report 0
-        "_vden": F.when(cnt > 1, cnt * (cnt - 1) * cent_squared).otherwise(F.lit(1).cast("decimal(38,0)")),
-    })
-    staged = with_rounded_sqrt_ratio(staged, "_vnum", "_vden", "_root")
-    std = F.when(F.col(f"_c{n}") <= 1, F.lit(0)).otherwise(F.col("_root")).cast("bigint")
-    staged = staged.withColumn("_std", std)
-    mid, sd = F.col(f"_m{n}"), F.col("_std")
-    out = staged.withColumns({
-        **{f"ma{k}": F.col(f"_m{k}") / F.lit(unit) for k in MA_PERIODS},
-        "rsi": F.col("rsi_h") / F.lit(100.0),
-        "bb_mid": mid / F.lit(unit),
-        "bb_std": sd / F.lit(unit),
-        "bb_upper": (mid + sd * 2) / F.lit(unit),
-        "bb_lower": (mid - sd * 2) / F.lit(unit),
-    })
-    return out.drop(*[f"_m{k}" for k in sorted(set(MA_PERIODS) | {n})], "_vnum", "_vden", "_root", "_std")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    totals = df.withColumns({f"_{name}": F.sum(value).over(running) for name, (value, _) in sums.items()})
+    return totals.withColumns({
+        f"{name}_{n}": F.col(f"_{name}") - F.coalesce(F.lag(f"_{name}", n).over(w), F.lit(0))
+        for name, (_, ns) in sums.items() for n in ns}).drop(*[f"_{name}" for name in sums])
 
 
-RAW_COLUMNS = ([f"_s{n}" for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD})]
-               + [f"_c{n}" for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD})]
-               + ["_q", "_gain", "_loss"])
-
-
-def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str,
-                            price_units: str = "units", scale: int = PRICE_SCALE,
-                            first: Column | None = None) -> DataFrame:
+def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str, price: str = "price") -> DataFrame:
     """Add ma7, ma20, ma50, rsi, bb_mid, bb_std, bb_upper, bb_lower (doubles)
     plus ``rsi_h`` (RSI in integer hundredths) to a series DataFrame."""
     w = Window.partitionBy(*partition).orderBy(order)
-    raw = df.withColumns(rolling_sums(F.col(price_units), w, first))
-    return with_rolling_values(raw, scale).drop(*RAW_COLUMNS)
+    means = sorted({*MA_PERIODS, BOLLINGER_PERIOD})
+    three, five = range(3), range(5)
+    cols = lambda name, count, n: [F.col(f"_{name}{i}_{n}") for i in count]
+    # Moves against the row before; the first row of a series has none.
+    now = df.withColumns({f"_p{i}": p for i, p in enumerate(parts.price_parts(F.col(price)))})
+    now = now.withColumns({f"_d{i}": F.col(f"_p{i}") - F.lag(f"_p{i}").over(w) for i in three}
+                          | {"_up": F.col(price) > F.lag(price).over(w), "_row": F.row_number().over(w)})
+    moved = lambda up, i: F.when(F.col("_up") == up, F.col(f"_d{i}")).otherwise(0)
+    squares = parts.squared([F.col(f"_p{i}") for i in three])
+    summed = with_trailing_sums(now, w, {
+        **{f"_s{i}": (F.col(f"_p{i}"), means) for i in three}, **{f"_q{i}": (squares[i], [BOLLINGER_PERIOD]) for i in five},
+        **{f"_g{i}": (moved(True, i), [RSI_PERIOD]) for i in three}, **{f"_l{i}": (-moved(False, i), [RSI_PERIOD]) for i in three}})
+    gain, loss = cols("g", three, RSI_PERIOD), cols("l", three, RSI_PERIOD)
+    count = lambda n: F.least(F.lit(n), "_row").cast("bigint")
+    n = BOLLINGER_PERIOD
+    total, squared, rows = cols("s", three, n), cols("q", five, n), count(n)
+    usual = parts.only_middle(squared) & (rows > 1)
+    staged = summed.withColumns({
+        **{f"_m{k}": parts.mean(cols("s", three, k), count(k)) for k in means},
+        "rsi_h": F.when(parts.as_double(loss) == 0, F.lit(5000)).otherwise(parts.share(gain, loss)),
+        # Sample variance in cents for usual prices: n * sum(x^2) - sum(x)^2 by n * (n - 1).
+        "_vnum": F.when(usual, rows * squared[2] - (total[1].cast("decimal(19,0)") * total[1]).cast(parts.WIDE)).otherwise(0),
+        "_vden": F.when(usual, rows * (rows - 1) * 1_000_000).otherwise(1).cast(parts.WIDE),
+        "_wide": F.when(~parts.only_middle(squared) & (rows > 1), parts.spread(squared, total, rows)),
+    })
+    staged = with_rounded_sqrt_ratio(staged, "_vnum", "_vden", "_root")
+    staged = staged.withColumn("bb_std", F.coalesce("_wide", F.col("_root").cast("bigint") / 100.0))
+    mid, std = F.col(f"_m{n}"), F.col("bb_std")
+    out = staged.withColumns({
+        **{f"ma{k}": F.col(f"_m{k}") for k in MA_PERIODS}, "rsi": F.col("rsi_h") / 100.0, "bb_mid": mid,
+        "bb_upper": rnd(mid + std * 2, 2), "bb_lower": rnd(mid - std * 2, 2)})
+    return out.select(*df.columns, *[f"ma{k}" for k in MA_PERIODS], "rsi", "rsi_h", "bb_mid", "bb_std", "bb_upper", "bb_lower")
 
 
 # ---------------------------------------------------------------------------
@@ -211,9 +190,6 @@ def with_frame_macd(frame: DataFrame, value_cols: Sequence[str], price: str = "p
     return flat.withColumn("macd_hist", rnd(F.col("macd") - F.col("signal"), 4))
 
 
-def frame_series(frame: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
-    """Price columns every frame indicator starts from: exact units and a double."""
-    return frame.withColumns({
-        "units": units(F.col("price"), scale),
-        "price_d": F.col("price").cast("double"),
-    })
+def frame_series(frame: DataFrame) -> DataFrame:
+    """The price as a double, which the recursive indicators start from."""
+    return frame.withColumn("price_d", F.col("price").cast("double"))
