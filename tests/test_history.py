@@ -14,7 +14,7 @@ COLS = ["symbol", "timestamp", "idx", "ma7", "ma20", "ma50", "rsi", "bb_mid", "b
 
 def full(stored, chunk_rows):
     s = history.history_series(stored, chunk_rows)
-    return history.real_rows(history.with_macd(history.with_rolling(s), chunk_rows)).select(*COLS)
+    return history.real_rows(history.with_macd(history.with_rolling(s, stored), chunk_rows)).select(*COLS)
 
 
 @pytest.fixture(scope="module")

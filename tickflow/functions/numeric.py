@@ -50,6 +50,15 @@ def rnd(x, digits: int) -> Column:
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
+# Decimal places of usual prices.
+PRICE_SCALE = 6
+
+
+def units(price, scale: int = PRICE_SCALE) -> Column:
+    """A decimal price as an exact integer count of 10^-scale units (millionths by default)."""
+    return F.round(_col(price) * F.lit(10 ** scale), 0).cast("bigint")
+
+
 def sign_of_exact_product_minus(x: Column, factor: float, k: Column) -> Column:
     """Sign of (exact x*factor) - k for a double x, a small integer-valued factor
     and an integer-valued double k close to x*factor.

@@ -9,6 +9,7 @@ five decimals, have a middle part only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -44,14 +45,19 @@ def squared(parts: list[Column]) -> list[Column]:
     return [t.cast(WIDE) for t in terms]
 
 
+def _rarely(value: Callable[..., Column], *inputs: Column) -> Column:
+    """``value(*inputs)`` as a function of its own, for long expressions that few rows need: written
+    into the code for all rows, they would make it too long for the JVM to compile."""
+    row = F.struct(*[c.alias(f"c{i}") for i, c in enumerate(inputs)])
+    return F.transform(F.array(row), lambda r: value(*[r[f"c{i}"] for i in range(len(inputs))]))[0]
+
+
 def only_middle(parts: list[Column]) -> Column:
     """Whether the middle part alone is the value."""
     return (parts[0] == 0) & (parts[-1] == 0)
 
 
-def mean(parts: list[Column], count: Column) -> Column:
-    """The mean of ``count`` (up to 50) prices from their summed parts: rounded half-even to a cent, exactly."""
-    low, middle, high = parts
+def _any_mean(low: Column, middle: Column, high: Column, count: Column) -> Column:
     # Whole cents of the sum, and what is left of it in units of 10^-18.
     fine = middle.cast(WIDE) * _whole(BASE) + low
     cents = high.cast(WIDE) * _whole(10 ** 10) + _div(fine, 10 ** 16)
@@ -59,8 +65,13 @@ def mean(parts: list[Column], count: Column) -> Column:
     floor = ((cents - F.pmod(cents, count)) / count.cast("decimal(2,0)")).cast(WIDE)
     half = count * (10 ** 16 // 2)
     up = (left > half) | ((left == half) & (F.pmod(floor, _whole(2)) == 1))
-    exact = ((floor + up.cast("int")) * F.lit("0.01").cast("decimal(2,2)")).cast("double")
-    return F.when(only_middle(parts), half_even_div(middle, count * 1000) / 100.0).otherwise(exact)
+    return ((floor + up.cast("int")) * F.lit("0.01").cast("decimal(2,2)")).cast("double")
+
+
+def mean(parts: list[Column], count: Column) -> Column:
+    """The mean of ``count`` (up to 50) prices from their summed parts: rounded half-even to a cent, exactly."""
+    return (F.when(only_middle(parts), half_even_div(parts[1], count * 1000) / 100.0)
+            .otherwise(_rarely(_any_mean, *parts, count)))
 
 
 def as_double(parts: list[Column]) -> Column:
@@ -68,25 +79,33 @@ def as_double(parts: list[Column]) -> Column:
     return (parts[2].cast(WIDE) * _whole(BASE) + parts[1]).cast("double") * float(BASE) + parts[0]
 
 
-def share(part: list[Column], other: list[Column]) -> Column:
-    """part / (part + other) in ten thousandths, rounded half-even; null when both are 0."""
-    a, b = as_double(part), as_double(other)
-    return (F.when(only_middle(part) & only_middle(other) & (part[1] + other[1] != 0),
-                   half_even_div(part[1] * 10000, part[1] + other[1]))
-            .when(a + b != 0, F.rint(a / (a + b) * 10000.0).cast("bigint")))
+def _any_share(*sums: Column) -> Column:
+    a, b = as_double(sums[:3]), as_double(sums[3:])
+    return F.when(b == 0, 5000).otherwise(F.rint(a / (a + b) * 10000.0)).cast("bigint")
 
 
-def spread(squares: list[Column], parts: list[Column], count: Column) -> Column:
-    """The sample deviation of ``count`` (over 1, up to 50) prices, rounded to a cent, from the summed
-    parts of their squares and of themselves.
+def share(gain: list[Column], loss: list[Column]) -> Column:
+    """gain / (gain + loss) in ten thousandths, rounded half-even; a half without a loss."""
+    usual = F.when(loss[1] == 0, 5000).otherwise(half_even_div(gain[1] * 10000, gain[1] + loss[1]))
+    return F.when(only_middle(gain) & only_middle(loss), usual).otherwise(_rarely(_any_share, *gain, *loss))
 
-    count * sum(x^2) - sum(x)^2 is exact; its parts are carried over till none is negative,
-    so that nothing cancels in the floating root.
-    """
-    c = [count * q - s for q, s in zip(squares, squared(parts))]
+
+def _any_spread(*sums: Column) -> Column:
+    *squares, low, middle, high, count = sums
+    c = [count * q - s for q, s in zip(squares, squared([low, middle, high]))]
     low = c[0] + F.pmod(c[1], _whole(BASE)) * _whole(BASE)
     middle = c[2] + _div(c[1], BASE) + F.pmod(c[3], _whole(BASE)) * _whole(BASE) + _div(low, BASE ** 2)
     high = c[4] + _div(c[3], BASE) + _div(middle, BASE ** 2)
     square = (high.cast("double") * 1e52 + F.pmod(middle, _whole(BASE ** 2)).cast("double") * 1e26
               + F.pmod(low, _whole(BASE ** 2)).cast("double"))
     return rnd(F.sqrt(square / (count * (count - 1))) / 1e18, 2)
+
+
+def spread(squares: list[Column], parts: list[Column], count: Column) -> Column:
+    """The sample deviation of ``count`` (over 1, up to 50) prices, rounded to a cent, from the summed
+    parts of their squares and of themselves.
+
+    count * sum(x^2) - sum(x)^2 is exact; its parts are carried over till none is negative,
+    so that nothing cancels in the floating root.
+    """
+    return _rarely(_any_spread, *squares, *parts, count)

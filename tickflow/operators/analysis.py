@@ -30,7 +30,7 @@ def frames(stored: DataFrame, n: int = FRAME_SIZE) -> DataFrame:
 
 def frame_rolling(stored: DataFrame, n: int = FRAME_SIZE) -> DataFrame:
     """Frames with moving averages, RSI and Bollinger bands."""
-    return indicators.with_rolling_indicators(frames(stored, n), ["symbol"], "timestamp")
+    return indicators.with_rolling_indicators(frames(stored, n), ["symbol"], "timestamp", indicators.unusual_symbols(stored))
 
 
 def frame_macd(stored: DataFrame, n: int = FRAME_SIZE) -> DataFrame:

@@ -32,9 +32,9 @@ def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS, shared: bool
     return materialized(chunks) if shared else chunks
 
 
-def with_rolling(chunks: DataFrame) -> DataFrame:
-    """Moving averages, RSI and Bollinger bands on every row of every chunk."""
-    return indicators.with_rolling_indicators(chunks, ["symbol", "chunk"], "idx")
+def with_rolling(chunks: DataFrame, stored: DataFrame) -> DataFrame:
+    """Moving averages, RSI and Bollinger bands on every row of every chunk of ``stored``."""
+    return indicators.with_rolling_indicators(chunks, ["symbol", "chunk"], "idx", indicators.unusual_symbols(stored))
 
 
 def with_macd(chunks: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -56,7 +56,7 @@ def real_rows(chunks: DataFrame) -> DataFrame:
 
 
 def rolling_history(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    return real_rows(with_rolling(history_series(stored, chunk_rows, shared=False)))
+    return real_rows(with_rolling(history_series(stored, chunk_rows, shared=False), stored))
 
 
 def macd_history(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -65,7 +65,7 @@ def macd_history(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
 
 def signal_timeline(stored: DataFrame, mode: str = "reference", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Score, labels and confidence at every tick of every symbol's history."""
-    full = with_macd(with_rolling(history_series(stored, chunk_rows)), chunk_rows)
+    full = with_macd(with_rolling(history_series(stored, chunk_rows), stored), chunk_rows)
     scored = signals.with_labels(signals.with_scores(real_rows(full), mode), mode)
     return scored
 

@@ -14,8 +14,8 @@ changes the frames that hold it only:
   square root of an exact rational, rounded half-even), bands at two
   deviations.
 
-For frames with a price of 10^8 or more, or with over five decimals, the RSI and
-the deviation are rounded from a double that is right to its last digits.
+Where a frame holds a price of 10^10 or more, or one with over six decimals, its RSI
+and deviation are rounded from a double that is right to its last digits.
 
 The recursive EMA has no window-function form.  For a frame of at most a few
 hundred ticks it is a left fold over the frame's sorted array (``aggregate``),
@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions import parts
-from tickflow.functions.numeric import rnd
+from tickflow.functions.numeric import PRICE_SCALE, half_even_div, rnd, units
+from tickflow.session import materialized
 
 MA_PERIODS = (7, 20, 50)
 RSI_PERIOD = 14
@@ -39,6 +40,10 @@ BOLLINGER_PERIOD = 20
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 
+def _trailing(w: Window, n: int) -> Window:
+    return w.rowsBetween(-(n - 1), 0)
+
+
 def with_rounded_sqrt_ratio(df: DataFrame, num: str, den: str, out: str) -> DataFrame:
     """Add ``out`` = round(sqrt(num / den)) half-even, exactly, for integer-valued
     decimal columns num >= 0 and den > 0.
@@ -60,6 +65,70 @@ def with_rounded_sqrt_ratio(df: DataFrame, num: str, den: str, out: str) -> Data
     return df.drop("_q0", "_q1", "_h")
 
 
+def rolling_sums(u: Column, w: Window) -> dict[str, Column]:
+    """The raw window aggregates every rolling indicator is derived from.
+
+    Each is materialised once as a column; the exact rounding is applied in a
+    later projection, so every window aggregate is computed a single time.
+    """
+    move = F.coalesce(u - F.lag(u).over(w), F.lit(0))
+    cols = {}
+    for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD}):
+        frame = _trailing(w, n)
+        cols[f"_s{n}"] = F.sum(u).over(frame)
+        cols[f"_c{n}"] = F.count(u).over(frame)
+    bb = _trailing(w, BOLLINGER_PERIOD)
+    wide = u.cast("decimal(19,0)")
+    cols["_q"] = F.sum(wide * wide).over(bb)
+    rsi_frame = _trailing(w, RSI_PERIOD)
+    cols["_gain"] = F.sum(F.greatest(move, F.lit(0))).over(rsi_frame)
+    cols["_loss"] = F.sum(F.greatest(-move, F.lit(0))).over(rsi_frame)
+    return cols
+
+
+def with_rolling_values(raw: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
+    """Add ma7, ma20, ma50, rsi (and rsi_h in hundredths) and the Bollinger
+    columns from the raw sums of :func:`rolling_sums`."""
+    # Results are in cents, sums in finer units.
+    unit, cent = 100.0, 10 ** (scale - 2)
+    n = BOLLINGER_PERIOD
+    cnt = F.col(f"_c{n}").cast("decimal(38,0)")
+    s = F.col(f"_s{n}").cast("decimal(38,0)")
+    gain, loss = F.col("_gain").cast("decimal(24,0)"), F.col("_loss").cast("decimal(24,0)")
+    cent_squared = F.lit(cent * cent).cast("decimal(18,0)")
+    staged = raw.withColumns({
+        **{f"_m{k}": half_even_div(F.col(f"_s{k}"), F.col(f"_c{k}") * cent) for k in sorted(set(MA_PERIODS) | {n})},
+        "rsi_h": F.when(loss == 0, F.lit(5000)).otherwise(half_even_div(gain * 10000, gain + loss)),
+        "_vnum": cnt * F.col("_q").cast("decimal(38,0)") - s * s,   # n * sum(x^2) - sum(x)^2
+        # sample variance = num / den; one-value windows use den 1 and report 0
+        "_vden": F.when(cnt > 1, cnt * (cnt - 1) * cent_squared).otherwise(F.lit(1).cast("decimal(38,0)")),
+    })
+    staged = with_rounded_sqrt_ratio(staged, "_vnum", "_vden", "_root")
+    std = F.when(F.col(f"_c{n}") <= 1, F.lit(0)).otherwise(F.col("_root")).cast("bigint")
+    staged = staged.withColumn("_std", std)
+    mid, sd = F.col(f"_m{n}"), F.col("_std")
+    out = staged.withColumns({
+        **{f"ma{k}": F.col(f"_m{k}") / F.lit(unit) for k in MA_PERIODS},
+        "rsi": F.col("rsi_h") / F.lit(100.0),
+        "bb_mid": mid / F.lit(unit),
+        "bb_std": sd / F.lit(unit),
+        "bb_upper": (mid + sd * 2) / F.lit(unit),
+        "bb_lower": (mid - sd * 2) / F.lit(unit),
+    })
+    return out.drop(*[f"_m{k}" for k in sorted(set(MA_PERIODS) | {n})], "_vnum", "_vden", "_root", "_std")
+
+
+RAW_COLUMNS = ([f"_s{n}" for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD})]
+               + [f"_c{n}" for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD})]
+               + ["_q", "_gain", "_loss"])
+
+
+def _with_usual_prices(df: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
+    """The rolling indicators from prices in whole millionths."""
+    w = Window.partitionBy(*partition).orderBy(order)
+    return with_rolling_values(df.withColumns(rolling_sums(units(F.col("price")), w))).drop(*RAW_COLUMNS)
+
+
 def with_trailing_sums(df: DataFrame, w: Window, sums: dict[str, tuple[Column, Sequence[int]]]) -> DataFrame:
     """Add ``<name>_<n>``, the sum over the last n rows, for each ``{name: (whole number, ns)}``.
 
@@ -73,17 +142,16 @@ def with_trailing_sums(df: DataFrame, w: Window, sums: dict[str, tuple[Column, S
         for name, (_, ns) in sums.items() for n in ns}).drop(*[f"_{name}" for name in sums])
 
 
-def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str, price: str = "price") -> DataFrame:
-    """Add ma7, ma20, ma50, rsi, bb_mid, bb_std, bb_upper, bb_lower (doubles)
-    plus ``rsi_h`` (RSI in integer hundredths) to a series DataFrame."""
+def _with_any_prices(df: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
+    """The rolling indicators from prices in parts (see :mod:`tickflow.functions.parts`)."""
     w = Window.partitionBy(*partition).orderBy(order)
     means = sorted({*MA_PERIODS, BOLLINGER_PERIOD})
     three, five = range(3), range(5)
     cols = lambda name, count, n: [F.col(f"_{name}{i}_{n}") for i in count]
     # Moves against the row before; the first row of a series has none.
-    now = df.withColumns({f"_p{i}": p for i, p in enumerate(parts.price_parts(F.col(price)))})
+    now = df.withColumns({f"_p{i}": p for i, p in enumerate(parts.price_parts(F.col("price")))})
     now = now.withColumns({f"_d{i}": F.col(f"_p{i}") - F.lag(f"_p{i}").over(w) for i in three}
-                          | {"_up": F.col(price) > F.lag(price).over(w), "_row": F.row_number().over(w)})
+                          | {"_up": F.col("price") > F.lag("price").over(w), "_row": F.row_number().over(w)})
     moved = lambda up, i: F.when(F.col("_up") == up, F.col(f"_d{i}")).otherwise(0)
     squares = parts.squared([F.col(f"_p{i}") for i in three])
     summed = with_trailing_sums(now, w, {
@@ -96,7 +164,7 @@ def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str,
     usual = parts.only_middle(squared) & (rows > 1)
     staged = summed.withColumns({
         **{f"_m{k}": parts.mean(cols("s", three, k), count(k)) for k in means},
-        "rsi_h": F.when(parts.as_double(loss) == 0, F.lit(5000)).otherwise(parts.share(gain, loss)),
+        "rsi_h": parts.share(gain, loss),
         # Sample variance in cents for usual prices: n * sum(x^2) - sum(x)^2 by n * (n - 1).
         "_vnum": F.when(usual, rows * squared[2] - (total[1].cast("decimal(19,0)") * total[1]).cast(parts.WIDE)).otherwise(0),
         "_vden": F.when(usual, rows * (rows - 1) * 1_000_000).otherwise(1).cast(parts.WIDE),
@@ -111,6 +179,25 @@ def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str,
     return out.select(*df.columns, *[f"ma{k}" for k in MA_PERIODS], "rsi", "rsi_h", "bb_mid", "bb_std", "bb_upper", "bb_lower")
 
 
+def unusual_symbols(stored: DataFrame) -> DataFrame:
+    """The symbols with any price of 10^10 or more or with over six decimals, written once."""
+    price = F.col("price")
+    return materialized(stored.where((F.abs(price) >= 10 ** 10) | (price != F.round(price, 6))).select("symbol").distinct(),
+                        "unusual-symbols")
+
+
+def with_rolling_indicators(df: DataFrame, partition: Sequence[str], order: str, unusual: DataFrame) -> DataFrame:
+    """Add ma7, ma20, ma50, rsi, bb_mid, bb_std, bb_upper, bb_lower (doubles)
+    plus ``rsi_h`` (RSI in integer hundredths) to a series DataFrame.
+
+    The ``unusual`` symbols, few if any, are computed apart, with sums that take every storable price.
+    """
+    if unusual.isEmpty():
+        return _with_usual_prices(df, partition, order)
+    usual = _with_usual_prices(df.join(unusual, "symbol", "left_anti"), partition, order)
+    return usual.unionByName(_with_any_prices(df.join(unusual, "symbol", "left_semi"), partition, order))
+
+
 # ---------------------------------------------------------------------------
 # Frame EMA / MACD as a fold over each symbol's sorted frame array.
 
@@ -171,7 +258,7 @@ def with_frame_macd(frame: DataFrame, value_cols: Sequence[str], price: str = "p
     no extra exchange of the ticks is needed.
     """
     keep = [c for c in value_cols if c not in ("symbol", order, price)]
-    row = F.struct(F.col(order).alias("_t"), F.col(price).alias("_p"),
+    row = F.struct(F.col(order).alias("_t"), F.col("price").alias("_p"),
                    F.struct(*[F.col(c) for c in keep]).alias("_v"))
     grouped = frame.groupBy("symbol").agg(F.sort_array(F.collect_list(row)).alias("_rows"))
     folded = grouped.select("symbol", "_rows", F.expr(macd_fold_sql("_rows")).alias("_f"))
