@@ -23,6 +23,11 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
+# Spellings of infinity that Spark's parser takes beside Infinity and -Infinity.
+OTHER_INFINITY = r"\+Infinity|[+-]?INF"
+QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
+
 def parse_json(text: Column) -> Column:
     return F.from_json(text, "variant", JSON_OPTIONS)
 
@@ -35,11 +40,14 @@ def parse_one_value(text: Column) -> Column:
     braces only a comma or a closing brace, and what comes after a comma differs
     too; so text that parses in both holds nothing after its first value.  An
     object's repeated key keeps its last value where the session allows repeated
-    keys (see ``tickflow.session``).
+    keys (see ``tickflow.session``).  Values nested more than 1,000 deep and numbers
+    of more than 1,000 digits are beyond the parser and give NULL too.
     """
+    # The quoted parts are cut out only for the few texts that hold such a spelling anywhere.
+    misspelt = F.when(text.rlike(OTHER_INFINITY), F.regexp_replace(text, QUOTED, "").rlike(OTHER_INFINITY)).otherwise(False)
     in_array = parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_object.isNotNull(), F.variant_get(in_array, "$[0]", "variant"))
+    return F.when(in_object.isNotNull() & ~misspelt, F.variant_get(in_array, "$[0]", "variant"))
 
 
 def value_type(v: Column) -> Column:
@@ -80,8 +88,8 @@ class Field:
 
     @property
     def is_integer(self) -> Column:
-        whole_decimal = self.kind.startswith("DECIMAL(") & self.kind.endswith(",0)")
-        return F.coalesce(self.kind.isin(*INTEGER_TYPES) | whole_decimal, F.lit(False))
+        """Whether the value is a whole number written as one (not 5.0) that fits a long."""
+        return F.coalesce(self.kind.isin(*INTEGER_TYPES), F.lit(False))
 
     @property
     def is_string(self) -> Column:

@@ -12,7 +12,7 @@ sequence number and counts as a separate record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.jsonfields import Field, field_columns, is_object, parse_one_value, with_fields
@@ -58,6 +58,34 @@ def decode(records: DataFrame) -> DataFrame:
     return staged.withColumn("msg", F.when(F.col("decode_error").isNull(), F.col("_v"))).drop("_b64", "_utf8", "_v")
 
 
+def typed_fields(f: dict[str, Field]) -> dict[str, Column]:
+    """The fields of a message that the store types, each judged by itself: null where its rule refuses the value."""
+    instant, volume = f["timestamp"], f["volume"]
+    return {
+        "symbol": F.when(f["symbol"].is_string, f["symbol"].text()),
+        "timestamp": F.when(instant.is_string & instant.text().rlike(ISO_INSTANT_PATTERN), instant.text().try_cast("timestamp")),
+        **{name: f[name].decimal() for name in ("price", "price_change", "pct_change")},
+        "volume": (F.when(volume.is_integer, F.try_variant_get(volume.value, "$", "bigint"))
+                   .when(volume.is_string & volume.text().rlike(DIGITS_PATTERN), volume.text().try_cast("bigint"))),
+    }
+
+
+def table_of_messages(lines: DataFrame) -> DataFrame:
+    """Archived messages as a typed table: ``lines`` has a message in ``value`` and its arrival
+    hour in year, month, day and hour.
+
+    Every message gives a row, storable or not. Text columns are null unless the message has text
+    there, the others unless the store would take the value; nothing is defaulted.
+    """
+    arrival = F.to_timestamp(F.concat_ws("-", "year", "month", "day", "hour"), "yyyy-MM-dd-HH").alias("arrival_hour")
+    parsed = lines.select(arrival, parse_one_value(F.col("value")).alias("msg"))
+    parsed, f = with_fields(parsed, "msg", (*MESSAGE_KEYS, "minute"))
+    columns = typed_fields(f) | {name: F.when(f[name].is_string, f[name].text())
+                                 for name in ("name", "date", "hour", "minute", "source")}
+    order = [c if c != "source" else "minute" for c in TICK_COLUMNS] + ["source"]
+    return parsed.select("arrival_hour", *[columns[name].alias(name) for name in order])
+
+
 def classify(decoded: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add every per-record flag and typed field the consumer's rules use.
 
@@ -69,13 +97,7 @@ def classify(decoded: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
     msg = F.col("msg")
     decoded, f = with_fields(decoded, "msg", MESSAGE_KEYS)
     is_obj = msg.isNotNull()
-    ts_ok = f["timestamp"].is_string & f["timestamp"].text().rlike(ISO_INSTANT_PATTERN)
-    volume = (F.when(f["volume"].is_null, F.lit(None).cast("bigint"))
-               .when(f["volume"].is_integer, F.try_variant_get(f["volume"].value, "$", "bigint"))
-               .when(f["volume"].is_string & f["volume"].text().rlike(DIGITS_PATTERN),
-                     f["volume"].text().try_cast("bigint")))
-    volume_ok = (f["volume"].is_null | f["volume"].is_integer
-                 | (f["volume"].is_string & f["volume"].text().rlike(DIGITS_PATTERN)))
+    typed = typed_fields(f)
 
     def defaulted(field: Field, default: str):
         return F.when(~field.present, F.lit(default)).otherwise(field.text())
@@ -85,17 +107,12 @@ def classify(decoded: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
         "sym_present": f["symbol"].present,
         "sym_text": f["symbol"].text(),
         "ts_text": f["timestamp"].text(),
-        "n_symbol": F.when(f["symbol"].is_string, f["symbol"].text()),
-        "n_timestamp": F.when(ts_ok, f["timestamp"].text().try_cast("timestamp")),
+        **{f"n_{name}": value for name, value in typed.items()},
         "n_name": defaulted(f["name"], ""),
-        "n_price": f["price"].decimal(),
-        "n_price_change": f["price_change"].decimal(),
-        "n_pct_change": f["pct_change"].decimal(),
-        "n_volume": volume,
         "n_date": defaulted(f["date"], ""),
         "n_hour": defaulted(f["hour"], ""),
         "n_source": defaulted(f["source"], "simulator"),
-        "_volume_ok": volume_ok,
+        "_volume_ok": f["volume"].is_null | typed["volume"].isNotNull(),
         "pct_present": f["pct_change"].present,
         "pct_number": f["pct_change"].is_number,
         "pct_d": f["pct_change"].double(),
