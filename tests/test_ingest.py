@@ -13,12 +13,12 @@ from tickflow import schemas
 from tickflow.operators import ingest
 from tickflow.sources import tables
 
-ARRIVAL = datetime(2026, 7, 28, 11, 5, tzinfo=timezone.utc)
+ARRIVAL = datetime(2025, 11, 4, 16, 5, tzinfo=timezone.utc)
 
 # A made-up tick message in the producer's shape, for the tests only.
 BASE = {"symbol": "ZORB", "name": "Zorb Works", "price": 48.25, "price_change": 0.12,
-        "pct_change": 0.25, "volume": 7300, "timestamp": "2026-07-28T10:40:12+00:00",
-        "date": "2026-07-28", "hour": "10", "source": "simulator"}
+        "pct_change": 0.25, "volume": 7300, "timestamp": "2025-11-04T15:40:12+00:00",
+        "date": "2025-11-04", "hour": "15", "source": "simulator"}
 
 
 def b64(text: str) -> str:
@@ -89,12 +89,12 @@ def test_nan_is_a_number_but_never_an_anomaly(spark):
 
 def test_archive_key_uses_arrival_hour(spark):
     r = ingest.archive_raw(batch(spark, [BASE])).first()
-    assert r.archive_key == "year=2026/month=07/day=28/hour=11/ZORB_2026-07-28T10-40-12-00-00.json"
+    assert r.archive_key == "year=2025/month=11/day=04/hour=16/ZORB_2025-11-04T15-40-12-00-00.json"
     assert json.loads(r.payload) == BASE
 
 
 def test_two_spellings_of_one_instant_are_one_key(spark):
-    later = with_(timestamp="2026-07-28T11:40:12+01:00", price=228.0)
+    later = with_(timestamp="2025-11-04T16:40:12+01:00", price=228.0)
     store = ingest.upsert_ticks(batch(spark, [BASE, later])).collect()
     assert len(store) == 1 and float(store[0].price) == 228.0
 
@@ -263,3 +263,26 @@ def test_text_that_only_nearly_has_the_right_form_is_refused(spark):
     nearly = [with_(timestamp=BASE["timestamp"] + "\n"), with_(price="+1.5 "), with_(price="1.5\n"), with_(volume="12\n")]
     assert ingest.normalize_ticks(batch(spark, nearly)).count() == 0
     assert ingest.normalize_ticks(batch(spark, [with_(price="1.5e1")])).first().price == 15
+
+
+def test_other_spellings_of_infinity_are_not_json(spark):
+    """Made-up texts: inside a string such a spelling is text like any other."""
+    texts = ['{"a":+Infinity}', '{"a":-INF}', '{"a":INF}', '{"a":Infinity}', '{"a":-Infinity}', '{"a":"x \\" +Infinity INF"}']
+    errors = [r.decode_error for r in ingest.decode_ticks(batch(spark, texts)).orderBy("position").collect()]
+    assert errors == ["json", "json", "json", None, None, None]
+
+
+@pytest.mark.parametrize("volume,stored", [
+    (99999999999999999999, False), ("99999999999999999999", False), (5.0, False), ("5.0", False), (True, False),
+    (9223372036854775807, True), ("0005", True), (None, True)])
+def test_volumes_that_the_store_cant_hold_go_to_the_dead_letters(spark, volume, stored):
+    records = batch(spark, [with_(volume=volume)])
+    assert [r.volume for r in ingest.normalize_ticks(records).collect()] == ([volume and int(volume)] if stored else [])
+    assert [r.stage for r in ingest.rejected_records(records).collect()] == ([] if stored else ["store"])
+
+
+def test_dead_letters_by_hour(spark):
+    """Counted per arrival hour and stage; a record may fail in two stages."""
+    got = {(r.arrival_hour.hour, r.stage): r.records for r in ingest.reject_reasons_by_hour(
+        batch(spark, ["not json", "[1]", with_(pct_change=None), BASE])).collect()}
+    assert got == {(16, "decode"): 2, (16, "store"): 1, (16, "check"): 1}
