@@ -50,12 +50,12 @@ def test_tick_change_state_survives_restart(spark, odd):
     wire, inst = tables.wire_quotes(spark, odd), tables.instruments(spark, odd)
     folder = two_runs(spark, wire, ["attempt_id"],
                       lambda s, f, t: feed.start_changes(s, inst, f"{f}/changes", f"{f}/_cp", t))
-    got = spark.read.parquet(f"{folder}/changes")
+    got = feed.read_changes(spark, f"{folder}/changes")
     one_run_folder = job_folder(spark, "restart-test-single")
     replay.land(wire, one_run_folder, 3)
     feed.start_changes(replay.feed_stream(spark, one_run_folder, wire.schema), inst,
                        f"{one_run_folder}/changes", f"{one_run_folder}/_cp").awaitTermination()
-    want = spark.read.parquet(f"{one_run_folder}/changes")
+    want = feed.read_changes(spark, f"{one_run_folder}/changes")
     assert got.count() == wire.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 

@@ -2,10 +2,12 @@
 
 import json
 
+import pytest
+
 from tickflow.operators import ingest, quotes, serving
 from tickflow.plans import streams
 from tickflow.sources import tables
-from tickflow.streaming import ingest_job
+from tickflow.streaming import feed, ingest_job
 
 
 def same_rows(a, b):
@@ -53,7 +55,9 @@ def test_stream_totals_reach_producer_totals(spark, odd):
     assert same_rows(got, want)
 
 
-def test_stream_tick_changes_follow_attempt_order(spark, odd):
+@pytest.mark.parametrize("chunk", [7, 65_536])
+def test_stream_tick_changes_follow_attempt_order(spark, odd, monkeypatch, chunk):
+    monkeypatch.setattr(feed, "CHUNK_ATTEMPTS", chunk)
     import pandas as pd
     wire = pd.read_parquet(f"{odd}/wire_quotes.parquet").sort_values("attempt_id")
     inst = pd.read_parquet(f"{odd}/instruments.parquet")

@@ -114,8 +114,8 @@ def stream_tick_changes(spark: SparkSession, base_dir: str, batches: int = REPLA
     for part in replay.ranges(wire, "attempt_id", batches):
         replay.land(part, folder)
         stream = replay.feed_stream(spark, folder, wire.schema)
-        feed_streams.start_changes(stream, inst, f"{folder}/changes", f"{folder}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/changes")
+        feed_streams.start_changes(stream, inst, f"{folder}/live", f"{folder}/_checkpoint").awaitTermination()
+    return feed_streams.read_changes(spark, f"{folder}/live")
 
 
 def stream_latest_price(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:

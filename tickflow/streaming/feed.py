@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickflow.functions.numeric import floor_div
 from tickflow.operators import quotes
 from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_days
-from tickflow.streaming.ingest_job import new_run_id
+from tickflow.streaming.ingest_job import new_run_id, newest_run
 from tickflow.streaming.reports import snapshot_writer
 
 REPORT_EVERY = "10 seconds"
@@ -87,73 +82,60 @@ def start_totals(attempts: DataFrame, instruments: DataFrame, table: str, checkp
 
 # Live tick changes ----------------------------------------------------------
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("attempt_id", T.LongType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("quote_time", T.TimestampType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("prev_price", T.DoubleType()),
-    T.StructField("price_change", T.DoubleType()),
-    T.StructField("pct_change", T.DoubleType()),
-])
-# The newest quote taken: its instant in microseconds since the epoch and its price.
-STATE_SCHEMA = T.StructType([
-    T.StructField("quote_us", T.LongType()),
-    T.StructField("price", T.DoubleType()),
-])
-
-
-def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take one symbol's attempts of a micro-batch in attempt order.
-
-    The state is the newest quote taken (time and price).  Before the first
-    quote it is the instrument's opening price at no time.  A quote later than
-    the state gets changes against the state's price and becomes the state; a
-    retry or an out-of-order quote gets no change and leaves it alone.
+# A symbol's attempts are searched in ranges of this many attempt ids.
+CHUNK_ATTEMPTS = 65_536
+CHANGE_SCHEMA = ("attempt_id long, symbol string, quote_time timestamp, price double, prev_price double, "
+                 "price_change double, pct_change double, epoch long, run string")
+# The newest quote taken of each symbol; of equal instants the first one taken, which is the greatest here.
+NEWEST_SCHEMA = "symbol string, quote struct<quote_time: timestamp, first: long, price: double>, epoch long, run string"
+BEFORE_ALL = (1 << 63) - 1
+
+
+def changes_since(attempts: DataFrame, instruments: DataFrame, newest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each attempt's change against the newest quote taken before it, and the newest quotes after all of them.
+
+    Attempts count in the order of their ids. A quote later than the newest one so far gets changes
+    against its price and becomes the newest; a retry or an out-of-order quote gets none. The newest
+    quote so far is a running maximum, so it is found in chunks of a symbol's attempts, with what each
+    chunk carries over from earlier ones and from ``newest``: no task needs all attempts of a symbol.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("attempt_id", kind="stable")
-    if state.exists:
-        last_time, last_price = state.get
-    else:
-        last_time, last_price = None, (None if pd.isna(rows["open_price"].iloc[0]) else float(rows["open_price"].iloc[0]))
-    prev_out, change_out, pct_out = [], [], []
-    micros = pd.to_datetime(rows["quote_time"]).astype("int64") // 1000
-    for qt, price in zip(micros, rows["price"]):
-        price = float(price)
-        if last_time is None or qt > last_time:
-            prev = last_price
-            change = None if prev is None else round(price - prev, 2)
-            pct = None if prev is None or prev == 0 else round(change / prev * 100, 4)
-            last_time, last_price = int(qt), price
-        else:
-            prev = change = pct = None
-        prev_out.append(prev)
-        change_out.append(change)
-        pct_out.append(pct)
-    state.update((last_time, last_price))
-    yield pd.DataFrame({
-        "attempt_id": rows["attempt_id"].astype("int64"),
-        "symbol": rows["symbol"],
-        "quote_time": rows["quote_time"],
-        "price": rows["price"].astype("float64"),
-        "prev_price": pd.array(prev_out, dtype="Float64"),
-        "price_change": pd.array(change_out, dtype="Float64"),
-        "pct_change": pd.array(pct_out, dtype="Float64"),
-    })
-
-
-def changes_stream(attempts: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Per-attempt changes with each symbol's last quote carried in state."""
-    opening = instruments.select("symbol", "open_price")
-    with_open = attempts.join(opening, "symbol", "left").select(
-        "attempt_id", "symbol", "quote_time", "price", "open_price")
-    return with_open.groupBy("symbol").applyInPandasWithState(
-        _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_changes(attempts: DataFrame, instruments: DataFrame, path: str, checkpoint: str,
+    quote = F.struct("quote_time", (-F.col("attempt_id")).alias("first"), "price")
+    rows = attempts.withColumns({"quote": quote, "chunk": floor_div("attempt_id", F.lit(CHUNK_ATTEMPTS))})
+    chunks = rows.groupBy("symbol", "chunk").agg(F.max("quote").alias("quote"))
+    held = newest.select("symbol", F.col("quote").alias("held"))
+    before = lambda key, order: Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.join(held, "symbol", "left").select(
+        "symbol", "chunk", F.greatest(F.max("quote").over(before(["symbol"], "chunk")), "held").alias("carried"))
+    last = F.greatest(F.max("quote").over(before(["symbol", "chunk"], "attempt_id")), "carried")
+    seen = (rows.join(carried, ["symbol", "chunk"]).withColumn("last", last)
+            .join(instruments.select("symbol", "open_price"), "symbol", "left"))
+    taken = F.col("last").isNull() | (F.col("quote_time") > F.col("last.quote_time"))
+    previous = F.when(F.col("last").isNull(), F.col("open_price")).when(taken, F.col("last.price"))
+    changes = quotes.with_changes(seen.withColumn("prev_price", previous)).select(
+        "attempt_id", "symbol", "quote_time", "price", "prev_price", "price_change", "pct_change")
+    after = (held.withColumnRenamed("held", "quote").union(chunks.select("symbol", "quote"))
+             .groupBy("symbol").agg(F.max("quote").alias("quote")))
+    return changes, after.withColumn("quote", F.col("quote").withField("first", F.lit(BEFORE_ALL)))
+
+
+def start_changes(attempts: DataFrame, instruments: DataFrame, table: str, checkpoint: str,
                   trigger: dict | None = None):
-    """Append per-attempt changes to a Parquet table (exactly once via the file sink)."""
-    return (changes_stream(attempts, instruments).writeStream.outputMode("append")
-            .format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    """Append every attempt's changes to ``table``, which also keeps each symbol's newest quote after
+    each micro-batch. A micro-batch repeated after a failure starts from the same quotes."""
+    run_id = new_run_id()
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        newest = (newest_run(spark.read.schema(NEWEST_SCHEMA).parquet(f"{table}/newest").where(F.col("epoch") == epoch - 1))
+                  if epoch else spark.createDataFrame([], NEWEST_SCHEMA).drop("epoch", "run"))
+        changes, after = changes_since(batch, instruments, newest)
+        add_versions(changes, epoch, run_id, f"{table}/changes")
+        add_versions(after, epoch, run_id, f"{table}/newest")
+
+    return (attempts.select("attempt_id", "symbol", "quote_time", "price").writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_changes(spark: SparkSession, table: str) -> DataFrame:
+    """The changes of every attempt so far."""
+    return newest_run(spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/changes"))
