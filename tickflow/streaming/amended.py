@@ -1,6 +1,6 @@
 """Tables that a stream amends: each micro-batch rebuilds just the rows that it touches.
 
-A micro-batch first adds its input to a log partitioned by UTC day, then computes the
+A micro-batch first adds its input to a log partitioned by UTC hour, then computes the
 touched rows anew from the log and appends them as a newer version.  So late input
 amends what was reported long ago, no state has to expire, and a micro-batch repeated
 after a failure, at any point inside it, leaves the same table: copies in the log are
@@ -9,28 +9,33 @@ told by their key, and the newest version of a row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _log_hour(at: str) -> Column:
+    return F.date_format(at, "yyyy-MM-dd-HH").alias("log_hour")
+
+
 def add_to_log(rows: DataFrame, at: str, order: list[str], path: str) -> None:
-    """Add rows to the log under the day of their timestamp ``at``, clustered so that a
-    day's files stay few."""
-    (rows.withColumn("day", F.to_date(at)).repartitionByRange("day", *order)
-     .write.mode("append").partitionBy("day").parquet(path))
+    """Add rows to the log under the hour of their timestamp ``at``, clustered so that an
+    hour's files stay few."""
+    (rows.select("*", _log_hour(at)).repartitionByRange("log_hour", *order)
+     .write.mode("append").partitionBy("log_hour").parquet(path))
 
 
-def same_days(rows: DataFrame, at: str, path: str) -> DataFrame:
-    """The log's rows of the days on which ``rows`` lie."""
-    # One value per calendar day: names the partitions to read.
-    days = [r.day for r in rows.select(F.to_date(at).alias("day")).distinct().collect()]
-    log = rows.sparkSession.read.schema(rows.withColumn("day", F.to_date(at)).schema).parquet(path)
-    return log.where(F.col("day").isin(days)).drop("day")
+def same_hours(rows: DataFrame, at: str, path: str) -> DataFrame:
+    """The log's rows of the hours in which ``rows`` lie."""
+    # One value per hour: names the folders to read.
+    hours = [r.log_hour for r in rows.select(_log_hour(at)).distinct().collect()]
+    log = rows.sparkSession.read.schema(rows.select("*", _log_hour(at)).schema).parquet(path)
+    return log.where(F.col("log_hour").isin(hours)).drop("log_hour")
 
 
-def add_versions(rows: DataFrame, epoch: int, run_id: str, path: str) -> None:
+def add_versions(rows: DataFrame, epoch: int, run_id: str, path: str, *within: str) -> None:
+    """Add rows as those of a micro-batch's run, in folders by the columns ``within`` first."""
     (rows.select("*", F.lit(epoch).cast("long").alias("epoch"), F.lit(run_id).alias("run"))
-     .write.mode("append").partitionBy("epoch", "run").parquet(path))
+     .write.mode("append").partitionBy(*within, "epoch", "run").parquet(path))
 
 
 def newest_versions(versions: DataFrame, key: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators.store import KEY, WRITE_ORDER, hour_start, hourly_bars
-from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_days
+from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_hours
 from tickflow.streaming.ingest_job import new_run_id
 
 BAR_SCHEMA = ("symbol string, hour_start timestamp, open double, high double, low double, close double, "
@@ -25,7 +25,7 @@ def log_writes(writes: DataFrame, table: str) -> None:
 def report_hours(writes: DataFrame, table: str, epoch: int, run_id: str) -> None:
     """Rebuild the bars of every hour that ``writes`` touch, from all logged writes of these hours."""
     hour = hour_start(F.col("timestamp")).alias("hour_start")
-    logged = same_days(writes, "timestamp", f"{table}/writes").select("*", hour)
+    logged = same_hours(writes, "timestamp", f"{table}/writes").select("*", hour)
     touched = logged.join(writes.select("symbol", hour).distinct(), BAR_KEY, "left_semi")
     add_versions(hourly_bars(touched), epoch, run_id, f"{table}/bars")
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import floor_div
 from tickflow.operators import quotes
-from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_days
+from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_hours
 from tickflow.streaming.ingest_job import new_run_id, newest_run
 from tickflow.streaming.reports import snapshot_writer
 
@@ -16,15 +16,17 @@ REPORT_EVERY = "10 seconds"
 
 # Running totals --------------------------------------------------------------
 
-# A symbol's quotes are summed up per span of this length.
+# A symbol's quotes are summed up per span of this length, and its spans per day.
 SPAN_MICROS = 600_000_000
-SPAN_SCHEMA = ("symbol string, span long, delivered long, failed long, anomalies long, first_price double, "
-               "first_delivered long, last_price double, epoch long, run string")
-SPAN_KEY = ["symbol", "span"]
+SUMS = "delivered long, failed long, anomalies long, first_price double, first_delivered long, last_price double"
+SPAN_SCHEMA = f"symbol string, span long, {SUMS}, day date, epoch long, run string"
+DAY_SCHEMA = f"symbol string, day date, {SUMS}, epoch long, run string"
+SPAN_KEY, DAY_KEY = ["symbol", "day", "span"], ["symbol", "day"]
 
 
-def _span():
-    return floor_div(F.unix_micros("quote_time"), F.lit(SPAN_MICROS)).cast("long").alias("span")
+def _span() -> list[Column]:
+    return [F.to_date("quote_time").alias("day"),
+            floor_div(F.unix_micros("quote_time"), F.lit(SPAN_MICROS)).cast("long").alias("span")]
 
 
 def _moved():
@@ -46,11 +48,22 @@ def span_sums(attempts: DataFrame) -> DataFrame:
         F.max_by("price", "quote_time").alias("last_price"))
 
 
-def totals_of_spans(spans: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The totals over all spans (one row); a symbol's very first quote is compared with its opening price."""
-    before = F.lag("last_price").over(Window.partitionBy("symbol").orderBy("span"))
-    firsts = (spans.withColumn("_before", before).join(instruments.select("symbol", "open_price"), "symbol", "left")
-              .withColumn("prev_price", F.coalesce("_before", "open_price")))
+def joined_sums(parts: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The sums of successive spans or days as those of one: the first quote of each part but the first
+    is compared with the last price of the part before it."""
+    before = F.lag("last_price").over(Window.partitionBy(*key).orderBy(order))
+    moved = quotes.with_changes(parts.withColumn("prev_price", before), "first_price")
+    return moved.groupBy(*key).agg(
+        F.sum("delivered").alias("delivered"), F.sum("failed").alias("failed"),
+        F.sum(F.col("anomalies") + F.when(_moved(), F.col("first_delivered")).otherwise(0)).alias("anomalies"),
+        F.min_by("first_price", order).alias("first_price"), F.min_by("first_delivered", order).alias("first_delivered"),
+        F.max_by("last_price", order).alias("last_price"))
+
+
+def totals_of_days(days: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The totals over all days (one row); a symbol's very first quote is compared with its opening price."""
+    firsts = (joined_sums(days, ["symbol"], "day").join(instruments.select("symbol", "open_price"), "symbol", "left")
+              .withColumnRenamed("open_price", "prev_price"))
     anomalies = F.col("anomalies") + F.when(_moved(), F.col("first_delivered")).otherwise(0)
     total = lambda column, name: F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(name)
     return quotes.with_changes(firsts, "first_price").agg(
@@ -62,18 +75,29 @@ def start_totals(attempts: DataFrame, instruments: DataFrame, table: str, checkp
     """Report the delivered, failed and anomalous totals over all attempts seen so far on every
     trigger, as a new snapshot in ``table``/totals (see :mod:`tickflow.streaming.reports`).
 
-    A quote that arrives late changes the move of the one after it, so the spans that a
-    micro-batch touches are summed up anew (see :mod:`tickflow.streaming.amended`).
+    A quote that arrives late changes the move of the one after it, so the spans that a micro-batch
+    touches are summed up anew from their hours of the log (see :mod:`tickflow.streaming.amended`),
+    then their days from the spans. All other days keep the sums that the micro-batch before left:
+    one row per symbol and day is all that a report reads of what hasn't changed.
     """
     run_id, report = new_run_id(), snapshot_writer(f"{table}/totals")
 
     def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         add_to_log(batch, "quote_time", ["symbol", "quote_time"], f"{table}/attempts")
-        logged = same_days(batch, "quote_time", f"{table}/attempts").select("*", _span())
-        touched = logged.join(batch.select("symbol", _span()).distinct(), SPAN_KEY, "left_semi")
-        add_versions(span_sums(touched.distinct()), epoch, run_id, f"{table}/spans")
-        spans = batch.sparkSession.read.schema(SPAN_SCHEMA).parquet(f"{table}/spans")
-        report(totals_of_spans(newest_versions(spans, SPAN_KEY), instruments), epoch)
+        logged = same_hours(batch, "quote_time", f"{table}/attempts").select("*", *_span())
+        spans = batch.select("symbol", *_span()).distinct()
+        add_versions(span_sums(logged.join(spans, SPAN_KEY, "left_semi").distinct()), epoch, run_id, f"{table}/spans", "day")
+        # One value per calendar day: names the folders to read.
+        touched = [r.day for r in spans.select("day").distinct().collect()]
+        summed = spark.read.schema(SPAN_SCHEMA).parquet(f"{table}/spans").where(F.col("day").isin(touched))
+        days = joined_sums(newest_versions(summed, SPAN_KEY), DAY_KEY, "span")
+        if epoch:
+            held = newest_run(spark.read.schema(DAY_SCHEMA).parquet(f"{table}/days").where(F.col("epoch") == epoch - 1))
+            days = days.unionByName(held.where(~F.col("day").isin(touched)))
+        add_versions(days, epoch, run_id, f"{table}/days")
+        written = spark.read.schema(DAY_SCHEMA).parquet(f"{table}/days").where(F.col("epoch") == epoch)
+        report(totals_of_days(newest_run(written), instruments), epoch)
 
     return (attempts.select("attempt_id", "symbol", "quote_time", "price", "send_status").writeStream
             .foreachBatch(write).option("checkpointLocation", checkpoint)
