@@ -73,6 +73,19 @@ def test_learned_lexicon_separates_unseen_documents(spark, odd_docs):
     assert nothing.weights == {} and nothing.score("gruntoid") < 0.3
 
 
+def test_lexicon_does_not_depend_on_the_order_of_rows(spark):
+    """Every text stands twice, once labelled toxic and once clean; the insult is invented."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{w}x" for w in rng.integers(0, 300, 30)) + " gruntoid" * (i < 40) for i in range(200)]
+    rows = [(i + 1000 * copy, text, int(i < 40) * copy) for copy in (0, 1) for i, text in enumerate(texts)]
+    learned = set()
+    for parts in (1, 3, 7):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(parts)
+        lexicon = learn_lexicon(docs, docs.select("doc_id", "toxic"))
+        learned.add((lexicon.score("w1x gruntoid w2x"), lexicon.score("w1x w2x")))
+    assert len(learned) == 1 and learned.pop()[0] > 0.3
+
+
 def test_web_derivatives(spark, tmp_path):
     page = ("HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: s\r\n\r\n<title>A &amp; B</title><script>x('</p>')</script>"
             "<p>One<br>two <a href='/c?d=1'>three</a> <a href=http://[bad>four</a>")

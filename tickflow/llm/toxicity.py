@@ -145,13 +145,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
 
     Up to ``rows`` labelled documents serve, chosen by a hash of their ids. A term's
     weight is its log odds between toxic and clean documents; only terms that are far
-    commoner in toxic ones are kept, ``terms`` at most. Labels that are null or of
-    unknown documents are ignored; without toxic examples the lexicon is empty and
+    commoner in toxic ones are kept, ``terms`` at most. A document or text with several
+    labels is toxic if any of them says so, so that the order of rows never matters. Labels
+    that are null or of unknown documents are ignored; without toxic examples the lexicon is empty and
     scores everything low.
     """
-    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text"])
+    any_toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
+    chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(any_toxic)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    sample = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(any_toxic)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, totals = (Counter(), Counter()), [0, 0]
@@ -176,7 +178,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
     lexicon = Lexicon(distinct_terms([(r.term, r.weight) for r in found], terms), exceptions)
 
     evidence = F.arrow_udf(lambda column: pa.array([lexicon.evidence(t.as_py()) for t in column], pa.float64()), "double")
-    points = [(r.x, r.toxic) for r in sample.select(evidence("text").alias("x"), "toxic").collect()]
+    points = sorted((r.x, r.toxic) for r in sample.select(evidence("text").alias("x"), "toxic").collect())
     lexicon.slope, lexicon.offset = fitted_curve(points) if points else (1.0, -5.0)
     return lexicon
 
