@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import backtest, history
+from tickflow.operators import backtest, history, trading
 from tickflow.session import materialized, use_utc
 from tickflow.sources import tables
 
@@ -67,3 +69,21 @@ def signal_backtest(spark: SparkSession, base_dir: str, horizon_micros: int = ba
     # Read twice: by the signals and by the table of the buckets' first ticks.
     ticks = materialized(timeline.select("symbol", "timestamp", F.col("price_d").alias("price"), label), "signals")
     return backtest.label_returns(backtest.with_exits(ticks, horizon_micros))
+
+
+# Signals that closed before this instant choose the rules, later ones confirm them.
+SPLIT = datetime(2026, 3, 5, tzinfo=timezone.utc)
+
+
+def tune_signal_rules(spark: SparkSession, base_dir: str, split: datetime = SPLIT,
+                      horizon_micros: int = backtest.DAY_MICROS) -> DataFrame:
+    """Which RSI bounds and buying threshold picked the best rises early on, and how they did later."""
+    timeline = history.signal_timeline(_stored(spark, base_dir))
+    rules = F.when(F.col("score").isNotNull(), F.struct("rsi", (F.col("score") - F.col("rsi_points")).alias("other")))
+    ticks = materialized(timeline.select("symbol", "timestamp", F.col("price_d").alias("price"), rules.alias("rules")), "rules")
+    return backtest.tune_rules(backtest.with_exits(ticks, horizon_micros, signal_column="rules"), split)
+
+
+def simulate_trading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gain of following the short-term advice with play money, and of holding, per symbol."""
+    return trading.simulate(history.signal_timeline(_stored(spark, base_dir)))

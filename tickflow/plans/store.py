@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import store
+from tickflow.operators import correlation, store
 from tickflow.session import use_utc
 from tickflow.sources import tables
 
@@ -52,3 +52,8 @@ def anomaly_counts_by_hour(spark: SparkSession, base_dir: str, threshold: float
 def volume_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of volume per symbol."""
     return store.volume_quantiles(_stored(spark, base_dir))
+
+
+def correlated_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the hourly prices of every two listed symbols move together."""
+    return correlation.correlated_symbols(store.hourly_bars(_stored(spark, base_dir)), tables.instruments(spark, base_dir))
