@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import round_like_python
 from tickflow.operators.quotes import with_changes
-from tickflow.operators.store import current_ticks
+from tickflow.operators.store import current_ticks, hour_start, in_recent_hours
 
 FRAME = 100
 
@@ -18,7 +18,7 @@ def symbol_risk(stored: DataFrame, n: int = FRAME) -> DataFrame:
     Volatility is the sample deviation of the changes between neighbours, drawdown the
     greatest fall from one price to a later one.  Both are null with fewer than two ticks.
     """
-    ticks = current_ticks(stored, ["price"]).where("price > 0")
+    ticks = current_ticks(in_recent_hours(stored, n, F.col("price") > 0), ["price"]).where("price > 0")
     newest = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
     frame = (ticks.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= n)
              .select("symbol", "timestamp", F.col("price").cast("double").alias("p")))
@@ -49,12 +49,16 @@ def rank_by_risk(stored: DataFrame, watchlist: DataFrame) -> DataFrame:
 def market_overview(stored: DataFrame, universe: DataFrame, watchlist: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per watchlist symbol: latest price, the day's move, range, volume and anomalies, and its signal.
 
-    The day is the UTC date of the newest tick of any symbol.
+    The day is the UTC date of the newest tick of any symbol.  Besides that day's ticks only
+    the last hour with ticks before it is reduced, which holds the previous close.
     """
     newest = stored.agg(F.max("timestamp").alias("t")).select(F.to_date("t").alias("day")).first().day
     wanted = watchlist.select("symbol", "position")
-    ticks = current_ticks(stored.join(wanted, "symbol", "left_semi"), ["price", "pct_change", "volume"])
-    today = F.to_date("timestamp") == F.lit(newest)
+    today, hour = F.to_date("timestamp") == F.lit(newest), hour_start(F.col("timestamp"))
+    watched = stored.join(wanted, "symbol", "left_semi")
+    last_hours = watched.where(~today).groupBy("symbol").agg(F.max(hour).alias("_last_hour"))
+    needed = watched.join(last_hours, "symbol", "left").where(today | (hour == F.col("_last_hour")))
+    ticks = current_ticks(needed, ["price", "pct_change", "volume"])
     price = F.col("price").cast("double")
     last = lambda condition: F.max(F.when(condition, F.struct("timestamp", price.alias("price"))))
     days = ticks.groupBy("symbol").agg(

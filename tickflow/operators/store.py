@@ -59,27 +59,40 @@ def write_compacted(stored: DataFrame, path: str, partitions: int | None = None)
     parted.sortWithinPartitions("symbol", "timestamp").write.mode("errorifexists").parquet(path)
 
 
-def newest_since(stored: DataFrame, n: int) -> DataFrame:
-    """Per symbol an instant, ``since``, from which on it has at least n current ticks.
+def recent_hours(stored: DataFrame, n: int, usable: Column | None = None) -> DataFrame:
+    """The hours that hold each symbol's newest n current ticks, at most n rows a symbol.
 
     Minutes with ticks are never more than instants with ticks, and fit one number per
-    symbol and hour, so copies and rewrites don't matter and little is shuffled.  Symbols
-    with fewer such minutes have no row.
+    symbol and hour, so copies and rewrites don't matter and little is shuffled.  An hour is
+    left out once later ones have n minutes with ticks.  With ``usable``, the newest n among
+    the usable ticks are meant; then a minute counts if every write in it is usable.
     """
-    hour = hour_start(F.col("timestamp")).alias("since")
-    minutes = F.bit_count(F.bit_or(F.expr("shiftleft(1L, minute(timestamp))"))).alias("_minutes")
-    newest_first = (Window.partitionBy("symbol").orderBy(F.col("since").desc())
-                    .rowsBetween(Window.unboundedPreceding, 0))
-    return (stored.groupBy("symbol", hour).agg(minutes).withColumn("_seen", F.sum("_minutes").over(newest_first))
-            .where(F.col("_seen") >= n).groupBy("symbol").agg(F.max("since").alias("since")))
+    minute = F.expr("shiftleft(1L, minute(timestamp))")
+    seen = F.bit_or(minute)
+    if usable is not None:
+        seen = seen.bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(F.when(~usable, minute)), F.lit(0))))
+    newer = Window.partitionBy("symbol").orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (stored.groupBy("symbol", hour_start(F.col("timestamp")).alias("hour")).agg(F.bit_count(seen).alias("_minutes"))
+            .withColumn("_newer", F.coalesce(F.sum("_minutes").over(newer), F.lit(0))).where(F.col("_newer") < n)
+            .select("symbol", "hour"))
+
+
+def in_recent_hours(stored: DataFrame, n: int, usable: Column | None = None) -> DataFrame:
+    """The writes in each symbol's :func:`recent_hours`.
+
+    The table of hours is written first, so that the planner knows its size: where it is
+    small it is broadcast, else both sides are shuffled by symbol and hour, which spreads a
+    busy symbol over many tasks.
+    """
+    hours = materialized(recent_hours(stored, n, usable), "recent-hours")
+    return (stored.withColumn("_hour", hour_start(F.col("timestamp")))
+            .join(hours.select("symbol", F.col("hour").alias("_hour")), ["symbol", "_hour"], "left_semi").drop("_hour"))
 
 
 def newest_current(stored: DataFrame, n: int = 100, columns: Sequence[str] = ("price",)) -> DataFrame:
     """The n newest current ticks of every symbol, with ``recency`` 1 = newest.
 
-    Ticks older than :func:`newest_since` are left out where they are read: that table has
-    one row per symbol and is written first, so that the planner knows its size and
-    broadcasts it where it is small.  The remaining writes are reduced to current ticks by
+    Only :func:`recent_hours` are read in full.  Their writes are reduced to current ticks by
     an aggregation whose partial step runs map-side, so repeated writes and copies of one
     key collapse before any shuffle.  The per-symbol limit then runs once per map
     partition before the second shuffle (a partial ``WindowGroupLimit``), so
@@ -87,9 +100,7 @@ def newest_current(stored: DataFrame, n: int = 100, columns: Sequence[str] = ("p
     symbol is.
     """
     values = [c for c in columns if c not in KEY and c not in WRITE_ORDER]
-    since = materialized(newest_since(stored, n), "newest-since")
-    recent = stored.join(since, "symbol", "left").where("since is null or timestamp >= since")
-    cur = current_ticks(recent, values)
+    cur = current_ticks(in_recent_hours(stored, n), values)
     by_time = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
     return (cur.withColumn("recency", F.row_number().over(by_time))
             .where(F.col("recency") <= n)
