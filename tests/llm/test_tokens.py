@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tickflow.llm.packing import Packer, pack
 from tickflow.llm.token_counts import token_count
-from tickflow.llm.word_table import encode_and_decode
+from tickflow.llm.word_table import encode_and_decode, slots_for
 
 
 @pytest.mark.parametrize("which", ["odd_docs", "some_docs"])
@@ -69,8 +69,18 @@ def test_encoding_and_decoding(request, which, word_tokenizer):
     for i, text in texts_of(docs):
         ids = library.encode(text, add_special_tokens=False).ids
         want.append((i, len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)))
-    got = encode_and_decode(docs, word_tokenizer, slots=7, block_chars=3000).collect()
-    assert sorted(map(tuple, got)) == sorted(want)
+    for limits in ({}, {"slots": 7, "block_chars": 3000}, {"slots": 2, "block_chars": 3000, "known_words": 20}):
+        got = encode_and_decode(docs, word_tokenizer, **limits)
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+        # The places of the words, the bulk of the data, are joined where they lie.
+        plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("Exchange hashpartitioning(block") == 1
+    assert not [t.name for t in docs.sparkSession.catalog.listTables() if t.name.startswith("word_table")]
+
+
+def test_slots_of_words_follow_the_text():
+    assert slots_for(0) == slots_for(1 << 30) == 256
+    assert slots_for(100 << 40) == 256 * 20
 
 
 def test_empty_tables(no_docs, byte_tokenizer, word_tokenizer):

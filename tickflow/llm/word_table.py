@@ -10,6 +10,7 @@ order; pieces come from the tokenizer's id-to-piece table.
 from __future__ import annotations
 
 import json
+import math
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,11 @@ BLOCK_SCHEMA = "block long, docs array<long>, sizes array<int>, places binary, s
 RESULT_SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
 # Characters of text in a block, at least, unless its partition ends.
 BLOCK_CHARS = 16_000_000
+# Slots up to this many bytes of text; four times the text has twice the slots, as the
+# number of different words grows about with the square root of the text.
+SLOTS, SLOTS_BYTES = 256, 256 << 30
+# Words that a task remembers at once.
+KNOWN_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -113,10 +119,16 @@ def split_blocks(slots: int, block_chars: int):
     return split
 
 
-def encode_words(tokenizer: str):
+def slots_for(n_bytes: int) -> int:
+    return max(SLOTS, math.ceil(SLOTS * math.sqrt(n_bytes / SLOTS_BYTES)))
+
+
+def encode_words(tokenizer: str, known_words: int = KNOWN_WORDS):
     """Rows (slot, block, words), ordered by slot, to the ids of each word.
 
-    A word is encoded when its slot first shows it, and remembered till the slot ends.
+    A word is encoded when its slot first shows it, and remembered till the slot ends. A slot
+    with more different words than ``known_words`` forgets them and encodes again those it
+    meets again, so memory stays bounded.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -127,7 +139,7 @@ def encode_words(tokenizer: str):
             ids, counts = [], []
             for slot, words in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
                 words = unpack(words).decode().split("\n") if words else []
-                if slot != current:
+                if slot != current or len(known) > known_words:
                     known, current = {}, slot
                 new = [w for w in words if w not in known]
                 for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
@@ -178,24 +190,30 @@ def join_back(tokenizer: str):
     return join
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, slots: int = 256, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, slots: int | None = None, block_chars: int = BLOCK_CHARS,
+                      known_words: int = KNOWN_WORDS) -> DataFrame:
     """Every document's token ids and the text they decode to.
 
     ``tokenizer`` is the JSON text of a word-level BPE file (white space never
     inside a token, no decoder), used without added begin or end tokens, truncation
     or padding. Returns doc_id, n_tokens, ids (decimal, joined by a space) and
     decoded. Null and empty texts have no ids and decode to ''; repeated rows give
-    a row each; an empty table gives no rows.
+    a row each; an empty table gives no rows. A very long text is encoded like any other
+    and fills a block alone. ``slots`` shares out the distinct words; without it, their
+    number follows from the size of the texts.
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "word-table")
+    slots = slots or slots_for(texts(docs).agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0)
     # Stored by block, so that the places, the bulk of the data, aren't shuffled for the last join.
     name = folder.rsplit("/", 1)[1].replace("-", "_")
     (texts(docs).mapInArrow(split_blocks(slots, block_chars), BLOCK_SCHEMA).write.option("compression", "zstd")
      .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", f"{folder}/blocks")
      .saveAsTable(name))
     blocks = spark.table(name)
+    # What was read stays readable: the catalog forgets the name, and the files lie in the job's folder.
+    spark.sql(f"DROP TABLE {name}")
     words = (blocks.select("block", F.posexplode("words").alias("slot", "words"))
              .select("slot", "block", "words").repartition("slot").sortWithinPartitions("slot"))
-    encoded = words.mapInArrow(encode_words(tokenizer), "block long, slot int, counts binary, ids binary")
+    encoded = words.mapInArrow(encode_words(tokenizer, known_words), "block long, slot int, counts binary, ids binary")
     return (blocks.select("block", "docs", "sizes", "places", "slots").groupBy("block")
             .cogroup(encoded.groupBy("block")).applyInArrow(join_back(tokenizer), RESULT_SCHEMA))
