@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from odd_texts import texts_of
 from sentencepiece import SentencePieceProcessor
@@ -90,3 +91,13 @@ def test_long_texts_are_merged_in_parts(monkeypatch, byte_tokenizer, model):
 
 def test_empty_table(no_docs, byte_tokenizer, model):
     assert aligned_tokens(no_docs, byte_tokenizer, model).count() == 0
+
+
+def test_few_blocks_are_read_at_once(monkeypatch, tmp_path, some_docs, byte_tokenizer, model):
+    monkeypatch.setattr(token_alignment, "job_folder", lambda spark, job: str(tmp_path))
+    whole = sorted(map(tuple, aligned_tokens(some_docs.coalesce(1), byte_tokenizer, model, block_links=5_000).collect()))
+    [file] = [pq.ParquetFile(f).metadata for f in (tmp_path / "blocks").glob("*.parquet")]
+    assert file.num_rows > 10
+    assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= token_alignment.GROUP_BLOCKS
+    monkeypatch.undo()
+    assert sorted(map(tuple, aligned_tokens(some_docs, byte_tokenizer, model).collect())) == whole

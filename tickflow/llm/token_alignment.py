@@ -34,10 +34,15 @@ BLOCK_SCHEMA = ("block long, docs array<long>, n_links array<long>, links binary
                 "pairs array<struct<a:int,b:int,n:long>>")
 RESULT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 # Tokens merged at once, and overlaps in a block, at least, unless the input ends.
-MERGE_TOKENS, BLOCK_LINKS = 250_000, 1_000_000
+MERGE_TOKENS, BLOCK_LINKS = 100_000, 1_000_000
+# Blocks that are written and read together. A block takes megabytes, and Spark reads thousands of a file's
+# rows at once unless a row group ends before.
+GROUP_BLOCKS = 2
 # Flags of an overlap, above its pair's place: a token of this side starts here.
 NEW_A, NEW_B, PLACE = np.uint32(1 << 31), np.uint32(1 << 30), np.uint32((1 << 30) - 1)
 WORD_GAP, OTHER_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s|^\s|\s$")
+# Characters of a text that is encoded at once; the words of a longer one are encoded one by one.
+WHOLE_TEXT = 1_000_000
 # Words whose ids a worker remembers, about, and the longest one.
 REMEMBERED_WORDS, LONGEST_WORD = 200_000, 60
 
@@ -98,18 +103,18 @@ def words_of(text: str) -> list[str]:
 def overlaps(parts: list[tuple[np.ndarray, np.ndarray]], a_side: Side, b_side: Side) -> pd.DataFrame:
     """All overlapping tokens (a, b) of texts given as their ids on both sides, in order.
 
-    ``at`` is the place of the overlap's first byte, ``a_at`` and ``b_at`` those of the tokens.
+    ``at`` is the place of the overlap's first byte, ``a_at`` and ``b_at`` those of the tokens. Both sides
+    of a text have the same bytes, so places count through all texts.
     """
     def tokens(name: str, ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
         joined = np.concatenate(ids)
         start = np.cumsum(sizes[joined]) - sizes[joined]
-        return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "at": start,
-                             name: joined, f"{name}_at": start})
+        return pd.DataFrame({"at": start, name: joined, f"{name}_at": start})
 
     a = tokens("a", [p[0] for p in parts], a_side.sizes)
     b = tokens("b", [p[1] for p in parts], b_side.sizes)
-    covered = pd.merge_asof(a, b, on="at", by="doc")
-    covering = pd.merge_asof(b, a, on="at", by="doc")
+    covered = pd.merge_asof(a, b, on="at")
+    covering = pd.merge_asof(b, a, on="at")
     both = pd.concat([covered, covering[covering["a_at"] != covering["at"]]])
     return both.sort_values("at", kind="stable")
 
@@ -126,8 +131,8 @@ def cut_where_both_start(a: np.ndarray, b: np.ndarray, a_side: Side, b_side: Sid
         yield a[i[k]:i[l]], b[j[k]:j[l]]
 
 
-def align_blocks(tokenizer: str, model: bytes):
-    """Documents to blocks (see :data:`BLOCK_SCHEMA`)."""
+def align_blocks(tokenizer: str, model: bytes, block_links: int):
+    """Documents to blocks (see :data:`BLOCK_SCHEMA`) of ``block_links`` overlaps, at least, unless the input ends."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_side, b_side = byte_level_side(tokenizer), piece_side(model)
         made = TaskContext.get().partitionId() << 32
@@ -154,7 +159,7 @@ def align_blocks(tokenizer: str, model: bytes):
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                words = words_of(text) if text else []
+                words = [] if not text else [f" {text}"] if len(text) <= WHOLE_TEXT else words_of(text)
                 a, b = a_side.encode(words), b_side.encode(words)
                 n_links = 0
                 if text and a_side.text(a) == b_side.text(b) == f" {text}".encode():
@@ -170,7 +175,7 @@ def align_blocks(tokenizer: str, model: bytes):
                 docs.append(doc)
                 sizes.append(n_links)
                 held += n_links
-                if held >= BLOCK_LINKS:
+                if held >= block_links:
                     if parts:
                         merge()
                     yield block()
@@ -205,10 +210,10 @@ def groups_text(a: np.ndarray, b: np.ndarray, new_a: np.ndarray, new_b: np.ndarr
 
 def counted(blocks: pa.Table, known: pa.Table) -> pa.Table:
     """A block and the corpus-wide counts of its pairs to a row for each of its documents."""
-    block, known = blocks.to_pylist()[0], known.sort_by("place")
+    block, order = blocks.to_pylist()[0], np.argsort(known["place"].to_numpy())
     links = np.frombuffer(block["links"], "<u4")
     place, new_a, new_b = (links & PLACE).astype(np.int64), links & NEW_A > 0, links & NEW_B > 0
-    a, b, count, best = (known[c].to_numpy() for c in ("a", "b", "count", "best"))
+    a, b, count, best = (known[c].to_numpy()[order] for c in ("a", "b", "count", "best"))
     ends = np.cumsum(np.array(block["n_links"], np.int64))
 
     def per_doc(values: np.ndarray) -> np.ndarray:
@@ -221,7 +226,7 @@ def counted(blocks: pa.Table, known: pa.Table) -> pa.Table:
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
-def aligned_tokens(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
+def aligned_tokens(docs: DataFrame, tokenizer: str, model: bytes, block_links: int = BLOCK_LINKS) -> DataFrame:
     """How the tokens of two tokenizers cover each document.
 
     ``tokenizer`` is the JSON text of a byte-level BPE file (side A), ``model`` a sentencepiece
@@ -234,7 +239,8 @@ def aligned_tokens(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     merged in parts, in one task.
     """
     spark, path = docs.sparkSession, f"{job_folder(docs.sparkSession, 'token-alignment')}/blocks"
-    texts(docs).mapInArrow(align_blocks(tokenizer, model), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
+    (texts(docs).mapInArrow(align_blocks(tokenizer, model, block_links), BLOCK_SCHEMA)
+     .write.options(**{"compression": "zstd", "parquet.block.row.count.limit": GROUP_BLOCKS}).parquet(path))
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     pairs = (blocks.select(F.col("block").alias("holder"), F.posexplode("pairs").alias("place", "pair"))
              .select("holder", "place", "pair.*"))
