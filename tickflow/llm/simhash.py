@@ -29,7 +29,9 @@ from tickflow.session import materialized
 # Fingerprints of a shard that one task searches; larger shards are cut.
 SHARD_LIMIT = 8192
 # Pairs of a query and a tree node looked at together.
-FRONTIER = 1 << 20
+FRONTIER = 1 << 17
+# Shingles of a text whose bits are spread out together.
+SPREAD = 1 << 14
 
 
 def simhash(text: str, words: int = 4) -> int:
@@ -45,8 +47,10 @@ def simhash(text: str, words: int = 4) -> int:
         hashes = [digest(plain, 42)]
     else:
         hashes = [digest(plain[a:b - 1], 42) for a, b in zip(ends, ends[words:])]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    most = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
+    octets = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
+    ones = sum(np.unpackbits(octets[i:i + SPREAD], axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+               for i in range(0, len(octets), SPREAD))
+    most = ones * 2 > len(hashes)
     return int(np.packbits(most, bitorder="little").view("<i8")[0])
 
 
