@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from tickflow.operators import ingest, quotes, serving
@@ -106,3 +107,13 @@ def test_a_feed_without_alerts_or_ticks_gives_empty_tables(spark, odd):
     assert ingest_job.read_alerts(spark, sinks).count() == 0
     assert ingest_job.read_store(spark, sinks).columns == ingest.upsert_ticks(records).columns
     assert ingest_job.read_store(spark, sinks).count() == 0
+
+
+def test_a_replay_lands_in_bounded_files_where_rows_are_read(spark, odd, tmp_path):
+    from tickflow.sources import replay
+
+    records = tables.delivery_records(spark, odd)
+    per_batch = replay.land_for_batches(records, str(tmp_path), 4, file_rows=50)
+    files = [pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "feed").glob("*.parquet")]
+    assert sum(files) == records.count() and max(files) <= 50
+    assert per_batch == len(files) // 4

@@ -8,6 +8,8 @@ new folders below the session's checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
@@ -24,12 +26,11 @@ from tickflow.streaming.reports import latest_snapshot
 REPLAY_BATCHES = 4
 
 
-def _replayed(spark: SparkSession, df: DataFrame, job: str, batches: int) -> tuple[str, DataFrame]:
-    """A new job folder and the table as a stream of about ``batches`` micro-batches."""
+def _replayed(spark: SparkSession, df: DataFrame, job: str, batches: int) -> tuple[str, Callable[[], DataFrame]]:
+    """A new job folder, and a function that opens the table as a stream of about ``batches`` micro-batches."""
     folder = job_folder(spark, job)
-    files = batches * max(1, df.rdd.getNumPartitions() // batches)
-    replay.land(df, folder, files)
-    return folder, replay.feed_stream(spark, folder, df.schema, files // batches)
+    files = replay.land_for_batches(df, folder, batches)
+    return folder, lambda: replay.feed_stream(spark, folder, df.schema, files)
 
 
 def run_consumer(spark: SparkSession, records: DataFrame, batches: int = REPLAY_BATCHES,
@@ -52,11 +53,11 @@ def run_consumer(spark: SparkSession, records: DataFrame, batches: int = REPLAY_
             raise _Interrupted(f"stopped inside micro-batch {epoch}")
 
         try:
-            ingest_job.start(stream, sinks, batch_writer=interrupted).awaitTermination()
+            ingest_job.start(stream(), sinks, batch_writer=interrupted).awaitTermination()
         except StreamingQueryException:
             pass
-        stream = replay.feed_stream(spark, folder, records.schema, 1)
-    ingest_job.start(stream, sinks).awaitTermination()
+        stream = lambda: replay.feed_stream(spark, folder, records.schema, 1)
+    ingest_job.start(stream(), sinks).awaitTermination()
     return sinks
 
 
@@ -87,7 +88,7 @@ def stream_anomaly_alerts(spark: SparkSession, base_dir: str, batches: int = REP
     use_utc(spark)
     records = tables.delivery_records(spark, base_dir)
     folder, stream = _replayed(spark, records, "stream-alerts", batches)
-    latest.start_alerts(stream, f"{folder}/alerts", f"{folder}/_checkpoint").awaitTermination()
+    latest.start_alerts(stream(), f"{folder}/alerts", f"{folder}/_checkpoint").awaitTermination()
     return latest.read_alerts(spark, f"{folder}/alerts")
 
 
@@ -98,7 +99,7 @@ def stream_feed_totals(spark: SparkSession, base_dir: str, batches: int = 2,
     use_utc(spark)
     wire, inst = tables.wire_quotes(spark, base_dir), tables.instruments(spark, base_dir)
     folder, stream = _replayed(spark, wire, "stream-feed-totals", batches)
-    q = feed_streams.start_totals(stream, inst, folder, f"{folder}/_checkpoint", {"processingTime": every})
+    q = feed_streams.start_totals(stream(), inst, folder, f"{folder}/_checkpoint", {"processingTime": every})
     try:
         q.processAllAvailable()
     finally:
@@ -123,7 +124,7 @@ def stream_latest_price(spark: SparkSession, base_dir: str, batches: int = REPLA
     use_utc(spark)
     stored = tables.stored_ticks(spark, base_dir)
     folder, stream = _replayed(spark, stored, "stream-latest-price", batches)
-    latest.start_latest_price(stream, f"{folder}/latest", f"{folder}/_checkpoint").awaitTermination()
+    latest.start_latest_price(stream(), f"{folder}/latest", f"{folder}/_checkpoint").awaitTermination()
     return latest_snapshot(spark, f"{folder}/latest")
 
 
@@ -131,7 +132,7 @@ def stream_hourly_bars(spark: SparkSession, base_dir: str, batches: int = REPLAY
     """Hourly bars maintained from the store's write stream; late ticks and corrections amend them."""
     use_utc(spark)
     folder, stream = _replayed(spark, tables.stored_ticks(spark, base_dir), "stream-hourly-bars", batches)
-    bars.start_bars(stream, f"{folder}/hours", f"{folder}/_checkpoint").awaitTermination()
+    bars.start_bars(stream(), f"{folder}/hours", f"{folder}/_checkpoint").awaitTermination()
     return bars.read_bars(spark, f"{folder}/hours")
 
 
