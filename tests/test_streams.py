@@ -117,3 +117,9 @@ def test_a_replay_lands_in_bounded_files_where_rows_are_read(spark, odd, tmp_pat
     files = [pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "feed").glob("*.parquet")]
     assert sum(files) == records.count() and max(files) <= 50
     assert per_batch == len(files) // 4
+
+
+def test_a_restarted_consumer_takes_batches_as_large_as_before(spark, odd):
+    records = tables.delivery_records(spark, odd).repartition(12)
+    sinks = streams.run_consumer(spark, records, batches=4, stop_in_epoch=1)
+    assert spark.read.parquet(sinks.outcomes).select("epoch").distinct().count() == 4

@@ -56,7 +56,6 @@ def run_consumer(spark: SparkSession, records: DataFrame, batches: int = REPLAY_
             ingest_job.start(stream(), sinks, batch_writer=interrupted).awaitTermination()
         except StreamingQueryException:
             pass
-        stream = lambda: replay.feed_stream(spark, folder, records.schema, 1)
     ingest_job.start(stream(), sinks).awaitTermination()
     return sinks
 
