@@ -10,7 +10,7 @@ from tickflow.operators.persistent_store import merge_ticks, read_store
 from tickflow.operators.store import current_ticks
 from tickflow.plans import ingest as jobs
 from tickflow.schemas import TICK_COLUMNS
-from tickflow.session import remove_job_folders
+from tickflow.session import materialized, remove_job_folders
 from tickflow.sources import tables
 
 TEXTS = ["symbol", "name", "date", "hour", "minute", "source"]
@@ -92,3 +92,13 @@ def test_archive_holds_each_object_once_in_its_hour(spark, odd):
     assert same(written, ingest.archive_raw(tables.delivery_records(spark, odd)))
     assert written.count() == written.select("archive_key").distinct().count()
     assert all("/year=" in f and "/hour=" in f for f in written.inputFiles())
+
+
+def test_writes_placed_by_day_are_merged_where_they_lie(spark, odd, capsys):
+    writes = ingest.store_writes(ingest.classified(tables.delivery_records(spark, odd))).withColumn("day", F.to_date("timestamp"))
+    placed = materialized(writes).repartitionByRange("day", "symbol", "timestamp")
+    merged = ingest.merged_writes(placed, "day")
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    want = ingest.merged_writes(writes)
+    assert merged.count() == want.count() and merged.drop("day").exceptAll(want).count() == 0

@@ -282,14 +282,17 @@ def store_writes(cl: DataFrame) -> DataFrame:
 WRITE_ORDER = ["arrival_time", "batch_id", "position", "shard_id"]
 
 
-def merged_writes(writes: DataFrame) -> DataFrame:
+def merged_writes(writes: DataFrame, *parts: str) -> DataFrame:
     """One row per (symbol, timestamp instant): the last write by
     (arrival_time, batch_id, position, shard_id), with these columns, so that
-    later writes can be merged in the same way."""
+    later writes can be merged in the same way.
+
+    ``parts`` are columns that follow from the instant. Writes that are already
+    placed by ranges of them and the key are merged where they lie."""
     values = [c for c in TICK_COLUMNS if c not in ("symbol", "timestamp")]
     last = F.max(F.struct(*WRITE_ORDER, *values))
-    return writes.groupBy("symbol", "timestamp").agg(last.alias("_w")).select(
-        "symbol", "timestamp", *[F.col(f"_w.{c}").alias(c) for c in values + WRITE_ORDER])
+    return writes.groupBy(*parts, "symbol", "timestamp").agg(last.alias("_w")).select(
+        *parts, "symbol", "timestamp", *[F.col(f"_w.{c}").alias(c) for c in values + WRITE_ORDER])
 
 
 def last_writes(writes: DataFrame) -> DataFrame:

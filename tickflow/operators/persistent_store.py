@@ -68,8 +68,8 @@ def merge_ticks(writes: DataFrame, store: str) -> int:
     if changed:
         touched = new.unionByName(old).where(F.col("day").isin(changed))
         version = new_run_id()
-        (merged_writes(touched).withColumns({"day": F.to_date("timestamp"), "version": F.lit(version)})
-         .repartitionByRange("day", *KEY).sortWithinPartitions("day", *KEY)
+        (merged_writes(touched.repartitionByRange("day", *KEY), "day").withColumn("version", F.lit(version))
+         .sortWithinPartitions("day", *KEY)
          .write.mode("append").partitionBy("day", "version").parquet(f"{store}/ticks"))
         (spark.createDataFrame([(day, version) for day in changed], VERSION_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{store}/versions"))
