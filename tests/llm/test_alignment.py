@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from odd_texts import texts_of
@@ -101,3 +102,22 @@ def test_few_blocks_are_read_at_once(monkeypatch, tmp_path, some_docs, byte_toke
     assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= token_alignment.GROUP_BLOCKS
     monkeypatch.undo()
     assert sorted(map(tuple, aligned_tokens(some_docs, byte_tokenizer, model).collect())) == whole
+
+
+def test_words_are_encoded_once_while_remembered(monkeypatch, byte_tokenizer, model):
+    rng, words = np.random.default_rng(5), [f"word{i}" for i in range(300)]
+    texts = [" ".join(rng.permutation(words)) for _ in range(40)]
+    monkeypatch.setattr(token_alignment.TaskContext, "get", lambda: type("Context", (), {"partitionId": lambda self: 0})())
+    encoded = []
+    encode = token_alignment.Side.encode
+    monkeypatch.setattr(token_alignment.Side, "encode", lambda side, some: encoded.append("".join(some)) or encode(side, some))
+
+    def sizes(block_links):
+        rows = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+        blocks = token_alignment.align_blocks(byte_tokenizer, model, block_links)(iter([rows]))
+        return [n for block in blocks for n in block.column(2)[0].as_py()]
+
+    whole = sizes(1_000_000)
+    assert sum(map(len, encoded)) == 2 * sum(len(w) + 1 for w in words)
+    monkeypatch.setattr(token_alignment, "REMEMBERED_WORDS", 100)
+    assert sizes(1_000) == whole

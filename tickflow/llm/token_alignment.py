@@ -5,6 +5,9 @@ covers its first byte, or one that starts inside it. ``merge_asof`` finds the co
 token of every start, from each side to the other; both directions together are all
 overlaps. Where tokens of both sides start at one byte, a new group begins.
 
+No token reaches over a single space between two words, so a worker encodes and merges
+each word it meets once and looks its overlaps up from then on.
+
 Blocks of documents keep their overlaps as places in a list of distinct id pairs. Only
 these lists are shuffled: pairs are counted over the whole corpus, and the counts go
 back to the blocks.
@@ -14,9 +17,9 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -33,37 +36,31 @@ from tickflow.session import job_folder
 BLOCK_SCHEMA = ("block long, docs array<long>, n_links array<long>, links binary, "
                 "pairs array<struct<a:int,b:int,n:long>>")
 RESULT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-# Tokens merged at once, and overlaps in a block, at least, unless the input ends.
+# Tokens merged at once, about, and overlaps in a block. A block ends after twice as many bytes: overlaps have
+# some two bytes on average, and never less than one.
 MERGE_TOKENS, BLOCK_LINKS = 100_000, 1_000_000
 # Blocks that are written and read together. A block takes megabytes, and Spark reads thousands of a file's
 # rows at once unless a row group ends before.
 GROUP_BLOCKS = 2
 # Flags of an overlap, above its pair's place: a token of this side starts here.
 NEW_A, NEW_B, PLACE = np.uint32(1 << 31), np.uint32(1 << 30), np.uint32((1 << 30) - 1)
-WORD_GAP, OTHER_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s|^\s|\s$")
-# Characters of a text that is encoded at once; the words of a longer one are encoded one by one.
-WHOLE_TEXT = 1_000_000
-# Words whose ids a worker remembers, about, and the longest one.
-REMEMBERED_WORDS, LONGEST_WORD = 200_000, 60
+# A single space between two other characters.
+WORD_GAP = re.compile(r" (?=\S)(?<=\S )")
+# Words that are encoded together.
+JOINED_WORDS = 500
+# Words, and overlaps in them, that a worker remembers before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_LINKS = 400_000, 4_000_000
 
 
 class Side:
     """One tokenizer: the ids of a text that begins with a space, and the bytes of each id."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], pieces: list[bytes]):
-        self.encode_words, self.pieces = encode, pa.array(pieces, pa.large_binary())
+    def __init__(self, encode_text: Callable[[str], list[int]], pieces: list[bytes]):
+        self.encode_text, self.pieces = encode_text, pa.array(pieces, pa.large_binary())
         self.sizes = np.array([len(p) for p in pieces])
-        self.known: dict[str, bytes] = {}
 
     def encode(self, words: list[str]) -> np.ndarray:
-        known = self.known
-        new = list({w for w in words if w not in known})
-        ids = {w: array("I", i).tobytes() for w, i in zip(new, self.encode_words(new))}
-        found = b"".join([known.get(w) or ids[w] for w in words])
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        known.update((w, i) for w, i in ids.items() if len(w) <= LONGEST_WORD)
-        return np.frombuffer(found, "<u4")
+        return np.array(self.encode_text("".join(words)), "<u4")
 
     def text(self, ids: np.ndarray) -> bytes:
         """The joined bytes of the ids: taken one after another, they share a buffer."""
@@ -77,8 +74,7 @@ def byte_level_side(tokenizer: str) -> Side:
     pieces = [b""] * (max(spec["model"]["vocab"].values()) + 1)
     for piece, i in spec["model"]["vocab"].items():
         pieces[i] = bytes(byte.get(c, 0) for c in piece)
-    encode = byte_encoder(json.dumps(spec | {"added_tokens": []}))
-    return Side(lambda words: map(encode, words), pieces)
+    return Side(byte_encoder(json.dumps(spec | {"added_tokens": []})), pieces)
 
 
 @lru_cache(maxsize=2)
@@ -89,7 +85,7 @@ def piece_side(model: bytes) -> Side:
     made = SentencePieceProcessor(model_proto=model)
     pieces = [bytes([int(made.id_to_piece(i)[3:5], 16)]) if made.is_byte(i)
               else made.id_to_piece(i).replace("▁", " ").encode() for i in range(made.get_piece_size())]
-    return Side(lambda words: made.encode([w[1:] for w in words], num_threads=1), pieces)
+    return Side(lambda text: made.encode(text[1:]), pieces)
 
 
 def words_of(text: str) -> list[str]:
@@ -97,7 +93,7 @@ def words_of(text: str) -> list[str]:
 
     No token of either tokenizer reaches over such a place.
     """
-    return [f" {w}" for w in (WORD_GAP.split(text) if OTHER_SPACE.search(text) else text.split(" "))]
+    return [f" {w}" for w in WORD_GAP.split(text)]
 
 
 def overlaps(parts: list[tuple[np.ndarray, np.ndarray]], a_side: Side, b_side: Side) -> pd.DataFrame:
@@ -131,60 +127,111 @@ def cut_where_both_start(a: np.ndarray, b: np.ndarray, a_side: Side, b_side: Sid
         yield a[i[k]:i[l]], b[j[k]:j[l]]
 
 
+class KnownWords:
+    """The overlaps of every word met so far, one word after another."""
+
+    def __init__(self, a_side: Side, b_side: Side):
+        self.a_side, self.b_side = a_side, b_side
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.lossy: set[str] = set()  # words whose bytes a tokenizer doesn't keep; they have no overlaps
+        self.ends = np.zeros(1, np.int64)  # of each word's overlaps, after a first 0
+        self.pairs, self.flags = np.empty(0, np.uint64), np.empty(0, "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        """Add new words, each begun with a space. Any text may be a word."""
+        # White space at an end would run on into the next word.
+        alone = [w for w in words if w[1].isspace() or w[-1].isspace()]
+        plain = list(set(words).difference(alone)) if alone else words
+        groups = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)] + [[w] for w in alone]
+        kept, parts = [], []
+        while groups:
+            group = groups.pop()
+            a, b = self.a_side.encode(group), self.b_side.encode(group)
+            if self.a_side.text(a) == self.b_side.text(b) == "".join(group).encode():
+                kept += group
+                parts.append((a, b))
+            elif len(group) > 1:
+                groups += [[w] for w in group]
+            else:
+                self.lossy.update(group)
+        if parts:
+            self.merge(kept, *map(np.concatenate, zip(*parts)))
+        self.number.update(zip(self.lossy.difference(self.number), repeat(0)))
+
+    def merge(self, words: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        pairs, flags, places, before = [self.pairs], [self.flags], [], 0
+        for part in cut_where_both_start(a, b, self.a_side, self.b_side):
+            found = overlaps([part], self.a_side, self.b_side)
+            at = found["at"].to_numpy()
+            pairs.append(found["a"].to_numpy(np.uint64) << np.uint64(32) | found["b"].to_numpy(np.uint64))
+            flags.append(np.where(found["a_at"] == at, NEW_A, 0).astype("<u4") | np.where(found["b_at"] == at, NEW_B, 0).astype("<u4"))
+            places.append(at + before)
+            before += int(self.a_side.sizes[part[0]].sum())
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        self.number.update(zip(words, range(len(self.ends), len(self.ends) + len(words))))
+        self.ends = np.r_[self.ends, len(self.pairs) + np.searchsorted(np.concatenate(places), word_ends)]
+        self.pairs, self.flags = np.concatenate(pairs), np.concatenate(flags)
+
+    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the overlaps of all texts, in order, and how many each text has."""
+        if len(self.number) > REMEMBERED_WORDS or len(self.pairs) > REMEMBERED_LINKS:
+            self.forget()
+        words = [words_of(t) if t else [] for t in texts]
+        self.learn(list(set(chain.from_iterable(words)).difference(self.number)))
+        if self.lossy:
+            # Whether such a text as a whole keeps its bytes is for its own tokens to say.
+            whole = [i for i, some in enumerate(words) if not self.lossy.isdisjoint(some)]
+            for i in whole:
+                words[i] = [f" {texts[i]}"]
+            self.learn(list({words[i][0] for i in whole}.difference(self.number)))
+        n_words = np.array([len(some) for some in words])
+        number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, n_words.sum())
+        # Number 0 stands for no overlaps.
+        first = np.r_[0, self.ends[:-1]][number]
+        size = self.ends[number] - first
+        upto = np.r_[0, np.cumsum(size)]
+        places = np.repeat(first - upto[:-1], size) + np.arange(upto[-1])
+        return places, np.diff(upto[np.r_[0, np.cumsum(n_words)]])
+
+
 def align_blocks(tokenizer: str, model: bytes, block_links: int):
-    """Documents to blocks (see :data:`BLOCK_SCHEMA`) of ``block_links`` overlaps, at least, unless the input ends."""
+    """Documents to blocks (see :data:`BLOCK_SCHEMA`) of about ``block_links`` overlaps."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_side, b_side = byte_level_side(tokenizer), piece_side(model)
+        known = KnownWords(byte_level_side(tokenizer), piece_side(model))
         made = TaskContext.get().partitionId() << 32
-        docs, sizes, links, parts, waiting, held = [], [], [], [], 0, 0
-
-        def merge() -> None:
-            found = overlaps(parts, a_side, b_side)
-            new_a, new_b = found["a_at"] == found["at"], found["b_at"] == found["at"]
-            links.append((found["a"].to_numpy(np.uint64) << np.uint64(32) | found["b"].to_numpy(np.uint64),
-                          np.where(new_a, NEW_A, 0).astype("<u4") | np.where(new_b, NEW_B, 0).astype("<u4")))
-            parts.clear()
+        docs, texts, held = [], [], 0
 
         def block() -> pa.RecordBatch:
-            pairs, flags = (np.concatenate(some) for some in zip(*links)) if links else (np.empty(0, np.uint64), np.empty(0, "<u4"))
-            distinct, place, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+            places, sizes = known.look_up(texts)
+            # Words repeat, so few of the known overlaps need sorting.
+            uses = np.bincount(places, minlength=len(known.pairs))
+            used = np.flatnonzero(uses)
+            distinct, pair_of = np.unique(known.pairs[used], return_inverse=True)
+            counts = np.bincount(pair_of, uses[used], len(distinct)).astype(np.int64)
+            links = known.flags.copy()
+            links[used] |= pair_of.astype("<u4")
             pair = pa.StructArray.from_arrays([pa.array((distinct >> np.uint64(32)).astype(np.int32)),
                                                pa.array((distinct & np.uint64(0xFFFFFFFF)).astype(np.int32)), pa.array(counts)],
                                               ["a", "b", "n"])
             columns = [pa.array([made]), pa.array([docs], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
-                       pa.array([(flags | place.astype("<u4")).tobytes()], pa.binary()),
+                       pa.array([links[places].tobytes()], pa.binary()),
                        pa.ListArray.from_arrays(np.array([0, len(pair)], np.int32), pair)]
             return pa.RecordBatch.from_arrays(columns, ["block", "docs", "n_links", "links", "pairs"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                words = [] if not text else [f" {text}"] if len(text) <= WHOLE_TEXT else words_of(text)
-                a, b = a_side.encode(words), b_side.encode(words)
-                n_links = 0
-                if text and a_side.text(a) == b_side.text(b) == f" {text}".encode():
-                    # One overlap for each place where a token ends, on either side or on both.
-                    a_ends, b_ends = np.cumsum(a_side.sizes[a]), np.cumsum(b_side.sizes[b])
-                    n_links = len(a) + len(b) - int((b_ends[np.searchsorted(b_ends, a_ends)] == a_ends).sum())
-                    for part in cut_where_both_start(a, b, a_side, b_side):
-                        parts.append(part)
-                        waiting += len(part[0]) + len(part[1])
-                        if waiting >= MERGE_TOKENS:
-                            merge()
-                            waiting = 0
+            sizes = pc.binary_length(batch.column(1)).to_pylist()
+            for doc, text, size in zip(batch.column(0).to_pylist(), batch.column(1), sizes):
                 docs.append(doc)
-                sizes.append(n_links)
-                held += n_links
-                if held >= block_links:
-                    if parts:
-                        merge()
+                texts.append(text.as_py())
+                held += size
+                if held >= 2 * block_links:
                     yield block()
                     made += 1
-                    docs, sizes, held, waiting = [], [], 0, 0
-                    links.clear()
+                    docs, texts, held = [], [], 0
         if docs:
-            if parts:
-                merge()
             yield block()
 
     return align
