@@ -35,12 +35,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents stay, with what is left of their text; cut characters go as a whole."""
     key = ["doc_id", "text_hash"]
-    left = without_repeats(docs).select(*key, readable("kept").alias("text")).dropDuplicates(key)
+    left = without_repeats(docs).select(*key, "kept").dropDuplicates(key)
     new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
                                      if "n_chars" in docs.columns else {})
     rest = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
                        F.struct(*[c for c in docs.columns if c not in new]).alias("rest"))
-    return rest.join(left, key).select("rest.*", *[made.alias(name) for name, made in new.items()]).select(docs.columns)
+    # Read after the shuffle, so that no task runs this and the cutting at once, in two Python workers.
+    joined = rest.join(left, key).select("rest", readable("kept").alias("text"))
+    return joined.select("rest.*", *[made.alias(name) for name, made in new.items()]).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

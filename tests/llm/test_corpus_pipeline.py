@@ -82,3 +82,11 @@ def test_repeated_rows_and_shared_ids_keep_their_texts(spark, byte_tokenizer, tm
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         docs = stage(spark, docs, str(tmp_path))
     assert sorted((r.doc_id, r.text.removesuffix("s")) for r in docs.collect()) == sorted(left)
+
+
+def test_cutting_passages_needs_one_python_worker_a_task(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    plan = corpus_pipeline.cut_repeated_passages(spark, docs, corpus)._jdf.queryExecution().executedPlan().toString()
+    # From the last step down: the texts are read, and only behind a shuffle they are cut.
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange hashpartitioning" in plan[plan.index("ArrowEvalPython"):plan.index("MapInArrow")]

@@ -248,7 +248,7 @@ def repeated_spans(source: DataFrame, anchors: tuple[int, ...] = ANCHORS, common
     if deeper and not (many := cut.where(F.col("members") > common)).isEmpty():
         pack = F.arrow_udf(pack_bytes, "binary")
         again = many.select(F.col("anchor").alias("a"), F.col("content").alias("b"), pack("text").alias("packed"))
-        spans = spans.union(repeated_spans(again, anchors[1:], common))
+        spans = spans.union(repeated_spans(materialized(again, "common-pieces"), anchors[1:], common))
     copied = contents.where("copies > 1").select("anchor", "content", F.lit(0).cast("long"), F.lit(None).cast("long"))
     partly = differing.join(spans.union(copied), ["anchor", "content"]).select(
         "a", "b", (start + F.col("start")).alias("start"), F.coalesce(start + F.col("end"), whole_end).alias("end"))
@@ -288,7 +288,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     documents; both copies of a passage go. Null, empty and short texts stay as they
     are; a repeated row is a copy of the other; an empty table gives no rows.
     """
-    source = packed(docs)
+    # Written first: two steps of Python in one task would need two workers, whose memory adds up.
+    source = materialized(packed(docs), "packed-texts")
     spans = (repeated_spans(source).groupBy("a", "b")
              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     return source.join(spans, ["a", "b"], "left").select("a", "b", "packed", "spans").mapInArrow(
