@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,26 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline_outer(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+# Rows that one task sorts, joins or numbers, about.
+TASK_ROWS = 250_000
+
+
+def tasks_for(df: DataFrame, rows: int) -> int | None:
+    """How many tasks ``rows`` rows need; None where the session's own number of partitions is enough."""
+    needed = math.ceil(rows / TASK_ROWS)
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys``, over more partitions the more ``rows`` it has.
+
+    The groupings, joins and windows by these keys that follow use the same partitions, so
+    the memory of their tasks doesn't grow with the table.
+    """
+    tasks = tasks_for(df, rows)
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each key, the smallest in its other columns; copies collapse before the shuffle."""
     others = [c for c in df.columns if c not in keys]

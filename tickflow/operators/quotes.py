@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numeric import floor_div, round_like_python
 from tickflow.functions.timefmt import calendar_parts, iso_text
 from tickflow.operators import series
-from tickflow.operators.common import computed_once
+from tickflow.operators.common import computed_once, dealt, tasks_for
 
 DELIVERED = 200
 SOURCE = "simulator"
@@ -42,23 +42,31 @@ def with_changes(df: DataFrame, price: str = "price", prev: str = "prev_price")
     return df.drop("_diff", "_ratio")
 
 
-def tick_changes(wire: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each quote with its previous price and the changes against it.
+def _changes_and_names(wire: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each quote with its previous price, the changes against it and its instrument's name.
 
-    The previous quote is found through a per-symbol sequence index and an
-    equi-join on (symbol, index - 1), so a symbol with a large share of all
-    quotes is spread over many tasks instead of one window partition.
+    A symbol's quotes are cut into chunks that begin with a copy of the last quote before
+    them.  Instruments are repeated for each chunk of their symbol, so that a symbol with a
+    large share of all quotes is spread over many tasks here, too.
     """
-    q = quotes(wire)
-    indexed = series.sequence_index(q, "symbol", "quote_time")
-    prev = indexed.select("symbol", (F.col("idx") + 1).alias("idx"), F.col("price").alias("_prev"))
-    opening = instruments.select("symbol", F.col("open_price"))
-    joined = (indexed.join(prev, ["symbol", "idx"], "left")
-              .join(opening, "symbol", "left"))
+    rows = wire.count()
+    q = quotes(dealt(wire, rows, "symbol", "quote_time"))
+    indexed = series.sequence_index(q, "symbol", "quote_time", tasks=tasks_for(wire, rows))
+    chunks = dealt(series.chunked(indexed, lead=1), rows, "symbol", "chunk")
+    with_previous = chunks.withColumn("_prev", series.lag_in_chunk("price")).where(~F.col("lead_in"))
+    last_chunk = floor_div(F.max("idx"), F.lit(series.CHUNK_ROWS))
+    listed = (indexed.groupBy("symbol").agg(last_chunk.alias("_last")).join(instruments, "symbol")
+              .select("symbol", F.explode(F.sequence(F.lit(0).cast("bigint"), "_last")).alias("chunk"), "name", "open_price"))
+    joined = with_previous.join(listed, ["symbol", "chunk"], "left")
     prev_price = F.when(F.col("idx") == 0, F.col("open_price")).otherwise(F.col("_prev"))
     out = with_changes(joined.withColumn("prev_price", prev_price))
     return computed_once(out.select("symbol", "quote_time", "price", "volume", "prev_price",
-                                    "price_change", "pct_change"))
+                                    "price_change", "pct_change", "name"))
+
+
+def tick_changes(wire: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each quote with its previous price and the changes against it."""
+    return _changes_and_names(wire, instruments).drop("name")
 
 
 def calendar_fields(wire: DataFrame) -> DataFrame:
@@ -70,24 +78,24 @@ def calendar_fields(wire: DataFrame) -> DataFrame:
 
 def messages(wire: DataFrame, instruments: DataFrame) -> DataFrame:
     """One JSON tick message per quote, keyed by symbol."""
-    changes = tick_changes(wire, instruments)
-    names = instruments.select("symbol", F.col("name").alias("_name"))
+    changes = _changes_and_names(wire, instruments)
     ts = F.col("quote_time")
     parts = calendar_parts(ts)
     body = F.struct(
-        F.col("symbol"), F.coalesce(F.col("_name"), F.lit("")).alias("name"), F.col("price"),
+        F.col("symbol"), F.coalesce(F.col("name"), F.lit("")).alias("name"), F.col("price"),
         F.col("price_change"), F.col("pct_change"), F.col("volume"),
         iso_text(ts).alias("timestamp"), parts["date"].alias("date"), parts["hour"].alias("hour"),
         parts["minute"].alias("minute"), F.lit(SOURCE).alias("source"))
-    return (changes.join(names, "symbol", "left")
-            .select(F.col("symbol").alias("key"), "quote_time",
-                    F.to_json(body, {"ignoreNullFields": "false"}).alias("value")))
+    return changes.select(F.col("symbol").alias("key"), "quote_time",
+                          F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def delivered_messages(msgs: DataFrame, wire: DataFrame) -> DataFrame:
     """The messages of quotes that some attempt delivered, however many attempts it took."""
     sent = wire.where(F.col("send_status") == DELIVERED).select(F.col("symbol").alias("key"), "quote_time")
-    return msgs.join(sent, ["key", "quote_time"], "left_semi")
+    rows = wire.count()
+    order = ("key", "quote_time")
+    return dealt(msgs, rows, *order).join(dealt(sent, rows, *order), [*order], "left_semi")
 
 
 def as_records(msgs: DataFrame) -> DataFrame:

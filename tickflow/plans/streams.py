@@ -16,6 +16,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from tickflow import schemas
 from tickflow.operators import quotes, serving
+from tickflow.operators.common import tasks_for
 from tickflow.session import job_folder, materialized, use_utc
 from tickflow.sources import replay, tables
 from tickflow.streaming import feed as feed_streams
@@ -24,6 +25,8 @@ from tickflow.streaming.reports import latest_snapshot
 
 # Micro-batches of a replay, at least.
 REPLAY_BATCHES = 4
+# Files of published messages, each the work of one task, that a micro-batch takes at most.
+PUBLISHED_FILES = 24
 
 
 def _replayed(spark: SparkSession, df: DataFrame, job: str, batches: int) -> tuple[str, Callable[[], DataFrame]]:
@@ -142,8 +145,10 @@ def quotes_to_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     wire = tables.wire_quotes(spark, base_dir)
     messages = quotes.messages(wire, tables.instruments(spark, base_dir))
     folder = job_folder(spark, "quotes-to-ranking")
-    quotes.publish(quotes.delivered_messages(messages, wire), f"{folder}/feed", "parquet")
-    published = replay.feed_stream(spark, folder, messages.schema)
+    # Written first, as ranging the messages reads them twice.
+    delivered = materialized(quotes.delivered_messages(messages, wire), "delivered")
+    quotes.publish(delivered, f"{folder}/feed", "parquet", tasks_for(delivered, delivered.count()))
+    published = replay.feed_stream(spark, folder, messages.schema, PUBLISHED_FILES)
     sinks = ingest_job.IngestSinks(f"{folder}/out")
     ingest_job.start(quotes.as_records(published), sinks).awaitTermination()
     # One write per key is left, so that their order no longer matters.

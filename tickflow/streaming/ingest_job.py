@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.operators import ingest
-from tickflow.operators.common import one_per_key
+from tickflow.operators.common import dealt, one_per_key
 
 # Sinks are read with their declared columns: one that got no rows is an empty table.
 RUN_COLUMNS = ", epoch long, run string"
@@ -162,7 +162,8 @@ def read_summaries(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
 
 def read_store(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
     """The tick store: last write per (symbol, timestamp)."""
-    return ingest.last_writes(newest_run(spark.read.schema(STORE_SCHEMA).parquet(sinks.store)))
+    written = spark.read.schema(STORE_SCHEMA).parquet(sinks.store)
+    return ingest.last_writes(dealt(newest_run(written), written.count(), "symbol", "timestamp"))
 
 
 def read_archive(spark: SparkSession, sinks: IngestSinks) -> DataFrame:
