@@ -26,6 +26,12 @@ def stored(spark):
         F.col("id").alias("batch_id"), F.lit(0).alias("position"))
 
 
+def test_a_larger_store_is_reduced_by_more_tasks(stored, small_tasks):
+    compact = store.compact_store(stored)
+    assert compact.rdd.getNumPartitions() == ROWS // 50
+    assert compact.count() == ROWS
+
+
 def test_more_quotes_of_one_symbol_are_published_by_more_tasks(spark, small_tasks):
     wire = spark.createDataFrame(
         [(i, "BUSY", START + timedelta(seconds=i), 10.0 + i, i, 200) for i in range(ROWS)],

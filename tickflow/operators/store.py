@@ -5,9 +5,9 @@ The store is an append-only log of writes.  A write is identified by
 replaces an earlier one.  Whole batches may have been written twice, so
 identical rows occur.
 
-Every reduction here is an aggregation with a map-side partial step, so a
-key written many times, or a symbol holding a large share of all ticks, is
-collapsed before the shuffle instead of landing in one task.
+No reduction here sends a symbol to one task.  Reductions that keep few values have a
+map-side partial step; those that keep the whole store shuffle the writes by their key
+first, over as many tasks as the store needs, and sort them once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.operators.common import dealt
 from tickflow.schemas import TICK_COLUMNS
 from tickflow.session import materialized
 
@@ -24,28 +25,34 @@ KEY = ["symbol", "timestamp"]
 WRITE_ORDER = ["batch_id", "position"]
 
 
-def current_ticks(stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_ticks(stored: DataFrame, columns: Sequence[str] | None = None, parts: Sequence[str] = ()) -> DataFrame:
     """One row per (symbol, timestamp): the write with the greatest (batch_id, position).
 
     ``columns`` limits the value columns carried through the shuffle; the
     default keeps every stored column.  Rows equal in (batch_id, position) are
     copies, so taking the maximum of (batch_id, position, values...) picks the
-    winning write whole.
+    winning write whole.  ``parts`` are columns that follow from the key: writes that
+    already lie by symbol and them are reduced where they are.
     """
     values = [c for c in (columns if columns is not None else TICK_COLUMNS + WRITE_ORDER)
               if c not in KEY and c not in WRITE_ORDER]
     keep_order = columns is None or any(c in WRITE_ORDER for c in columns)
     winner = F.max(F.struct(*[F.col(c) for c in WRITE_ORDER + values])).alias("_w")
-    reduced = stored.groupBy(*KEY).agg(winner)
-    out = [F.col(k) for k in KEY] + [F.col(f"_w.{c}").alias(c) for c in values]
+    reduced = stored.groupBy(*parts, *KEY).agg(winner)
+    out = [F.col(k) for k in (*parts, *KEY)] + [F.col(f"_w.{c}").alias(c) for c in values]
     if keep_order:
         out += [F.col(f"_w.{c}").alias(c) for c in WRITE_ORDER]
     return reduced.select(*out)
 
 
+def all_current_ticks(stored: DataFrame, columns: Sequence[str] | None = None, rows: int | None = None) -> DataFrame:
+    """:func:`current_ticks` of a whole store, of ``rows`` writes, in tasks whose size doesn't grow with it."""
+    return current_ticks(dealt(stored, stored.count() if rows is None else rows, *KEY), columns)
+
+
 def compact_store(stored: DataFrame) -> DataFrame:
     """The store rewritten in its one-row-per-key form, all columns kept."""
-    return current_ticks(stored).select(*TICK_COLUMNS, *WRITE_ORDER)
+    return all_current_ticks(stored).select(*TICK_COLUMNS, *WRITE_ORDER)
 
 
 def write_compacted(stored: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -176,11 +183,14 @@ def hour_start(ts: Column) -> Column:
 
 
 def hourly_bars(stored: DataFrame) -> DataFrame:
-    """Hourly open, high, low, close, volume and VWAP per symbol from current ticks."""
-    cur = current_ticks(stored, ["price", "volume"]).withColumn("price", F.col("price").cast("double"))
+    """Hourly open, high, low, close, volume and VWAP per symbol from current ticks.
+
+    Writes that already lie by symbol and ``hour_start`` are not shuffled again.
+    """
+    hours = stored if "hour_start" in stored.columns else stored.withColumn("hour_start", hour_start(F.col("timestamp")))
+    cur = current_ticks(hours, ["price", "volume"], ["hour_start"]).withColumn("price", F.col("price").cast("double"))
     with_vol = F.col("volume").isNotNull()
-    bars = (cur.withColumn("hour_start", hour_start(F.col("timestamp")))
-            .groupBy("symbol", "hour_start")
+    bars = (cur.groupBy("symbol", "hour_start")
             .agg(F.min_by("price", "timestamp").alias("open"),
                  F.max("price").alias("high"),
                  F.min("price").alias("low"),
@@ -197,7 +207,7 @@ def hourly_bars(stored: DataFrame) -> DataFrame:
 
 def anomaly_counts_by_hour(stored: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Per symbol and UTC hour: current ticks and those moving more than threshold percent."""
-    cur = current_ticks(stored, ["pct_change"])
+    cur = all_current_ticks(stored, ["pct_change"])
     moved = F.abs(F.col("pct_change")) > F.lit(threshold).cast("decimal(38,18)")
     return (cur.withColumn("hour_start", hour_start(F.col("timestamp")))
             .groupBy("symbol", "hour_start")
@@ -212,7 +222,7 @@ def volume_quantiles(stored: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` merges per-partition sketches, so the hot symbol's
     volumes are summarised map-side; rank error is at most 1/accuracy.
     """
-    cur = current_ticks(stored, ["volume"]).where(F.col("volume").isNotNull())
+    cur = all_current_ticks(stored, ["volume"]).where(F.col("volume").isNotNull())
     q = F.percentile_approx("volume", [0.5, 0.9, 0.99], accuracy)
     return (cur.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
