@@ -42,3 +42,10 @@ def test_more_quotes_of_one_symbol_are_published_by_more_tasks(spark, small_task
     changes = sent.select(F.get_json_object("value", "$.price_change").alias("change"),
                           F.get_json_object("value", "$.name").alias("name")).distinct().collect()
     assert [tuple(r) for r in changes] == [("1.0", "Busy Inc")]
+
+
+def test_bars_of_writes_placed_by_hour_need_no_other_shuffle(stored):
+    placed = stored.withColumn("hour_start", store.hour_start(F.col("timestamp"))).repartition("symbol", "hour_start")
+    bars = store.hourly_bars(placed)
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert bars.agg(F.sum("ticks")).first()[0] == ROWS

@@ -131,10 +131,17 @@ def stream_latest_price(spark: SparkSession, base_dir: str, batches: int = REPLA
 
 
 def stream_hourly_bars(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Hourly bars maintained from the store's write stream; late ticks and corrections amend them."""
+    """Hourly bars maintained from the store's write stream; late ticks and corrections amend them.
+
+    Writes arrive in their order, so that a micro-batch touches few hours reported before.
+    """
     use_utc(spark)
-    folder, stream = _replayed(spark, tables.stored_ticks(spark, base_dir), "stream-hourly-bars", batches)
-    bars.start_bars(stream(), f"{folder}/hours", f"{folder}/_checkpoint").awaitTermination()
+    stored = tables.stored_ticks(spark, base_dir)
+    folder = job_folder(spark, "stream-hourly-bars")
+    for part in replay.ranges(stored, "batch_id", batches):
+        replay.land(part, folder)
+        stream = replay.feed_stream(spark, folder, stored.schema)
+        bars.start_bars(stream, f"{folder}/hours", f"{folder}/_checkpoint").awaitTermination()
     return bars.read_bars(spark, f"{folder}/hours")
 
 

@@ -35,12 +35,13 @@ def land_for_batches(df: DataFrame, folder: str, batches: int, file_rows: int =
 
 
 def ranges(df: DataFrame, order: str, parts: int) -> Iterator[DataFrame]:
-    """``df`` cut at quantiles of the column ``order`` into at most ``parts`` ranges, in order."""
+    """``df`` cut at quantiles of the column ``order`` into at most ``parts`` ranges, in order, nulls first."""
     shares = [i / parts for i in range(1, parts)]
     cuts = sorted(set(df.approxQuantile(order, shares, 0.01))) if shares else []
     column = F.col(order)
     for low, high in zip([None, *cuts], [*cuts, None]):
-        yield df.where((F.lit(True) if low is None else column > low) & (F.lit(True) if high is None else column <= high))
+        above = F.lit(True) if low is None else column > low
+        yield df.where(above & (F.lit(True) if high is None else F.coalesce(column <= high, F.lit(True))))
 
 
 def feed_stream(spark, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

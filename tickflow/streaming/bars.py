@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.common import dealt
 from tickflow.operators.store import KEY, WRITE_ORDER, hour_start, hourly_bars
 from tickflow.streaming.amended import add_to_log, add_versions, newest_versions, same_hours
 from tickflow.streaming.ingest_job import new_run_id
@@ -23,10 +24,14 @@ def log_writes(writes: DataFrame, table: str) -> None:
 
 
 def report_hours(writes: DataFrame, table: str, epoch: int, run_id: str) -> None:
-    """Rebuild the bars of every hour that ``writes`` touch, from all logged writes of these hours."""
+    """Rebuild the bars of every hour that ``writes`` touch, from all logged writes of these hours.
+
+    Logged writes are shuffled once, by symbol and hour, for all that follows.
+    """
     hour = hour_start(F.col("timestamp")).alias("hour_start")
     logged = same_hours(writes, "timestamp", f"{table}/writes").select("*", hour)
-    touched = logged.join(writes.select("symbol", hour).distinct(), BAR_KEY, "left_semi")
+    placed = dealt(logged, logged.count(), *BAR_KEY)
+    touched = placed.join(writes.select("symbol", hour).distinct(), BAR_KEY, "left_semi")
     add_versions(hourly_bars(touched), epoch, run_id, f"{table}/bars")
 
 
