@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import common, quotes, store
+from tickflow.operators import common, history, quotes, store
 
 START = datetime(2026, 3, 2, 10)
 ROWS = 1000
@@ -49,3 +49,8 @@ def test_bars_of_writes_placed_by_hour_need_no_other_shuffle(stored):
     bars = store.hourly_bars(placed)
     assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert bars.agg(F.sum("ticks")).first()[0] == ROWS
+
+
+def test_rolling_sums_do_not_add_up_each_frame_anew(stored):
+    plan = history.rolling_history(stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RowFrame, " in plan and "specifiedwindowframe(RowFrame, -49, currentrow" not in plan

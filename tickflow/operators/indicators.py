@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions import parts
-from tickflow.functions.numeric import PRICE_SCALE, half_even_div, rnd, units
+from tickflow.functions.numeric import PRICE_SCALE, floor_div, half_even_div, rnd, units
 from tickflow.session import materialized
 
 MA_PERIODS = (7, 20, 50)
@@ -65,30 +65,43 @@ def with_rounded_sqrt_ratio(df: DataFrame, num: str, den: str, out: str) -> Data
     return df.drop("_q0", "_q1", "_h")
 
 
-def rolling_sums(u: Column, w: Window) -> dict[str, Column]:
-    """The raw window aggregates every rolling indicator is derived from.
+# Running totals of a whole chunk fit a long when prices and moves are summed in two parts.
+_PART = 10 ** 8
+
+
+def _two_parts(value: Column) -> tuple[Column, Column]:
+    return floor_div(value, F.lit(_PART)), F.pmod(value, F.lit(_PART))
+
+
+def with_rolling_sums(df: DataFrame, u: Column, w: Window) -> DataFrame:
+    """Add the raw window sums every rolling indicator is derived from (``RAW_COLUMNS``).
 
     Each is materialised once as a column; the exact rounding is applied in a
     later projection, so every window aggregate is computed a single time.
     """
+    means = sorted({*MA_PERIODS, BOLLINGER_PERIOD})
+    staged = df.withColumn("_u", u)
+    u = F.col("_u")
     move = F.coalesce(u - F.lag(u).over(w), F.lit(0))
-    cols = {}
-    for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD}):
-        frame = _trailing(w, n)
-        cols[f"_s{n}"] = F.sum(u).over(frame)
-        cols[f"_c{n}"] = F.count(u).over(frame)
-    bb = _trailing(w, BOLLINGER_PERIOD)
-    wide = u.cast("decimal(19,0)")
-    cols["_q"] = F.sum(wide * wide).over(bb)
-    rsi_frame = _trailing(w, RSI_PERIOD)
-    cols["_gain"] = F.sum(F.greatest(move, F.lit(0))).over(rsi_frame)
-    cols["_loss"] = F.sum(F.greatest(-move, F.lit(0))).over(rsi_frame)
-    return cols
+    staged = staged.withColumn("_move", move)
+    wide, periods = u.cast("decimal(19,0)"), {"s": means, "gain": [RSI_PERIOD], "loss": [RSI_PERIOD]}
+    sides = {"s": F.coalesce(u, F.lit(0)), "gain": F.greatest("_move", F.lit(0)), "loss": F.greatest(-F.col("_move"), F.lit(0))}
+    sums = {f"_{name}_{part}": (value, periods[name])
+            for name, side in sides.items() for part, value in zip(("high", "low"), _two_parts(side))}
+    sums |= {"_c": (F.when(u.isNotNull(), 1).otherwise(0).cast("bigint"), means),
+             "_q": (F.coalesce(wide * wide, F.lit(0)), [BOLLINGER_PERIOD])}
+    summed = with_trailing_sums(staged, w, sums)
+    whole = lambda name, n: F.col(f"_{name}_high_{n}") * _PART + F.col(f"_{name}_low_{n}")
+    some = lambda n, value: F.when(F.col(f"_c_{n}") > 0, value)  # frames of nulls only have no sum
+    return summed.select(
+        *df.columns, *[some(n, whole("s", n)).alias(f"_s{n}") for n in means], *[F.col(f"_c_{n}").alias(f"_c{n}") for n in means],
+        some(BOLLINGER_PERIOD, F.col(f"_q_{BOLLINGER_PERIOD}")).alias("_q"),
+        whole("gain", RSI_PERIOD).alias("_gain"), whole("loss", RSI_PERIOD).alias("_loss"))
 
 
 def with_rolling_values(raw: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     """Add ma7, ma20, ma50, rsi (and rsi_h in hundredths) and the Bollinger
-    columns from the raw sums of :func:`rolling_sums`."""
+    columns from the raw sums of :func:`with_rolling_sums`."""
     # Results are in cents, sums in finer units.
     unit, cent = 100.0, 10 ** (scale - 2)
     n = BOLLINGER_PERIOD
@@ -126,7 +139,7 @@ RAW_COLUMNS = ([f"_s{n}" for n in sorted(set(MA_PERIODS) | {BOLLINGER_PERIOD})]
 def _with_usual_prices(df: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
     """The rolling indicators from prices in whole millionths."""
     w = Window.partitionBy(*partition).orderBy(order)
-    return with_rolling_values(df.withColumns(rolling_sums(units(F.col("price")), w))).drop(*RAW_COLUMNS)
+    return with_rolling_values(with_rolling_sums(df, units(F.col("price")), w)).drop(*RAW_COLUMNS)
 
 
 def with_trailing_sums(df: DataFrame, w: Window, sums: dict[str, tuple[Column, Sequence[int]]]) -> DataFrame:
