@@ -51,6 +51,10 @@ def test_bars_of_writes_placed_by_hour_need_no_other_shuffle(stored):
     assert bars.agg(F.sum("ticks")).first()[0] == ROWS
 
 
+def test_longer_histories_are_read_by_more_tasks(stored, small_tasks):
+    assert history.history_series(stored, chunk_rows=100).rdd.getNumPartitions() == ROWS // 50
+
+
 def test_rolling_sums_do_not_add_up_each_frame_anew(stored):
     plan = history.rolling_history(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert "specifiedwindowframe(RowFrame, " in plan and "specifiedwindowframe(RowFrame, -49, currentrow" not in plan

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import rnd
 from tickflow.operators import indicators, series, signals
-from tickflow.operators.store import current_ticks
+from tickflow.operators.common import dealt, tasks_for
+from tickflow.operators.store import all_current_ticks
 from tickflow.session import materialized
 
 # Lead-in rows per chunk: the 49 ticks before a row for the 50-tick mean, and
@@ -26,10 +27,11 @@ def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS, shared: bool
 
     ``shared`` writes the chunks once for plans that read them in several
     branches (the EMA passes); a plan reading them once streams them."""
-    cur = current_ticks(stored, ["price"])
-    indexed = series.sequence_index(cur, "symbol", "timestamp")
+    rows = stored.count()
+    cur = all_current_ticks(stored, ["price"], rows)
+    indexed = series.sequence_index(cur, "symbol", "timestamp", tasks=tasks_for(cur, rows))
     chunks = series.chunked(indexed, chunk_rows, LEAD).withColumn("price_d", F.col("price").cast("double"))
-    return materialized(chunks) if shared else chunks
+    return dealt(materialized(chunks) if shared else chunks, rows, "symbol", "chunk")
 
 
 def with_rolling(chunks: DataFrame, stored: DataFrame) -> DataFrame:
@@ -94,7 +96,9 @@ def volume_signal(stored: DataFrame, period: int = VOLUME_PERIOD) -> DataFrame:
     is null without a volume or where the volumes before it don't differ.
     """
     chunk_rows = max(CHUNK_ROWS, 2 * period)
-    indexed = series.sequence_index(current_ticks(stored, ["volume"]), "symbol", "timestamp")
+    rows = stored.count()
+    cur = all_current_ticks(stored, ["volume"], rows)
+    indexed = series.sequence_index(cur, "symbol", "timestamp", tasks=tasks_for(cur, rows))
     before = Window.partitionBy("symbol", "chunk").orderBy("idx").rowsBetween(-period, -1)
     scored = series.chunked(indexed, chunk_rows, period).withColumns({
         "trailing_mean": F.avg("volume").over(before), "trailing_std": F.stddev_samp("volume").over(before)})
