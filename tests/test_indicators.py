@@ -1,6 +1,7 @@
 """Frame indicators and signals on the hand-derived price series."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import stored_frame, stored_rows
-from tickflow.operators import analysis, signals
+from tickflow.operators import analysis, indicators, signals
 
 
 def last_row(spark, prices, mode="reference"):
@@ -93,3 +94,23 @@ def test_current_write_wins_before_the_frame(spark):
     replay = stored_rows("FIX", [10], batch_id=0)
     r = analysis.analyse_symbols(stored_frame(spark, base + correction + replay)).first()
     assert r.latest_price == 99.0 and r.data_points == 3
+
+
+def half_even_root(num, den):
+    q = math.isqrt(num // den)
+    return q + ((2 * q + 1) ** 2 * den < 4 * num or ((2 * q + 1) ** 2 * den == 4 * num and q % 2))
+
+
+def test_roots_and_shares_next_to_a_half(spark):
+    """A double can't tell these from a half, or from one side of it."""
+    halves = [(2 * k + 1) ** 2 * 95 for k in (0, 1, 2, 731, 10 ** 6, 10 ** 6 + 1, 10 ** 12, 10 ** 12 + 1)]
+    roots = [(n + d, 380) for n in halves for d in (-1, 0, 1)] + [(0, 1), (10 ** 33 + 7, 380 * 10 ** 8)]
+    df = spark.createDataFrame([(str(n), d) for n, d in roots], "num string, den long").withColumn("num", F.expr("CAST(num AS DECIMAL(38,0))"))
+    got = indicators.with_rounded_sqrt_ratio(df, "num", "den", "root").collect()
+    assert [r.root for r in got] == [half_even_root(n, d) for n, d in roots]
+
+    moves = [(0, 5), (5, 0), (1, 19999), (3, 19997), (10 ** 10 + 1, 3 * 10 ** 10), (10 ** 13, 19999 * 10 ** 13),
+             (10 ** 13 + 1, 19999 * 10 ** 13), (3 * 10 ** 13, 19997 * 10 ** 13), (3 * 10 ** 13 - 1, 19997 * 10 ** 13)]
+    share = indicators.rounded_share(F.col("gain"), F.col("loss")).alias("share")
+    got = spark.createDataFrame(moves, "gain long, loss long").select(share).collect()
+    assert [r.share for r in got] == [5000 if b == 0 else round(Fraction(a * 10000, a + b)) for a, b in moves]

@@ -1,11 +1,12 @@
 """Larger tables get more tasks instead of larger ones."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import common, history, quotes, store
+from tickflow.operators import common, history, indicators, quotes, series, store
 
 START = datetime(2026, 3, 2, 10)
 ROWS = 1000
@@ -58,3 +59,20 @@ def test_longer_histories_are_read_by_more_tasks(stored, small_tasks):
 def test_rolling_sums_do_not_add_up_each_frame_anew(stored):
     plan = history.rolling_history(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert "specifiedwindowframe(RowFrame, " in plan and "specifiedwindowframe(RowFrame, -49, currentrow" not in plan
+
+
+def test_ticks_are_reduced_where_their_ranges_lie(stored):
+    ticks = store.current_ticks(series.ranged(stored, *store.KEY), ["price"]).sortWithinPartitions(*store.KEY)
+    plan = ticks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_rolling_indicators_are_short_enough_to_be_compiled(spark, stored, capsys):
+    """The JVM interprets methods of over 8000 bytes, which takes many times as long."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        indicators.with_rolling_indicators(stored, ["symbol"], "batch_id", stored.limit(0).select("symbol")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

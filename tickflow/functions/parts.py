@@ -45,7 +45,7 @@ def squared(parts: list[Column]) -> list[Column]:
     return [t.cast(WIDE) for t in terms]
 
 
-def _rarely(value: Callable[..., Column], *inputs: Column) -> Column:
+def rarely(value: Callable[..., Column], *inputs: Column) -> Column:
     """``value(*inputs)`` as a function of its own, for long expressions that few rows need: written
     into the code for all rows, they would make it too long for the JVM to compile."""
     row = F.struct(*[c.alias(f"c{i}") for i, c in enumerate(inputs)])
@@ -71,7 +71,7 @@ def _any_mean(low: Column, middle: Column, high: Column, count: Column) -> Colum
 def mean(parts: list[Column], count: Column) -> Column:
     """The mean of ``count`` (up to 50) prices from their summed parts: rounded half-even to a cent, exactly."""
     return (F.when(only_middle(parts), half_even_div(parts[1], count * 1000) / 100.0)
-            .otherwise(_rarely(_any_mean, *parts, count)))
+            .otherwise(rarely(_any_mean, *parts, count)))
 
 
 def as_double(parts: list[Column]) -> Column:
@@ -87,7 +87,7 @@ def _any_share(*sums: Column) -> Column:
 def share(gain: list[Column], loss: list[Column]) -> Column:
     """gain / (gain + loss) in ten thousandths, rounded half-even; a half without a loss."""
     usual = F.when(loss[1] == 0, 5000).otherwise(half_even_div(gain[1] * 10000, gain[1] + loss[1]))
-    return F.when(only_middle(gain) & only_middle(loss), usual).otherwise(_rarely(_any_share, *gain, *loss))
+    return F.when(only_middle(gain) & only_middle(loss), usual).otherwise(rarely(_any_share, *gain, *loss))
 
 
 def _any_spread(*sums: Column) -> Column:
@@ -108,4 +108,4 @@ def spread(squares: list[Column], parts: list[Column], count: Column) -> Column:
     count * sum(x^2) - sum(x)^2 is exact; its parts are carried over till none is negative,
     so that nothing cancels in the floating root.
     """
-    return _rarely(_any_spread, *squares, *parts, count)
+    return rarely(_any_spread, *squares, *parts, count)

@@ -31,8 +31,11 @@ def with_exits(ticks: DataFrame, horizon_micros: int = DAY_MICROS, bucket_micros
     events = ticks.select("symbol", F.inline(both)).withColumn("bucket", floor_div(c("at"), F.lit(bucket_micros)))
 
     later = Window.partitionBy("symbol").orderBy(c("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    following = (events.groupBy("symbol", "bucket").agg(F.min(F.when(c("is_tick"), F.struct("at", "price"))).alias("_first"))
-                 .select("symbol", "bucket", F.last("_first", ignorenulls=True).over(later).alias("_next")))
+    # Two plain columns, as Spark sorts all rows to find the least struct.
+    tick_at = F.when(c("is_tick"), c("at"))
+    firsts = events.groupBy("symbol", "bucket").agg(F.min(tick_at).alias("at"), F.min_by("price", tick_at).alias("price"))
+    first = F.when(c("at").isNotNull(), F.struct("at", "price"))
+    following = firsts.select("symbol", "bucket", F.last(first, ignorenulls=True).over(later).alias("_next"))
     # Newest first, and a tick before the signals that wait for its very instant.
     newest = (Window.partitionBy("symbol", "bucket").orderBy(c("at").desc(), c("is_tick").desc())
               .rowsBetween(Window.unboundedPreceding, 0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numeric import rnd
 from tickflow.operators import indicators, series, signals
 from tickflow.operators.common import dealt, tasks_for
-from tickflow.operators.store import all_current_ticks
+from tickflow.operators.store import KEY, current_ticks
 from tickflow.session import materialized
 
 # Lead-in rows per chunk: the 49 ticks before a row for the 50-tick mean, and
@@ -22,15 +22,24 @@ LEAD = max(indicators.MA_PERIODS + (indicators.RSI_PERIOD + 1, indicators.BOLLIN
 CHUNK_ROWS = series.CHUNK_ROWS
 
 
+def numbered_ticks(stored: DataFrame, column: str, rows: int) -> DataFrame:
+    """Current ticks of a store of ``rows`` writes, numbered per symbol in time order.
+
+    Writes are dealt by ranges of their key before they are reduced, so that one shuffle
+    serves both steps and nothing is reduced twice to find the ranges.
+    """
+    writes = series.ranged(stored, *KEY, tasks=tasks_for(stored, rows))
+    return series.numbered(current_ticks(writes, [column]), *KEY)
+
+
 def history_series(stored: DataFrame, chunk_rows: int = CHUNK_ROWS, shared: bool = True) -> DataFrame:
     """Current ticks numbered per symbol and cut into chunks with lead-in.
 
     ``shared`` writes the chunks once for plans that read them in several
     branches (the EMA passes); a plan reading them once streams them."""
     rows = stored.count()
-    cur = all_current_ticks(stored, ["price"], rows)
-    indexed = series.sequence_index(cur, "symbol", "timestamp", tasks=tasks_for(cur, rows))
-    chunks = series.chunked(indexed, chunk_rows, LEAD).withColumn("price_d", F.col("price").cast("double"))
+    chunks = (series.chunked(numbered_ticks(stored, "price", rows), chunk_rows, LEAD)
+              .withColumn("price_d", F.col("price").cast("double")))
     return dealt(materialized(chunks) if shared else chunks, rows, "symbol", "chunk")
 
 
@@ -67,7 +76,9 @@ def macd_history(stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
 
 def signal_timeline(stored: DataFrame, mode: str = "reference", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Score, labels and confidence at every tick of every symbol's history."""
-    full = with_macd(with_rolling(history_series(stored, chunk_rows), stored), chunk_rows)
+    # The rules don't read these columns, which would be written with the MACD line.
+    rolling = with_rolling(history_series(stored, chunk_rows), stored).drop("price", "rsi_h", "bb_mid", "bb_std")
+    full = with_macd(rolling, chunk_rows)
     scored = signals.with_labels(signals.with_scores(real_rows(full), mode), mode)
     return scored
 
@@ -96,11 +107,8 @@ def volume_signal(stored: DataFrame, period: int = VOLUME_PERIOD) -> DataFrame:
     is null without a volume or where the volumes before it don't differ.
     """
     chunk_rows = max(CHUNK_ROWS, 2 * period)
-    rows = stored.count()
-    cur = all_current_ticks(stored, ["volume"], rows)
-    indexed = series.sequence_index(cur, "symbol", "timestamp", tasks=tasks_for(cur, rows))
     before = Window.partitionBy("symbol", "chunk").orderBy("idx").rowsBetween(-period, -1)
-    scored = series.chunked(indexed, chunk_rows, period).withColumns({
+    scored = series.chunked(numbered_ticks(stored, "volume", stored.count()), chunk_rows, period).withColumns({
         "trailing_mean": F.avg("volume").over(before), "trailing_std": F.stddev_samp("volume").over(before)})
     spread = F.when(F.col("trailing_std") != 0, F.col("trailing_std"))
     return real_rows(scored).select("symbol", "timestamp", "volume", "trailing_mean", "trailing_std",

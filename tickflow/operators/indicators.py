@@ -44,25 +44,45 @@ def _trailing(w: Window, n: int) -> Window:
     return w.rowsBetween(-(n - 1), 0)
 
 
+def _exact_sqrt_ratio(num: Column, den: Column) -> Column:
+    """round(sqrt(num / den)) half-even: a floating estimate is corrected to the exact integer
+    square root and the half is decided by integer comparison."""
+    n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    q0 = F.floor(F.sqrt(n.cast("double") / d.cast("double"))).cast("decimal(38,0)")
+    q = (F.when((q0 + 1) * (q0 + 1) * d <= n, q0 + 1)
+         .when(q0 * q0 * d > n, q0 - 1).otherwise(q0))
+    h, four = (q * 2 + 1) * (q * 2 + 1) * d, n * 4   # compare sqrt(num/den) with q + 1/2
+    return F.when(four > h, q + 1).when(four < h, q).otherwise(q + F.pmod(q, F.lit(2))).cast("bigint")
+
+
 def with_rounded_sqrt_ratio(df: DataFrame, num: str, den: str, out: str) -> DataFrame:
-    """Add ``out`` = round(sqrt(num / den)) half-even, exactly, for integer-valued
-    decimal columns num >= 0 and den > 0.
+    """Add ``out`` = round(sqrt(num / den)) half-even, exactly, for whole-number
+    columns num >= 0 and den > 0.
 
-    A floating estimate is corrected to the exact integer square root and the
-    half is decided by integer comparison.  Each step is its own projection so
-    the optimizer does not re-inline the estimate into every branch.
+    The double's root rounds the same way unless it lies next to a half, closer than its own
+    error; only then are whole numbers compared.
     """
-    n, d = F.col(num), F.col(den)
-    est = F.floor(F.sqrt(n.cast("double") / d.cast("double"))).cast("decimal(38,0)")
-    df = df.withColumn("_q0", est)
-    q0 = F.col("_q0")
-    df = df.withColumn("_q1", F.when((q0 + 1) * (q0 + 1) * d <= n, q0 + 1)
-                       .when(q0 * q0 * d > n, q0 - 1).otherwise(q0))
-    q = F.col("_q1")
-    df = df.withColumn("_h", (q * 2 + 1) * (q * 2 + 1) * d)   # compare sqrt(num/den) with q + 1/2
-    h, four = F.col("_h"), n * 4
-    df = df.withColumn(out, F.when(four > h, q + 1).when(four < h, q).otherwise(q + F.pmod(q, F.lit(2))))
-    return df.drop("_q0", "_q1", "_h")
+    df = df.withColumn("_est", F.sqrt(F.col(num).cast("double") / F.col(den).cast("double")))
+    est = F.col("_est")
+    unsure = F.abs(est - F.floor(est) - 0.5) <= est * 1e-14
+    return df.withColumn(out, F.when(unsure, parts.rarely(_exact_sqrt_ratio, F.col(num), F.col(den)))
+                         .otherwise(F.rint(est).cast("bigint"))).drop("_est")
+
+
+# Below this sum of moves, the double nearest to a share in ten thousandths is a half only if the share is.
+_SURE_MOVES = 10 ** 11
+
+
+def _exact_share(gain: Column, loss: Column) -> Column:
+    gain, loss = gain.cast("decimal(24,0)"), loss.cast("decimal(24,0)")
+    return half_even_div(gain * 10000, gain + loss).cast("bigint")
+
+
+def rounded_share(gain: Column, loss: Column) -> Column:
+    """gain / (gain + loss) in ten thousandths, rounded half-even, exactly; a half without a loss."""
+    return (F.when(loss == 0, 5000)
+            .when(gain + loss < _SURE_MOVES, F.rint(gain * 10000.0 / (gain + loss)).cast("bigint"))
+            .otherwise(parts.rarely(_exact_share, gain, loss)))
 
 
 # Running totals of a whole chunk fit a long when prices and moves are summed in two parts.
@@ -105,16 +125,15 @@ def with_rolling_values(raw: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     # Results are in cents, sums in finer units.
     unit, cent = 100.0, 10 ** (scale - 2)
     n = BOLLINGER_PERIOD
-    cnt = F.col(f"_c{n}").cast("decimal(38,0)")
+    rows = F.col(f"_c{n}")
+    cnt = rows.cast("decimal(38,0)")
     s = F.col(f"_s{n}").cast("decimal(38,0)")
-    gain, loss = F.col("_gain").cast("decimal(24,0)"), F.col("_loss").cast("decimal(24,0)")
-    cent_squared = F.lit(cent * cent).cast("decimal(18,0)")
     staged = raw.withColumns({
         **{f"_m{k}": half_even_div(F.col(f"_s{k}"), F.col(f"_c{k}") * cent) for k in sorted(set(MA_PERIODS) | {n})},
-        "rsi_h": F.when(loss == 0, F.lit(5000)).otherwise(half_even_div(gain * 10000, gain + loss)),
+        "rsi_h": rounded_share(F.col("_gain"), F.col("_loss")),
         "_vnum": cnt * F.col("_q").cast("decimal(38,0)") - s * s,   # n * sum(x^2) - sum(x)^2
         # sample variance = num / den; one-value windows use den 1 and report 0
-        "_vden": F.when(cnt > 1, cnt * (cnt - 1) * cent_squared).otherwise(F.lit(1).cast("decimal(38,0)")),
+        "_vden": F.when(rows > 1, rows * (rows - 1) * (cent * cent)).otherwise(1),
     })
     staged = with_rounded_sqrt_ratio(staged, "_vnum", "_vden", "_root")
     std = F.when(F.col(f"_c{n}") <= 1, F.lit(0)).otherwise(F.col("_root")).cast("bigint")
@@ -180,7 +199,7 @@ def _with_any_prices(df: DataFrame, partition: Sequence[str], order: str) -> Dat
         "rsi_h": parts.share(gain, loss),
         # Sample variance in cents for usual prices: n * sum(x^2) - sum(x)^2 by n * (n - 1).
         "_vnum": F.when(usual, rows * squared[2] - (total[1].cast("decimal(19,0)") * total[1]).cast(parts.WIDE)).otherwise(0),
-        "_vden": F.when(usual, rows * (rows - 1) * 1_000_000).otherwise(1).cast(parts.WIDE),
+        "_vden": F.when(usual, rows * (rows - 1) * 1_000_000).otherwise(1),
         "_wide": F.when(~parts.only_middle(squared) & (rows > 1), parts.spread(squared, total, rows)),
     })
     staged = with_rounded_sqrt_ratio(staged, "_vnum", "_vden", "_root")

@@ -43,18 +43,27 @@ CHUNK_ROWS = 2048
 _UNDERFLOW = 745.2
 
 
+def ranged(df: DataFrame, key: str, *order: str, tasks: int | None = None) -> DataFrame:
+    """``df`` dealt to partitions by ranges of its key and ``order``; ``tasks`` is their number,
+    where the session's is too small."""
+    return df.repartitionByRange(tasks, key, *order) if tasks else df.repartitionByRange(key, *order)
+
+
 def sequence_index(df: DataFrame, key: str, *order: str, tasks: int | None = None) -> DataFrame:
-    """Add ``idx``: the 0-based position of each row among the rows of its key, in ``order``.
+    """Add ``idx``: the 0-based position of each row among the rows of its key, in ``order``."""
+    return numbered(ranged(df, key, *order, tasks=tasks), key, *order)
+
+
+def numbered(placed: DataFrame, key: str, *order: str) -> DataFrame:
+    """:func:`sequence_index` of rows that lie in ranges of their key and order already.
 
     Each row is written with its place in the sorted partitions.  Where a key's rows
     begin in a partition, and how many it has in earlier ones, fits a table of one row
     per key and partition; the rows are joined to it where they lie, without another
     shuffle, as long as Spark finds that table small enough to broadcast.  Rows equal
-    in ``order`` get neighbouring positions.  ``tasks`` is the number of sorted partitions,
-    where the session's is too small.
+    in ``order`` get neighbouring positions.
     """
-    ranged = df.repartitionByRange(tasks, key, *order) if tasks else df.repartitionByRange(key, *order)
-    placed = materialized(ranged.sortWithinPartitions(key, *order)
+    placed = materialized(placed.sortWithinPartitions(key, *order)
                           .withColumn("_place", F.monotonically_increasing_id()))
     # Spark numbers rows from 0 on in each partition and keeps the partition in the upper bits.
     part = F.shiftright("_place", 33).alias("_part")
