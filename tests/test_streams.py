@@ -7,7 +7,7 @@ import pytest
 
 from tickflow.operators import ingest, quotes, serving
 from tickflow.plans import streams
-from tickflow.sources import tables
+from tickflow.sources import replay, tables
 from tickflow.streaming import feed, ingest_job
 
 
@@ -50,6 +50,13 @@ def test_stream_latest_price(spark, odd):
                      serving.latest_ticks(tables.stored_ticks(spark, odd)))
 
 
+def test_latest_price_reads_no_other_columns(spark, odd, monkeypatch):
+    landed, land = [], replay.land_for_batches
+    monkeypatch.setattr(replay, "land_for_batches", lambda df, *a: landed.extend(df.columns) or land(df, *a))
+    streams.stream_latest_price(spark, odd, batches=1)
+    assert set(landed) == {"symbol", "timestamp", "batch_id", "position", "price", "price_change", "pct_change"}
+
+
 def test_stream_totals_reach_producer_totals(spark, odd):
     got = streams.stream_feed_totals(spark, odd, batches=2, every="1 second")
     want = quotes.producer_totals(tables.wire_quotes(spark, odd), tables.instruments(spark, odd))

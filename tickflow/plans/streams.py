@@ -124,7 +124,7 @@ def stream_tick_changes(spark: SparkSession, base_dir: str, batches: int = REPLA
 def stream_latest_price(spark: SparkSession, base_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Latest price per symbol maintained from the store's write stream."""
     use_utc(spark)
-    stored = tables.stored_ticks(spark, base_dir)
+    stored = tables.stored_ticks(spark, base_dir).select("symbol", *latest.PRICE_COLUMNS)
     folder, stream = _replayed(spark, stored, "stream-latest-price", batches)
     latest.start_latest_price(stream(), f"{folder}/latest", f"{folder}/_checkpoint").awaitTermination()
     return latest_snapshot(spark, f"{folder}/latest")

@@ -10,6 +10,9 @@ from tickflow.operators.common import one_per_key
 from tickflow.streaming.ingest_job import ALERT_COLUMNS
 from tickflow.streaming.reports import snapshot_writer
 
+# What the latest price is made of.
+PRICE_COLUMNS = ["timestamp", "batch_id", "position", "price", "price_change", "pct_change"]
+
 
 def latest_price_stream(writes: DataFrame) -> DataFrame:
     """Latest price per symbol from a stream of store writes.
@@ -18,7 +21,7 @@ def latest_price_stream(writes: DataFrame) -> DataFrame:
     (greatest batch_id, position) wins, so a late write of an old instant never
     displaces a newer tick.  State is one row per symbol.
     """
-    newest = F.max(F.struct("timestamp", "batch_id", "position", "price", "price_change", "pct_change"))
+    newest = F.max(F.struct(*PRICE_COLUMNS))
     return writes.groupBy("symbol").agg(newest.alias("_n")).select(
         "symbol", F.col("_n.timestamp").alias("timestamp"),
         F.col("_n.price").cast("double").alias("price"),
